@@ -8,18 +8,25 @@ delivered batch: report date 2025-07-01 and run time 2025-07-10 12:00 UTC.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerview.config import RunConfig
+from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import current_state as CS
+from ledgerview.operators import landing as L
 from ledgerview.operators import profile as P
 from ledgerview.operators import quality as Q
 from ledgerview.operators import reports as REP
 from ledgerview.operators import rollups as R
 from ledgerview.operators.scoring import rfm_scores as _rfm_scores
+from ledgerview.operators.joins import filter_by_keys
 from ledgerview.plans.state import BankState
-from ledgerview.schemas import ACCEPTED_VALUES, PROFILE_COLUMNS
+from ledgerview.schemas import ACCEPTED_VALUES, EXTRACT_TYPES, PROFILE_COLUMNS
+from ledgerview.session import ensure_utc
+from ledgerview.sources import extracts as EX
+from ledgerview.sources.tables import read_table
 
 DELIVERY_RUN = RunConfig()
 
@@ -317,3 +324,86 @@ def check_segment_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_contract() -> list[tuple[str, str]]:
     return list(PROFILE_COLUMNS)
+
+
+# ----------------------------------------------------------------- extracts and landing
+BACKFILL_START = dt.datetime(2025, 6, 28, tzinfo=UTC)
+
+
+def _raw_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def valid_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Typed, loadable rows of one delivered extract."""
+    return EX.valid_rows(EX.parse_extract(_raw_extract(spark, root, name), name), name)
+
+
+def extract_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the four extracts that cannot be loaded, with the first bad field."""
+    ensure_utc(spark)
+    return EX.extract_validation({n: _raw_extract(spark, root, n) for n in EXTRACT_TYPES})
+
+
+def land_customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the delivery run appends to the customer snapshot history."""
+    s = state(spark, root)
+    return L.land_customer_snapshot(valid_extract(spark, root, "customer_extract"), s.customer_snapshots, s.cfg)
+
+
+def land_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the delivery run appends to transaction history by its high-water mark."""
+    s = state(spark, root)
+    return L.land_transactions(valid_extract(spark, root, "transaction_extract"), s.transaction_history, s.cfg)
+
+
+def land_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the delivery run appends to interaction history by its day mark."""
+    s = state(spark, root)
+    return L.land_interactions(valid_extract(spark, root, "interaction_extract"), s.interaction_history, s.cfg)
+
+
+def land_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the delivery run appends to enrollment history by its day mark."""
+    s = state(spark, root)
+    return L.land_enrollments(valid_extract(spark, root, "enrollment_extract"), s.enrollment_history, s.cfg)
+
+
+def backfill_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction extract rows re-landed from an explicit start, ignoring the mark."""
+    s = state(spark, root)
+    return L.backfill_from(valid_extract(spark, root, "transaction_extract"), "transaction_history",
+                           BACKFILL_START, s.cfg)
+
+
+def missed_extract_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Extract transactions the high-water landing would skip and history lacks."""
+    s = state(spark, root)
+    valid = valid_extract(spark, root, "transaction_extract")
+    mark = L.timestamp_mark(s.transaction_history, "transaction_ts", s.cfg)
+    ts = F.col("transaction_date")
+    skipped = valid.where(ts.isNull() | (ts < CS.ts_literal(mark))).select(
+        "transaction_id", ts.alias("transaction_ts")
+    )
+    # History is scanned once and filtered by the extract's ids (broadcast
+    # when within bound), instead of shuffling every history id.
+    held = filter_by_keys(s.transaction_history.select("transaction_id"), skipped, "transaction_id")
+    return skipped.join(held.distinct(), "transaction_id", "left_anti").distinct()
+
+
+def extract_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Extract amounts that differ from the current stored version of the same id."""
+    s = state(spark, root)
+    valid = valid_extract(spark, root, "transaction_extract").select(
+        "transaction_id", F.col("transaction_amount").alias("extract_amount")
+    ).where(F.col("transaction_id").isNotNull())
+    # Only versions of ids present in the extract are needed to know their
+    # current amount; the latest-version rule is per id, so this is exact.
+    versions = filter_by_keys(s.transaction_history, valid, "transaction_id")
+    current = CS.current_transactions(versions, s.cfg).select(
+        "transaction_id", F.col("transaction_amount").alias("current_amount")
+    )
+    joined = valid.join(current, "transaction_id")
+    return joined.where(~F.col("current_amount").eqNullSafe(F.col("extract_amount"))).select(
+        "transaction_id", "current_amount", "extract_amount"
+    ).distinct()

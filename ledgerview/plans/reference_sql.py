@@ -492,3 +492,124 @@ WHERE customer_id IS NULL OR product_id IS NULL
    OR customer_id NOT IN (SELECT customer_id FROM cc WHERE customer_id IS NOT NULL)
    OR product_id NOT IN (SELECT product_id FROM ce WHERE product_id IS NOT NULL)
 """
+
+
+# ----------------------------------------------------------------- extracts and landing
+_EXTRACT_TYPES = {
+    "customer_extract": [("customer_id", "bigint"), ("first_name", "string"), ("last_name", "string"),
+                         ("email", "string"), ("mobile", "string"), ("gender", "string"),
+                         ("date_of_birth", "date"), ("signup_date", "date")],
+    "enrollment_extract": [("product_id", "bigint"), ("customer_id", "bigint"), ("product_type", "string"),
+                           ("enrollment_date", "date"), ("limit", "double")],
+    "interaction_extract": [("interaction_id", "bigint"), ("customer_id", "bigint"),
+                            ("interaction_type", "string"), ("interaction_date", "date")],
+    "transaction_extract": [("product_id", "bigint"), ("customer_id", "bigint"), ("transaction_amount", "double"),
+                            ("closing_balance", "double"), ("transaction_date", "timestamp"),
+                            ("transaction_id", "bigint")],
+}
+
+_FORMS = {
+    "bigint": ("-?[0-9]+", "BIGINT"),
+    "double": ("-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?", "DOUBLE"),
+    "date": ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE"),
+    "timestamp": ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?", "TIMESTAMP"),
+}
+
+
+def _typed(col: str, typ: str) -> str:
+    c = f'"{col}"'
+    if typ == "string":
+        return f"CASE WHEN {c} <> '' THEN {c} END"
+    pattern, sql_type = _FORMS[typ]
+    t = f"trim({c}, ' ')"
+    return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS {sql_type}) END"
+
+
+def _ok(col: str, typ: str, key: bool) -> str:
+    c = f'"{col}"'
+    empty = f"({c} IS NULL OR trim({c}, ' ') = '')"
+    if typ == "string":
+        ok = "true"
+    else:
+        ok = f"({empty} OR ({_typed(col, typ)}) IS NOT NULL)"
+    return f"({ok} AND NOT {empty})" if key else ok
+
+
+def _parsed(extract: str) -> str:
+    cols = _EXTRACT_TYPES[extract]
+    bad = " ".join(
+        f"WHEN NOT {_ok(c, t, i == 0)} THEN '{c}'" for i, (c, t) in enumerate(cols)
+    )
+    bad_value = " ".join(
+        f"WHEN NOT {_ok(c, t, i == 0)} THEN \"{c}\"" for i, (c, t) in enumerate(cols)
+    )
+    typed = ", ".join(f'{_typed(c, t)} AS "{c}"' for c, t in cols)
+    return (
+        f"SELECT {typed}, \"{cols[0][0]}\" AS _record_id, CASE {bad} END AS _bad_column, "
+        f"CASE {bad_value} END AS _bad_value FROM {extract}"
+    )
+
+
+EXTRACT_VALIDATION_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS source, _record_id AS record_id, _bad_column AS bad_column, _bad_value AS bad_value "
+    f"FROM ({_parsed(e)}) WHERE _bad_column IS NOT NULL"
+    for e in _EXTRACT_TYPES
+)
+
+
+def _valid(extract: str) -> str:
+    return f"SELECT * FROM ({_parsed(extract)}) WHERE _bad_column IS NULL"
+
+
+LAND_TRANSACTIONS_SQL = f"""
+WITH v AS ({_valid('transaction_extract')}),
+m AS (SELECT coalesce(max(transaction_ts AT TIME ZONE 'UTC'), TIMESTAMP '1900-01-01 00:00:00') AS mark FROM transaction_history)
+SELECT transaction_id, product_id, customer_id, transaction_amount, closing_balance,
+       transaction_date AS transaction_ts, {RUN_TS} AS _ingested_at
+FROM v, m WHERE transaction_date >= m.mark
+"""
+
+LAND_INTERACTIONS_SQL = f"""
+WITH v AS ({_valid('interaction_extract')}),
+m AS (SELECT coalesce(max(interaction_date), DATE '1900-01-01') AS mark FROM interaction_history)
+SELECT interaction_id, customer_id, interaction_type, interaction_date, {RUN_TS} AS _ingested_at
+FROM v, m WHERE interaction_date >= m.mark
+"""
+
+LAND_ENROLLMENTS_SQL = f"""
+WITH v AS ({_valid('enrollment_extract')}),
+m AS (SELECT coalesce(max(enrollment_date), DATE '1900-01-01') AS mark FROM enrollment_history)
+SELECT product_id, customer_id, product_type, enrollment_date, "limit", {RUN_TS} AS _ingested_at
+FROM v, m WHERE enrollment_date >= m.mark
+"""
+
+LAND_CUSTOMER_SNAPSHOT_SQL = f"""
+WITH v AS ({_valid('customer_extract')}),
+m AS (SELECT max(snapshot_date) AS last FROM customer_snapshots)
+SELECT customer_id, first_name, last_name, email, mobile, gender, date_of_birth, signup_date,
+       {RUN_DATE} AS snapshot_date, {RUN_TS} AS _ingested_at
+FROM v, m WHERE m.last IS NULL OR {RUN_DATE} > m.last
+"""
+
+BACKFILL_TRANSACTIONS_SQL = f"""
+WITH v AS ({_valid('transaction_extract')})
+SELECT transaction_id, product_id, customer_id, transaction_amount, closing_balance,
+       transaction_date AS transaction_ts, {RUN_TS} AS _ingested_at
+FROM v WHERE transaction_date >= TIMESTAMP '2025-06-28 00:00:00'
+"""
+
+MISSED_EXTRACT_ROWS_SQL = f"""
+WITH v AS ({_valid('transaction_extract')}),
+m AS (SELECT coalesce(max(transaction_ts AT TIME ZONE 'UTC'), TIMESTAMP '1900-01-01 00:00:00') AS mark FROM transaction_history)
+SELECT DISTINCT transaction_id, transaction_date AS transaction_ts
+FROM v, m
+WHERE (transaction_date IS NULL OR transaction_date < m.mark)
+  AND NOT EXISTS (SELECT 1 FROM transaction_history h WHERE h.transaction_id = v.transaction_id)
+"""
+
+EXTRACT_CORRECTIONS_SQL = f"""
+WITH v AS ({_valid('transaction_extract')}), c AS ({CURRENT_TRANSACTIONS_SQL})
+SELECT DISTINCT v.transaction_id, c.transaction_amount AS current_amount, v.transaction_amount AS extract_amount
+FROM v JOIN c ON v.transaction_id = c.transaction_id
+WHERE v.transaction_amount IS DISTINCT FROM c.transaction_amount
+"""

@@ -52,6 +52,14 @@ CASES = {
     "check_row_counts": (jobs.check_row_counts, S.CHECK_ROW_COUNTS_SQL),
     "check_active_flag": (jobs.check_active_flag, S.CHECK_ACTIVE_FLAG_SQL),
     "check_segment_lifecycle": (jobs.check_segment_lifecycle, S.CHECK_SEGMENT_LIFECYCLE_SQL),
+    "extract_validation": (jobs.extract_validation, S.EXTRACT_VALIDATION_SQL),
+    "land_transactions": (jobs.land_transactions, S.LAND_TRANSACTIONS_SQL),
+    "land_interactions": (jobs.land_interactions, S.LAND_INTERACTIONS_SQL),
+    "land_enrollments": (jobs.land_enrollments, S.LAND_ENROLLMENTS_SQL),
+    "land_customer_snapshot": (jobs.land_customer_snapshot, S.LAND_CUSTOMER_SNAPSHOT_SQL),
+    "backfill_transactions": (jobs.backfill_transactions, S.BACKFILL_TRANSACTIONS_SQL),
+    "missed_extract_rows": (jobs.missed_extract_rows, S.MISSED_EXTRACT_ROWS_SQL),
+    "extract_corrections": (jobs.extract_corrections, S.EXTRACT_CORRECTIONS_SQL),
 }
 
 
