@@ -20,13 +20,17 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[
     return (F.broadcast(df) if small else df), small
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
-    """Rows whose ``key`` is (``left_semi``) or is not (``left_anti``) among ``keys``.
+def filter_by_keys(rows: DataFrame, keys: DataFrame, key, how: str = "left_semi",
+                   keep: list[str] | None = None) -> DataFrame:
+    """Rows whose ``key`` (a column or list of columns) is (``left_semi``,
+    ``inner``) or is not (``left_anti``) among ``keys``; ``keep`` carries extra
+    columns of ``keys`` through an inner join.
 
     A small key set is broadcast, so the large side never shuffles and a hot
     key is never gathered into one task; a large key set falls back to a
     shuffled join that adaptive execution splits when skewed.
     """
-    distinct_keys = keys.select(key).distinct()
+    cols = [key] if isinstance(key, str) else list(key)
+    distinct_keys = keys.select(*cols, *(keep or [])).distinct()
     side, _ = bounded_broadcast(distinct_keys)
-    return rows.join(side, key, how)
+    return rows.join(side, cols, how)

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, RunConfig
+from ledgerview.operators import activity as ACT
+from ledgerview.operators import contacts as CT
 from ledgerview.operators import current_state as CS
+from ledgerview.operators import history_analysis as HA
 from ledgerview.operators import landing as L
 from ledgerview.operators import profile as P
 from ledgerview.operators import quality as Q
@@ -407,3 +410,75 @@ def extract_corrections(spark: SparkSession, root: str) -> DataFrame:
     return joined.where(~F.col("current_amount").eqNullSafe(F.col("extract_amount"))).select(
         "transaction_id", "current_amount", "extract_amount"
     ).distinct()
+
+
+# ----------------------------------------------------------------- history analyses
+ACTIVITY_START = dt.date(2025, 1, 1)
+ACTIVITY_END = dt.date(2025, 7, 9)
+MONTH_STARTS_2025 = [dt.date(2025, m, 1) for m in range(1, 8)]
+MIGRATION_FROM = dt.date(2025, 4, 1)
+MIGRATION_TO = dt.date(2025, 7, 1)
+
+
+def customer_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers added, removed or changed between consecutive snapshots."""
+    return HA.customer_snapshot_changes(state(spark, root).customer_snapshots)
+
+
+def customer_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 customer history with validity ranges over snapshot days."""
+    return HA.customer_versions(state(spark, root).customer_snapshots)
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Late transactions per landing day, to plan backfills."""
+    return HA.late_arrivals(state(spark, root).transaction_history)
+
+
+def future_dated_events(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and contacts dated after the run time."""
+    s = state(spark, root)
+    return HA.future_dated_events(s.current_transactions, s.current_interactions, s.cfg.run_date)
+
+
+def product_owner_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions on an account that belongs to another customer."""
+    s = state(spark, root)
+    return HA.product_owner_mismatch(s.current_transactions, s.current_enrollments)
+
+
+def daily_cash_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Bank-wide daily flows of non-future transactions."""
+    return ACT.daily_cash_flows(state(spark, root).non_future_transactions)
+
+
+def active_customers_by_day_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct active customers per day of 2025 to the day before the run."""
+    s = state(spark, root)
+    activity = ACT.daily_activity(s.non_future_transactions, s.non_future_interactions)
+    return ACT.active_customers_by_day_approx(activity, ACTIVITY_START, ACTIVITY_END)
+
+
+def balance_percentiles_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate balance percentiles per marketing segment."""
+    return ACT.balance_percentiles_by_segment(state(spark, root).profile_base)
+
+
+def monthly_lifecycle_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle stage counts as of each month start of 2025."""
+    s = state(spark, root)
+    return ACT.monthly_lifecycle_trend(s.current_customers, s.non_future_transactions,
+                                       s.non_future_interactions, MONTH_STARTS_2025, s.cfg)
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between segments from one quarter start to the next."""
+    s = state(spark, root)
+    return ACT.segment_migration(
+        s.current_customers, s.non_future_transactions, s.non_future_interactions,
+        R.product_holdings(s.current_enrollments), MIGRATION_FROM, MIGRATION_TO, s.cfg)
+
+
+def shared_contact_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Customers linked through shared cleaned emails or mobile numbers."""
+    return CT.shared_contact_groups(state(spark, root).current_customers)

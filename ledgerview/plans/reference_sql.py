@@ -613,3 +613,145 @@ SELECT DISTINCT v.transaction_id, c.transaction_amount AS current_amount, v.tran
 FROM v JOIN c ON v.transaction_id = c.transaction_id
 WHERE v.transaction_amount IS DISTINCT FROM c.transaction_amount
 """
+
+
+# ----------------------------------------------------------------- history analyses
+_VALUES = "first_name, last_name, email, mobile, gender, date_of_birth, signup_date"
+
+CUSTOMER_SNAPSHOT_CHANGES_SQL = f"""
+WITH rows AS (SELECT DISTINCT snapshot_date, customer_id, {_VALUES} FROM customer_snapshots),
+dates AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+          FROM (SELECT DISTINCT snapshot_date FROM customer_snapshots)),
+pairs AS (SELECT snapshot_date AS later_date, prev_date AS earlier_date FROM dates WHERE prev_date IS NOT NULL),
+later AS (SELECT p.later_date, r.customer_id, r.first_name, r.last_name, r.email, r.mobile, r.gender, r.date_of_birth, r.signup_date
+          FROM pairs p JOIN rows r ON r.snapshot_date = p.later_date),
+earlier AS (SELECT p.later_date, r.customer_id, r.first_name, r.last_name, r.email, r.mobile, r.gender, r.date_of_birth, r.signup_date
+            FROM pairs p JOIN rows r ON r.snapshot_date = p.earlier_date),
+lc AS (SELECT DISTINCT later_date, customer_id FROM later),
+ec AS (SELECT DISTINCT later_date, customer_id FROM earlier),
+diff AS ((SELECT * FROM later EXCEPT SELECT * FROM earlier) UNION (SELECT * FROM earlier EXCEPT SELECT * FROM later)),
+dc AS (SELECT DISTINCT later_date, customer_id FROM diff)
+SELECT later_date AS snapshot_date, customer_id, 'added' AS change FROM (SELECT * FROM lc EXCEPT SELECT * FROM ec)
+UNION ALL
+SELECT later_date, customer_id, 'removed' FROM (SELECT * FROM ec EXCEPT SELECT * FROM lc)
+UNION ALL
+SELECT later_date, customer_id, 'changed' FROM (SELECT * FROM dc INTERSECT SELECT * FROM lc INTERSECT SELECT * FROM ec)
+"""
+
+CUSTOMER_VERSIONS_SQL = f"""
+WITH dates AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS seq
+               FROM (SELECT DISTINCT snapshot_date FROM customer_snapshots)),
+seen AS (SELECT DISTINCT customer_id, {_VALUES}, snapshot_date FROM customer_snapshots),
+numbered AS (SELECT s.*, d.seq,
+                    d.seq - row_number() OVER (PARTITION BY customer_id, {_VALUES} ORDER BY d.seq) AS island
+             FROM seen s JOIN dates d USING (snapshot_date)),
+runs AS (SELECT customer_id, {_VALUES}, min(snapshot_date) AS valid_from, max(seq) AS last_seq
+         FROM numbered GROUP BY customer_id, {_VALUES}, island)
+SELECT r.customer_id, r.first_name, r.last_name, r.email, r.mobile, r.gender, r.date_of_birth, r.signup_date,
+       r.valid_from, d.snapshot_date AS valid_to, d.snapshot_date IS NULL AS is_current
+FROM runs r LEFT JOIN dates d ON d.seq = r.last_seq + 1
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH h AS (SELECT CAST(transaction_ts AT TIME ZONE 'UTC' AS DATE) AS event_date,
+                  CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, _ingested_at
+           FROM transaction_history
+           WHERE transaction_ts IS NOT NULL AND _ingested_at > (SELECT min(_ingested_at) FROM transaction_history))
+SELECT ingest_date, CAST(count(*) AS BIGINT) AS late_rows,
+       CAST(max(date_diff('day', event_date, ingest_date)) AS INTEGER) AS max_lateness_days,
+       min(event_date) AS earliest_event_date
+FROM h WHERE date_diff('day', event_date, ingest_date) >= 2 GROUP BY ingest_date
+"""
+
+FUTURE_DATED_EVENTS_SQL = f"""
+SELECT 'transaction' AS source, transaction_id AS id, customer_id, transaction_date AS event_date,
+       CAST(date_diff('day', {RUN_DATE}, transaction_date) AS INTEGER) AS days_ahead
+FROM ({CURRENT_TRANSACTIONS_SQL}) WHERE is_transaction_in_future
+UNION ALL
+SELECT 'interaction', interaction_id, customer_id, interaction_date,
+       CAST(date_diff('day', {RUN_DATE}, interaction_date) AS INTEGER)
+FROM ({CURRENT_INTERACTIONS_SQL}) WHERE is_interaction_in_future
+"""
+
+PRODUCT_OWNER_MISMATCH_SQL = f"""
+WITH t AS ({CURRENT_TRANSACTIONS_SQL}), e AS ({CURRENT_ENROLLMENTS_SQL})
+SELECT t.transaction_id, t.customer_id, t.product_id, e.customer_id AS owner_id
+FROM t JOIN e ON t.product_id = e.product_id
+WHERE e.customer_id IS NOT NULL AND t.customer_id IS NOT NULL AND e.customer_id <> t.customer_id
+"""
+
+DAILY_CASH_FLOWS_SQL = f"""
+SELECT transaction_date, CAST(count(*) AS BIGINT) AS transactions,
+       sum(CASE WHEN transaction_direction = 'Credit' THEN transaction_amount ELSE 0.0 END) AS total_inflow,
+       coalesce(sum(CASE WHEN transaction_direction = 'Debit' THEN transaction_abs_amount END), 0.0) AS total_outflow,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers
+FROM ({NON_FUTURE_TRANSACTIONS_SQL}) GROUP BY transaction_date
+"""
+
+ACTIVE_CUSTOMERS_BY_DAY_EXACT_SQL = f"""
+WITH a AS (SELECT transaction_date AS d, customer_id FROM ({_NF_TXN})
+           UNION ALL SELECT interaction_date, customer_id FROM ({_NF_IX})),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-07-09', INTERVAL 1 DAY)) AS DATE) AS activity_date)
+SELECT days.activity_date, CAST(count(DISTINCT a.customer_id) AS BIGINT) AS active_customers
+FROM days LEFT JOIN a ON a.d = days.activity_date GROUP BY days.activity_date
+"""
+
+
+def _as_of(r: str) -> str:
+    return f"""
+  SELECT c.customer_id,
+         (SELECT max(transaction_date) FROM nft WHERE nft.customer_id = c.customer_id AND transaction_date <= {r}) AS lt,
+         (SELECT max(interaction_date) FROM nfi WHERE nfi.customer_id = c.customer_id AND interaction_date <= {r}) AS li,
+         (SELECT count(*) FROM nft WHERE nft.customer_id = c.customer_id AND transaction_date <= {r}) AS n,
+         (SELECT sum(transaction_abs_amount) FROM nft WHERE nft.customer_id = c.customer_id AND transaction_date <= {r}) AS v
+  FROM cc c"""
+
+
+def _as_of_stage(r: str) -> str:
+    d = (f"least(coalesce(date_diff('day', lt, {r}), 99999), coalesce(date_diff('day', li, {r}), 99999))")
+    return (f"CASE WHEN {d} <= 90 THEN 'Active' WHEN {d} <= 180 THEN 'At Risk' "
+            f"WHEN {d} <= 365 THEN 'Hibernate' ELSE 'Churned' END")
+
+
+MONTHLY_LIFECYCLE_TREND_SQL = f"""
+WITH cc AS ({CURRENT_CUSTOMERS_SQL}), nft AS ({_NF_TXN}), nfi AS ({_NF_IX}),
+dates AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-07-01', INTERVAL 1 MONTH)) AS DATE) AS r),
+last AS (
+  SELECT dates.r, c.customer_id,
+         (SELECT max(transaction_date) FROM nft WHERE nft.customer_id = c.customer_id AND transaction_date <= dates.r) AS lt,
+         (SELECT max(interaction_date) FROM nfi WHERE nfi.customer_id = c.customer_id AND interaction_date <= dates.r) AS li
+  FROM cc c, dates)
+SELECT r AS report_date, {_as_of_stage('r')} AS lifecycle_stage, CAST(count(*) AS BIGINT) AS customers
+FROM last GROUP BY ALL
+"""
+
+
+def _as_of_segment(r: str) -> str:
+    d = (f"least(coalesce(date_diff('day', lt, {r}), 99999), coalesce(date_diff('day', li, {r}), 99999))")
+    value = "CASE WHEN n = 0 THEN 0.0 ELSE v END"
+    return (f"CASE WHEN NOT ({d} <= 90) THEN {_as_of_stage(r)} "
+            f"WHEN {value} >= 100000 THEN 'Private Customer' WHEN {value} >= 50000 THEN 'Priority Customer' "
+            f"WHEN coalesce(p.has_credit_card, false) THEN 'Mainstream Credit' "
+            f"WHEN coalesce(p.has_savings, false) THEN 'Mainstream Saver' "
+            f"WHEN coalesce(p.total_products, 0) = 0 THEN 'Prospect' ELSE 'Other' END")
+
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH cc AS ({CURRENT_CUSTOMERS_SQL}), nft AS ({_NF_TXN}), nfi AS ({_NF_IX}), p AS ({PRODUCT_HOLDINGS_SQL}),
+a1 AS ({_as_of("DATE '2025-04-01'")}), a2 AS ({_as_of("DATE '2025-07-01'")}),
+s1 AS (SELECT a1.customer_id, {_as_of_segment("DATE '2025-04-01'")} AS seg FROM a1 LEFT JOIN p USING (customer_id)),
+s2 AS (SELECT a2.customer_id, {_as_of_segment("DATE '2025-07-01'")} AS seg FROM a2 LEFT JOIN p USING (customer_id))
+SELECT s1.seg AS from_segment, s2.seg AS to_segment, CAST(count(*) AS BIGINT) AS customers
+FROM s1 JOIN s2 USING (customer_id) GROUP BY ALL
+"""
+
+SHARED_CONTACT_GROUPS_SQL = f"""
+WITH RECURSIVE cc AS ({CURRENT_CUSTOMERS_SQL}),
+links AS (SELECT customer_id, 'email:' || email AS contact FROM cc WHERE email IS NOT NULL
+          UNION SELECT customer_id, 'mobile:' || mobile_e164 FROM cc WHERE mobile_e164 IS NOT NULL),
+edges AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM links a JOIN links b USING (contact)),
+reach(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst),
+groups AS (SELECT src AS customer_id, min(dst) AS group_id FROM reach GROUP BY src),
+sizes AS (SELECT group_id, CAST(count(*) AS BIGINT) AS group_size FROM groups GROUP BY group_id)
+SELECT customer_id, group_id, group_size FROM groups JOIN sizes USING (group_id) WHERE group_size >= 2
+"""

@@ -60,6 +60,15 @@ CASES = {
     "backfill_transactions": (jobs.backfill_transactions, S.BACKFILL_TRANSACTIONS_SQL),
     "missed_extract_rows": (jobs.missed_extract_rows, S.MISSED_EXTRACT_ROWS_SQL),
     "extract_corrections": (jobs.extract_corrections, S.EXTRACT_CORRECTIONS_SQL),
+    "customer_snapshot_changes": (jobs.customer_snapshot_changes, S.CUSTOMER_SNAPSHOT_CHANGES_SQL),
+    "customer_versions": (jobs.customer_versions, S.CUSTOMER_VERSIONS_SQL),
+    "late_arrivals": (jobs.late_arrivals, S.LATE_ARRIVALS_SQL),
+    "future_dated_events": (jobs.future_dated_events, S.FUTURE_DATED_EVENTS_SQL),
+    "product_owner_mismatch": (jobs.product_owner_mismatch, S.PRODUCT_OWNER_MISMATCH_SQL),
+    "daily_cash_flows": (jobs.daily_cash_flows, S.DAILY_CASH_FLOWS_SQL),
+    "monthly_lifecycle_trend": (jobs.monthly_lifecycle_trend, S.MONTHLY_LIFECYCLE_TREND_SQL),
+    "segment_migration": (jobs.segment_migration, S.SEGMENT_MIGRATION_SQL),
+    "shared_contact_groups": (jobs.shared_contact_groups, S.SHARED_CONTACT_GROUPS_SQL),
 }
 
 
