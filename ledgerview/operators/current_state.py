@@ -43,9 +43,8 @@ def clean_gender(customers: DataFrame) -> DataFrame:
     return customers.withColumn("gender", C.clean_gender(F.col("gender")))
 
 
-def current_customers(snapshots: DataFrame) -> DataFrame:
-    """Latest landed version of each customer, cleaned, with quality flags."""
-    latest = latest_per_key(snapshots, "customer_id")
+def customer_columns(latest: DataFrame) -> DataFrame:
+    """Cleaned current-state columns of already-deduplicated snapshot rows."""
     email = C.clean_email(F.col("email"))
     first = C.title_words(F.col("first_name"))
     last = C.title_words(F.col("last_name"))
@@ -65,9 +64,12 @@ def current_customers(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def current_enrollments(history: DataFrame) -> DataFrame:
-    """Latest landed version of each account; product type tidied, limit renamed."""
-    latest = latest_per_key(history, "product_id")
+def current_customers(snapshots: DataFrame) -> DataFrame:
+    """Latest landed version of each customer, cleaned, with quality flags."""
+    return customer_columns(latest_per_key(snapshots, "customer_id"))
+
+
+def enrollment_columns(latest: DataFrame) -> DataFrame:
     return latest.select(
         "product_id",
         "customer_id",
@@ -78,6 +80,11 @@ def current_enrollments(history: DataFrame) -> DataFrame:
     )
 
 
+def current_enrollments(history: DataFrame) -> DataFrame:
+    """Latest landed version of each account; product type tidied, limit renamed."""
+    return enrollment_columns(latest_per_key(history, "product_id"))
+
+
 def interaction_columns(latest: DataFrame, cfg: RunConfig) -> DataFrame:
     return latest.select(
         "interaction_id",
@@ -124,3 +131,18 @@ def exclude_future(events: DataFrame, flag: str) -> DataFrame:
 
 def non_future_transactions(current: DataFrame) -> DataFrame:
     return exclude_future(current, "is_transaction_in_future")
+
+
+# Current-state rule per table: (history table, natural key, rule over the latest rows).
+CURRENT_RULES = {
+    "current_customers": ("customer_snapshots", "customer_id", lambda latest, cfg: customer_columns(latest)),
+    "current_enrollments": ("enrollment_history", "product_id", lambda latest, cfg: enrollment_columns(latest)),
+    "current_interactions": ("interaction_history", "interaction_id", interaction_columns),
+    "current_transactions": ("transaction_history", "transaction_id", transaction_columns),
+}
+
+
+def build_current(table: str, history: DataFrame, cfg: RunConfig) -> DataFrame:
+    """A current-state table from the whole of its history."""
+    _, key, rule = CURRENT_RULES[table]
+    return rule(latest_per_key(history, key), cfg)

@@ -21,14 +21,17 @@ from ledgerview.operators import history_analysis as HA
 from ledgerview.operators import landing as L
 from ledgerview.operators import profile as P
 from ledgerview.operators import quality as Q
+from ledgerview.operators import quality_suite as QS
 from ledgerview.operators import reports as REP
 from ledgerview.operators import rollups as R
 from ledgerview.operators.scoring import rfm_scores as _rfm_scores
 from ledgerview.operators.joins import filter_by_keys
+from ledgerview.plans import pipeline as PL
 from ledgerview.plans.state import BankState
 from ledgerview.schemas import ACCEPTED_VALUES, EXTRACT_TYPES, PROFILE_COLUMNS
 from ledgerview.session import ensure_utc
 from ledgerview.sources import extracts as EX
+from ledgerview.sources.storage import Warehouse, new_location, write_clustered, write_partitioned
 from ledgerview.sources.tables import read_table
 
 DELIVERY_RUN = RunConfig()
@@ -482,3 +485,64 @@ def segment_migration(spark: SparkSession, root: str) -> DataFrame:
 def shared_contact_groups(spark: SparkSession, root: str) -> DataFrame:
     """Customers linked through shared cleaned emails or mobile numbers."""
     return CT.shared_contact_groups(state(spark, root).current_customers)
+
+
+def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Every data-quality check over history, current state and the profile."""
+    s = state(spark, root)
+    tables = {n: s.table(n) for n in ("customer_snapshots", "enrollment_history", "interaction_history", "transaction_history")}
+    tables.update(_current_tables(s))
+    tables["customer_profile"] = s.profile
+    return QS.quality_suite(tables, s.cfg.active_window_days)
+
+
+# ----------------------------------------------------------------- runs and storage
+def _extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: _raw_extract(spark, root, n) for n in EXTRACT_TYPES}
+
+
+def _history(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, root, n) for n in PL.HISTORY_TABLES}
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in a new folder under the session's shared checkpoint folder."""
+    return Warehouse(spark, new_location(spark, "warehouse"))
+
+
+def initial_build(spark: SparkSession, root: str) -> DataFrame:
+    """First build from the four delivered extracts into empty storage; row counts
+    of every written table, read back."""
+    return PL.initial_build(spark, new_warehouse(spark), _extracts(spark, root), DELIVERY_RUN)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Current state and profile rebuilt from the history tables alone; row counts
+    of the rebuilt tables, read back."""
+    wh = new_warehouse(spark)
+    wh.import_history(_history(spark, root))
+    return PL.full_refresh(spark, wh, DELIVERY_RUN)
+
+
+def write_profile_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per segment partition of the profile written with one folder per segment."""
+    path = new_location(spark, "profile")
+    profile = Q.enforce_schema_contract(state(spark, root).profile, PROFILE_COLUMNS)
+    write_partitioned(profile, path, "customer_segment")
+    return spark.read.parquet(path).groupBy("customer_segment").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def cluster_current_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Current transactions and contacts stored in customer / event-date order."""
+    s = state(spark, root)
+    layouts = {
+        "current_transactions": (s.current_transactions, ["customer_id", "transaction_date"]),
+        "current_interactions": (s.current_interactions, ["customer_id", "interaction_date"]),
+    }
+    frames = []
+    for name, (df, by) in layouts.items():
+        path = new_location(spark, name)
+        write_clustered(df, path, by)
+        frames.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"))
+    return frames[0].unionByName(frames[1])
