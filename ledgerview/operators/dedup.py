@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str, order: str = "_ingested_at") -> DataFrame:
-    """Keep the most recently landed row of each key.
+    """Keep the most recently landed row of each key; a row with a NULL key has no
+    identity and is dropped.
 
     The winner has the greatest ``order`` value; ties (rows landed by the same
     run) go to the row greatest in its remaining columns, compared in column
@@ -20,7 +21,7 @@ def latest_per_key(df: DataFrame, key: str, order: str = "_ingested_at") -> Data
     """
     rest = [c for c in df.columns if c not in (key, order)]
     packed = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in rest])
-    winners = df.groupBy(key).agg(F.max(packed).alias("_latest"))
+    winners = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_latest"))
     return winners.select(
         key, *[F.col("_latest")[c].alias(c) for c in [order] + rest]
     ).select(*df.columns)

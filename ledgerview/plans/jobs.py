@@ -33,6 +33,7 @@ from ledgerview.session import ensure_utc
 from ledgerview.sources import extracts as EX
 from ledgerview.sources.storage import Warehouse, new_location, write_clustered, write_partitioned
 from ledgerview.sources.tables import read_table
+from ledgerview.streaming import jobs as ST
 
 DELIVERY_RUN = RunConfig()
 
@@ -546,3 +547,55 @@ def cluster_current_tables(spark: SparkSession, root: str) -> DataFrame:
         frames.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"))
     return frames[0].unionByName(frames[1])
+
+
+# ----------------------------------------------------------------- streaming
+def _stream_table(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+    return ST.stream_files(spark, root, schema, f"{name}.parquet", max_files)
+
+
+def stream_land_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction extract rows landed as they arrive, read back from history."""
+    ensure_utc(spark)
+    base = new_location(spark, "stream-land")
+    schema = _raw_extract(spark, root, "transaction_extract").schema
+    q = ST.land_transactions_stream(_stream_table(spark, root, "transaction_extract", schema),
+                                    f"{base}/history", f"{base}/quarantine", f"{base}/checkpoint")
+    q.awaitTermination()
+    return ST.landed_rows(spark, f"{base}/history")
+
+
+def _history_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return _stream_table(spark, root, name, state(spark, root).table(name).schema)
+
+
+def stream_current_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Current transactions maintained from the history stream."""
+    ensure_utc(spark)
+    base = new_location(spark, "stream-current")
+    q = ST.track_latest_versions(_history_stream(spark, root, "transaction_history"), "transaction_id",
+                                 f"{base}/versions", f"{base}/checkpoint")
+    q.awaitTermination()
+    return ST.current_from_versions(spark, f"{base}/versions", DELIVERY_RUN)
+
+
+def stream_daily_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Daily flows maintained from the history stream, days corrected as versions change."""
+    ensure_utc(spark)
+    base = new_location(spark, "stream-daily")
+    updater = ST.daily_flow_updater(spark, f"{base}/versions", f"{base}/daily", DELIVERY_RUN)
+    q = ST.track_latest_versions(_history_stream(spark, root, "transaction_history"), "transaction_id",
+                                 f"{base}/versions", f"{base}/checkpoint", on_batch=updater)
+    q.awaitTermination()
+    return ST.latest_daily_flows(spark, f"{base}/daily")
+
+
+def stream_customer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer last transaction and contact dates from both streams."""
+    ensure_utc(spark)
+    base = new_location(spark, "stream-activity")
+    q = ST.track_customer_activity(_history_stream(spark, root, "transaction_history"),
+                                   _history_stream(spark, root, "interaction_history"), DELIVERY_RUN,
+                                   f"{base}/activity", f"{base}/checkpoint")
+    q.awaitTermination()
+    return ST.latest_customer_activity(spark, f"{base}/activity")

@@ -49,7 +49,7 @@ def _utc(x: str) -> str:
 
 def _latest(table: str, key: str, rest: list[str]) -> str:
     order = ", ".join(["_ingested_at DESC"] + [f'"{c}" DESC NULLS LAST' for c in rest])
-    return f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
+    return f"SELECT * FROM {table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
 _CUSTOMERS_LATEST = _latest(
@@ -755,3 +755,58 @@ groups AS (SELECT src AS customer_id, min(dst) AS group_id FROM reach GROUP BY s
 sizes AS (SELECT group_id, CAST(count(*) AS BIGINT) AS group_size FROM groups GROUP BY group_id)
 SELECT customer_id, group_id, group_size FROM groups JOIN sizes USING (group_id) WHERE group_size >= 2
 """
+
+
+# ----------------------------------------------------------------- streaming results
+STREAM_CURRENT_TRANSACTIONS_SQL = CURRENT_TRANSACTIONS_SQL
+STREAM_DAILY_FLOWS_SQL = DAILY_CASH_FLOWS_SQL
+
+STREAM_CUSTOMER_ACTIVITY_SQL = f"""
+WITH t AS (SELECT customer_id, CAST(transaction_ts AT TIME ZONE 'UTC' AS DATE) AS d FROM transaction_history
+           WHERE customer_id IS NOT NULL AND (transaction_ts AT TIME ZONE 'UTC') <= {RUN_TS}),
+i AS (SELECT customer_id, interaction_date AS d FROM interaction_history
+      WHERE customer_id IS NOT NULL AND interaction_date <= {RUN_DATE}),
+tl AS (SELECT customer_id, max(d) AS last_transaction_date FROM t GROUP BY customer_id),
+il AS (SELECT customer_id, max(d) AS last_interaction_date FROM i GROUP BY customer_id)
+SELECT customer_id, tl.last_transaction_date, il.last_interaction_date
+FROM tl FULL OUTER JOIN il USING (customer_id)
+"""
+
+# ----------------------------------------------------------------- stored outputs
+_HISTORY_AFTER_DAILY_RUN = f"""
+lt AS ({LAND_TRANSACTIONS_SQL}), li AS ({LAND_INTERACTIONS_SQL}), le AS ({LAND_ENROLLMENTS_SQL}),
+lc AS ({LAND_CUSTOMER_SNAPSHOT_SQL})
+"""
+
+FULL_REFRESH_SQL = f"""
+SELECT 'current_customers' AS table_name, CAST(count(DISTINCT customer_id) AS BIGINT) AS row_count FROM customer_snapshots
+UNION ALL SELECT 'current_enrollments', CAST(count(DISTINCT product_id) AS BIGINT) FROM enrollment_history
+UNION ALL SELECT 'current_interactions', CAST(count(DISTINCT interaction_id) AS BIGINT) FROM interaction_history
+UNION ALL SELECT 'current_transactions', CAST(count(DISTINCT transaction_id) AS BIGINT) FROM transaction_history
+UNION ALL SELECT 'customer_profile', CAST(count(DISTINCT customer_id) AS BIGINT) FROM customer_snapshots
+"""
+
+WRITE_PROFILE_PARTITIONED_SQL = PROFILE_SQL + """
+SELECT customer_segment, CAST(count(*) AS BIGINT) AS row_count FROM profile GROUP BY customer_segment
+"""
+
+CLUSTER_CURRENT_TABLES_SQL = """
+SELECT 'current_transactions' AS table_name, CAST(count(DISTINCT transaction_id) AS BIGINT) AS row_count FROM transaction_history
+UNION ALL SELECT 'current_interactions', CAST(count(DISTINCT interaction_id) AS BIGINT) FROM interaction_history
+"""
+
+INITIAL_BUILD_SQL = f"""
+WITH vc AS ({_valid('customer_extract')}), ve AS ({_valid('enrollment_extract')}),
+vi AS ({_valid('interaction_extract')}), vt AS ({_valid('transaction_extract')}),
+q AS ({EXTRACT_VALIDATION_SQL})
+SELECT 'customer_snapshots' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM vc
+UNION ALL SELECT 'enrollment_history', CAST(count(*) AS BIGINT) FROM ve
+UNION ALL SELECT 'interaction_history', CAST(count(*) AS BIGINT) FROM vi
+UNION ALL SELECT 'transaction_history', CAST(count(*) AS BIGINT) FROM vt
+UNION ALL SELECT 'current_customers', CAST(count(DISTINCT customer_id) AS BIGINT) FROM vc
+UNION ALL SELECT 'current_enrollments', CAST(count(DISTINCT product_id) AS BIGINT) FROM ve
+UNION ALL SELECT 'current_interactions', CAST(count(DISTINCT interaction_id) AS BIGINT) FROM vi
+UNION ALL SELECT 'current_transactions', CAST(count(DISTINCT transaction_id) AS BIGINT) FROM vt
+UNION ALL SELECT 'customer_profile', CAST(count(DISTINCT customer_id) AS BIGINT) FROM vc
+UNION ALL SELECT 'quarantine', CAST(count(*) AS BIGINT) FROM q
+"""

@@ -69,6 +69,13 @@ CASES = {
     "monthly_lifecycle_trend": (jobs.monthly_lifecycle_trend, S.MONTHLY_LIFECYCLE_TREND_SQL),
     "segment_migration": (jobs.segment_migration, S.SEGMENT_MIGRATION_SQL),
     "shared_contact_groups": (jobs.shared_contact_groups, S.SHARED_CONTACT_GROUPS_SQL),
+    "stream_current_transactions": (jobs.stream_current_transactions, S.STREAM_CURRENT_TRANSACTIONS_SQL),
+    "stream_daily_flows": (jobs.stream_daily_flows, S.STREAM_DAILY_FLOWS_SQL),
+    "stream_customer_activity": (jobs.stream_customer_activity, S.STREAM_CUSTOMER_ACTIVITY_SQL),
+    "full_refresh": (jobs.full_refresh, S.FULL_REFRESH_SQL),
+    "write_profile_partitioned": (jobs.write_profile_partitioned, S.WRITE_PROFILE_PARTITIONED_SQL),
+    "cluster_current_tables": (jobs.cluster_current_tables, S.CLUSTER_CURRENT_TABLES_SQL),
+    "initial_build": (jobs.initial_build, S.INITIAL_BUILD_SQL),
 }
 
 
