@@ -32,12 +32,13 @@ def daily_activity(txns: DataFrame, interactions: DataFrame) -> DataFrame:
 
 
 def active_customers_by_day_approx(activity: DataFrame, start: dt.date, end: dt.date,
-                                   rsd: float = 0.005) -> DataFrame:
+                                   rsd: float = 0.008) -> DataFrame:
     """Approximate distinct active customers per day, every day from ``start`` to ``end``.
 
     HyperLogLog++ sketches merge map-side, so a day (or a customer) holding a
     large share of rows costs one sketch per task, not a shuffle of its rows.
-    With ``rsd`` 0.005 the error stays well inside 3 %; small counts are
+    With ``rsd`` 0.008 (standard error near 0.6 %) a 3 % miss is over five
+    standard errors away; small counts are
     nearly exact.
     """
     counts = activity.where(F.col("activity_date").between(F.lit(start), F.lit(end))).groupBy(

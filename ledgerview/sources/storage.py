@@ -76,6 +76,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._journal_cache: list | None = None
 
     # ---- locations
     def history_path(self, table: str) -> str:
@@ -106,15 +107,22 @@ class Warehouse:
             return self.spark.createDataFrame([], JOURNAL_SCHEMA)
 
     def journal_rows(self) -> list:
-        """The journal is a handful of rows per run, so it is read on the driver."""
-        return sorted(self.journal().collect(), key=lambda r: (r["seq"] or 0))
+        """The journal is a handful of rows per run, so it is read on the driver
+        (once per process; this process's own commits are added as they happen)."""
+        if self._journal_cache is None:
+            rows = [r.asDict() for r in self.journal().collect()]
+            self._journal_cache = sorted(rows, key=lambda r: (r["seq"] or 0))
+        return self._journal_cache
 
     def commit(self, run_id: str, step: str, run_ts: dt.datetime, stamp: dt.datetime,
                table_name: str | None = None, path: str | None = None) -> None:
-        seq = len(self.journal_rows()) + 1
+        rows = self.journal_rows()
+        seq = (rows[-1]["seq"] if rows else 0) + 1
         now = epoch_micros(dt.datetime.now(tz=UTC))
         row = (run_id, seq, step, table_name, path, epoch_micros(run_ts), epoch_micros(stamp), now)
         self.spark.createDataFrame([row], JOURNAL_SCHEMA).coalesce(1).write.mode("append").json(self.journal_path)
+        rows.append(dict(zip(["run_id", "seq", "step", "table_name", "path", "run_ts_micros",
+                              "stamp_micros", "committed_at_micros"], row)))
 
     def live_current(self) -> dict[str, str]:
         """Path of the latest committed version of each current-state table."""
