@@ -20,6 +20,7 @@ from ledgerview.operators import current_state as CS
 from ledgerview.operators import history_analysis as HA
 from ledgerview.operators import landing as L
 from ledgerview.operators import profile as P
+from ledgerview.operators import propensity as PR
 from ledgerview.operators import quality as Q
 from ledgerview.operators import quality_suite as QS
 from ledgerview.operators import reports as REP
@@ -599,3 +600,26 @@ def stream_customer_activity(spark: SparkSession, root: str) -> DataFrame:
                                    f"{base}/activity", f"{base}/checkpoint")
     q.awaitTermination()
     return ST.latest_customer_activity(spark, f"{base}/activity")
+
+
+# ----------------------------------------------------------------- learned scores
+def _model_inputs(s: BankState):
+    return (s.current_customers, s.non_future_transactions, s.non_future_interactions, s.current_enrollments)
+
+
+def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of becoming Churned within 180 days, with a risk rank."""
+    s = state(spark, root)
+    return PR.churn_propensity(*_model_inputs(s), s.cfg)
+
+
+def cross_sell_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Card-take-up likelihood of active savers without a card, ranked."""
+    s = state(spark, root)
+    return PR.cross_sell_propensity(s.profile, *_model_inputs(s), s.cfg)
+
+
+def rfm_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Learned customer clusters over recency, frequency, value and holdings."""
+    out, _ = PR.rfm_kmeans_segments(state(spark, root).profile)
+    return out
