@@ -26,6 +26,7 @@ from ledgerview.operators import quality_suite as QS
 from ledgerview.operators import reports as REP
 from ledgerview.operators import rollups as R
 from ledgerview.operators.scoring import rfm_scores as _rfm_scores
+from ledgerview.operators.scoring import rfm_scores_approx as _rfm_scores_approx
 from ledgerview.operators.joins import filter_by_keys
 from ledgerview.plans import pipeline as PL
 from ledgerview.plans.state import BankState
@@ -623,3 +624,8 @@ def rfm_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     """Learned customer clusters over recency, frequency, value and holdings."""
     out, _ = PR.rfm_kmeans_segments(state(spark, root).profile)
     return out
+
+
+def rfm_scores_approx(spark: SparkSession, root: str) -> DataFrame:
+    """RFM quintile scores from approximate ranks (exact on small inputs)."""
+    return _rfm_scores_approx(state(spark, root).profile_base)

@@ -50,3 +50,46 @@ def test_balance_percentiles_within_rank_bound(spark, folder):
             positions = [i + 1 for i, v in enumerate(values) if v == r[col]]
             assert positions, (r, col)
             assert min(abs(p - target) for p in positions) <= slack, (r["customer_segment"], col, target, positions)
+
+
+def _allowed_groups(n: int, p: int, slack: float) -> set[int]:
+    q, r = divmod(n, 5)
+    h = r * (q + 1)
+
+    def group(pos):
+        return (pos - 1) // (q + 1) + 1 if pos <= h else r + (pos - 1 - h) // max(q, 1) + 1
+
+    e = max(1, int(slack * n))
+    return {group(x) for x in range(max(1, p - e), min(n, p + e) + 1)}
+
+
+def test_approximate_rfm_within_position_bound(spark):
+    from ledgerview.operators.scoring import rfm_scores, rfm_scores_approx
+
+    root = data_dir("sf0.1")
+    base = jobs.state(spark, root).profile_base
+    exact_rows = base.select("customer_id", "is_active_customer", "days_since_last_activity",
+                             "total_transactions", "total_transaction_value").collect()
+    n = len(exact_rows)
+    approx = {r["customer_id"]: r for r in rfm_scores_approx(base, exact_below=1000).collect()}
+    assert len(approx) == n
+
+    def nf(v):
+        return (v is not None, v if v is not None else 0)
+
+    orders = {
+        "recency_score": lambda r: (r[1], nf(-r[2] if r[1] else None), r[0]),
+        "frequency_score": lambda r: (nf(r[3]), r[0]),
+        "monetary_score": lambda r: (nf(r[4]), r[0]),
+    }
+    exact = {r["customer_id"]: r for r in rfm_scores(base).collect()}
+    differing = 0
+    for name, order in orders.items():
+        ranked = sorted(exact_rows, key=order)
+        for p, row in enumerate(ranked, start=1):
+            got = approx[row["customer_id"]][name]
+            assert got in _allowed_groups(n, p, 0.005), (name, row["customer_id"], p, got)
+            differing += got != exact[row["customer_id"]][name]
+    for r in approx.values():
+        assert r["rfm_total_score"] == r["recency_score"] + r["frequency_score"] + r["monetary_score"]
+    assert differing < 0.05 * 3 * n
