@@ -7,6 +7,8 @@ expected results in tests. Times are UTC; a report date of 2025-07-01 and a
 run time of 2025-07-10 12:00:00 are assumed, as in ``jobs.DELIVERY_RUN``.
 """
 
+from ledgerview.schemas import PROFILE_COLUMNS
+
 REPORT_DATE = "DATE '2025-07-01'"
 RUN_TS = "TIMESTAMP '2025-07-10 12:00:00'"
 RUN_DATE = "DATE '2025-07-10'"
@@ -810,3 +812,6 @@ UNION ALL SELECT 'current_transactions', CAST(count(DISTINCT transaction_id) AS
 UNION ALL SELECT 'customer_profile', CAST(count(DISTINCT customer_id) AS BIGINT) FROM vc
 UNION ALL SELECT 'quarantine', CAST(count(*) AS BIGINT) FROM q
 """
+
+# The profile with its 63 contract columns in contract order.
+CUSTOMER_PROFILE_SQL = PROFILE_SQL + "SELECT " + ", ".join(c for c, _ in PROFILE_COLUMNS) + " FROM profile"

@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 CASES = {
+    "customer_profile": (jobs.customer_profile, S.CUSTOMER_PROFILE_SQL),
     "current_customers": (jobs.current_customers, S.CURRENT_CUSTOMERS_SQL),
     "current_enrollments": (jobs.current_enrollments, S.CURRENT_ENROLLMENTS_SQL),
     "current_interactions": (jobs.current_interactions, S.CURRENT_INTERACTIONS_SQL),
