@@ -43,11 +43,11 @@ def write_partitioned(df: DataFrame, path: str, by: str) -> None:
 
 
 def write_clustered(df: DataFrame, path: str, by: list[str], partitions: int | None = None) -> None:
-    """Write ``df`` range-partitioned and sorted by ``by`` so each file covers a
-    narrow key range (Parquet min/max statistics then skip most files for a
-    point or range read). Rows and values are unchanged."""
+    """Write ``df`` to a new ``path`` range-partitioned and sorted by ``by`` so
+    each file covers a narrow key range (Parquet min/max statistics then skip
+    most files for a point or range read). Rows and values are unchanged."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.mode("errorifexists").parquet(path)
 
 
 def compact_table(spark: SparkSession, src: str, dst: str, partition_col: str,
@@ -60,7 +60,7 @@ def compact_table(spark: SparkSession, src: str, dst: str, partition_col: str,
     task; ``maxRecordsPerFile`` caps the file size.
     """
     df = spark.read.parquet(src)
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("errorifexists")
      .option("maxRecordsPerFile", max_records_per_file).partitionBy(partition_col).parquet(dst))
     return spark.read.parquet(dst)
 
