@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerview.operators.joins import filter_by_keys
+from ledgerview.operators.joins import bounded_broadcast
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -213,20 +213,25 @@ def enforce_schema_contract(df: DataFrame, contract: list[tuple[str, str]]) -> D
 def check_orphan_transactions(txns: DataFrame, customers: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Transactions whose customer or account is NULL or unknown to current state.
 
-    Distinct keys are found first; the transactions are then filtered by the
-    (usually small) set of unknown keys.
+    The unknown keys are found from distinct keys (small, and checked before
+    they are broadcast); the transactions are then read once and flagged by
+    two broadcast lookups, so a customer holding a large share of all
+    transactions never gathers its rows into one task.
     """
-    def unknown(col: str, parent: DataFrame, key: str) -> DataFrame:
-        used = txns.where(F.col(col).isNotNull()).select(col).distinct()
-        return used.join(parent.select(F.col(key).alias(col)), col, "left_anti")
-
     t = txns.select("transaction_id", "customer_id", "product_id")
-    by_customer = filter_by_keys(t.where(F.col("customer_id").isNotNull()), unknown("customer_id", customers, "customer_id"), "customer_id")
-    by_product = filter_by_keys(t.where(F.col("product_id").isNotNull()), unknown("product_id", enrollments, "product_id"), "product_id")
-    null_keys = t.where(F.col("customer_id").isNull() | F.col("product_id").isNull())
-    cols = ["transaction_id", "customer_id", "product_id"]
-    found = _union_all([by_customer.select(*cols), by_product.select(*cols), null_keys.select(*cols)])
-    return found.dropDuplicates(["transaction_id"])
+
+    def unknown(col: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
+        used = t.where(F.col(col).isNotNull()).select(col).distinct()
+        missing = used.join(parent.select(F.col(key).alias(col)), col, "left_anti").withColumn(flag, F.lit(True))
+        side, _ = bounded_broadcast(missing)
+        return side
+
+    flagged = (t.join(unknown("customer_id", customers, "customer_id", "_bad_customer"), "customer_id", "left")
+               .join(unknown("product_id", enrollments, "product_id", "_bad_product"), "product_id", "left"))
+    return flagged.where(
+        F.col("customer_id").isNull() | F.col("product_id").isNull()
+        | F.col("_bad_customer").isNotNull() | F.col("_bad_product").isNotNull()
+    ).select("transaction_id", "customer_id", "product_id")
 
 
 def check_row_counts(customers: DataFrame, profile: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from ledgerview.operators import quality as Q
 from ledgerview.operators import quality_suite as QS
 from ledgerview.operators import reports as REP
 from ledgerview.operators import rollups as R
-from ledgerview.operators.scoring import rfm_scores as _rfm_scores
 from ledgerview.operators.scoring import rfm_scores_approx as _rfm_scores_approx
 from ledgerview.operators.joins import filter_by_keys
 from ledgerview.plans import pipeline as PL
@@ -40,8 +39,28 @@ from ledgerview.streaming import jobs as ST
 DELIVERY_RUN = RunConfig()
 
 
+_STATES: dict[tuple, BankState] = {}
+
+
+def _input_fingerprint(spark: SparkSession, root: str) -> tuple:
+    """The data files behind the history tables; any landed, rewritten or removed
+    file changes it (Spark writes new files under new names)."""
+    return tuple(tuple(sorted(read_table(spark, root, n).inputFiles())) for n in PL.HISTORY_TABLES)
+
+
 def state(spark: SparkSession, root: str, cfg: RunConfig = DELIVERY_RUN) -> BankState:
-    return BankState(spark, root, cfg)
+    """Current state and profile over ``root``.
+
+    Jobs of one session over the same, unchanged tables share one state, so
+    the profile (checkpointed once) is built once and every report reads it,
+    as reports read a stored profile table. Changed input files give a fresh
+    state.
+    """
+    key = (spark.sparkContext.applicationId, root, cfg, _input_fingerprint(spark, root))
+    if key not in _STATES:
+        _STATES.clear()
+        _STATES[key] = BankState(spark, root, cfg)
+    return _STATES[key]
 
 
 # ----------------------------------------------------------------- cleansing over history
@@ -186,7 +205,8 @@ def customer_segment(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Exact recency, frequency and monetary quintile scores and their total."""
-    return _rfm_scores(state(spark, root).profile_base)
+    return state(spark, root).profile.select(
+        "customer_id", "recency_score", "frequency_score", "monetary_score", "rfm_total_score")
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
