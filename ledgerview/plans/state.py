@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerview.config import RunConfig
 from ledgerview.operators import current_state as CS
 from ledgerview.operators import profile as P
-from ledgerview.session import ensure_utc
+from ledgerview.session import checkpoint_dir, ensure_utc
 from ledgerview.sources.tables import read_table
 
 
 class BankState:
     """History tables read from ``root`` and everything derived from them.
 
-    Each property is a lazy DataFrame; only the profile materialises work
-    (a reliable checkpoint before RFM scoring).
+    Current-state tables are materialised once, on first use, as reliable
+    checkpoints in the session's shared folder (the role the stored
+    current-state tables play in a pipeline run), so the jobs that read them
+    do not each recompute the latest-version aggregation. The profile is
+    checkpointed before RFM scoring.
     """
 
     def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None,
@@ -49,21 +52,25 @@ class BankState:
     def transaction_history(self) -> DataFrame:
         return self.table("transaction_history")
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def current_customers(self) -> DataFrame:
-        return CS.current_customers(self.customer_snapshots)
+        return self._stored(CS.current_customers(self.customer_snapshots))
 
     @cached_property
     def current_enrollments(self) -> DataFrame:
-        return CS.current_enrollments(self.enrollment_history)
+        return self._stored(CS.current_enrollments(self.enrollment_history))
 
     @cached_property
     def current_interactions(self) -> DataFrame:
-        return CS.current_interactions(self.interaction_history, self.cfg)
+        return self._stored(CS.current_interactions(self.interaction_history, self.cfg))
 
     @cached_property
     def current_transactions(self) -> DataFrame:
-        return CS.current_transactions(self.transaction_history, self.cfg)
+        return self._stored(CS.current_transactions(self.transaction_history, self.cfg))
 
     @property
     def non_future_transactions(self) -> DataFrame:
