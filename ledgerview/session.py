@@ -43,3 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def prepare_writes(spark: SparkSession) -> None:
+    """Parquet timestamps as INT64 microseconds: unlike INT96 they carry min/max
+    statistics, so high-water filters on landing stamps and event times skip
+    whole files of append-only history."""
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, epoch_micros
 from ledgerview.schemas import HISTORY_COLUMNS, struct_of
-from ledgerview.session import checkpoint_dir
+from ledgerview.session import checkpoint_dir, prepare_writes
 
 JOURNAL_SCHEMA = (
     "run_id string, seq bigint, step string, table_name string, path string, "
@@ -37,8 +37,12 @@ def write_partitioned(df: DataFrame, path: str, by: str) -> None:
 
     Static overwrite: every old partition goes, so a value that no longer
     occurs leaves no folder behind, and a filter on ``by`` reads one folder.
+    ``rebalance`` lets adaptive execution size the write tasks per value,
+    splitting a value that holds a large share of rows, instead of every task
+    writing a small file into every folder.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    prepare_writes(df.sparkSession)
+    (df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(by).parquet(path))
 
 
@@ -46,6 +50,7 @@ def write_clustered(df: DataFrame, path: str, by: list[str], partitions: int | N
     """Write ``df`` to a new ``path`` range-partitioned and sorted by ``by`` so
     each file covers a narrow key range (Parquet min/max statistics then skip
     most files for a point or range read). Rows and values are unchanged."""
+    prepare_writes(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.mode("errorifexists").parquet(path)
 
@@ -74,6 +79,7 @@ class Warehouse:
     """History, current state, profile, quarantine and journal under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
+        prepare_writes(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self._journal_cache: list | None = None

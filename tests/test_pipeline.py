@@ -113,7 +113,7 @@ def test_partition_overwrite_removes_empty_segment(spark, scratch_dir):
 def test_compaction_keeps_rows_with_fewer_files(spark, scratch_dir):
     src, dst = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "dst")
     df = spark.range(2000).select(F.col("id").alias("customer_id"), (F.col("id") % 3).cast("string").alias("customer_segment"))
-    write_partitioned(df.repartition(40), src, "customer_segment")
+    df.repartition(40).write.partitionBy("customer_segment").parquet(src)  # many small files
     out = compact_table(spark, src, dst, "customer_segment")
     def files(path):
         return len(glob.glob(os.path.join(path, "customer_segment=*", "*.parquet")))

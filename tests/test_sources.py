@@ -44,3 +44,22 @@ def test_clustered_files_are_sorted_with_narrow_key_ranges(spark, scratch_dir):
     assert len(ranges) > 1
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(path).count() == 5000
+
+
+def test_written_profile_reads_back_per_segment_with_its_contract(spark, scratch_dir):
+    from ledgerview.operators.quality import schema_problems
+    from ledgerview.plans import jobs
+    from ledgerview.schemas import PROFILE_COLUMNS
+    from ledgerview.sources.storage import write_partitioned
+    from tests.conftest import data_dir
+
+    profile = jobs.state(spark, data_dir("sf0.01")).profile
+    path = os.path.join(scratch_dir, "profile")
+    write_partitioned(profile, path, "customer_segment")
+    back = spark.read.parquet(path)
+    assert schema_problems(back, PROFILE_COLUMNS) == []
+    one = back.where("customer_segment = 'Churned'").select(*[c for c, _ in PROFILE_COLUMNS])
+    want = profile.where("customer_segment = 'Churned'")
+    assert sorted(map(str, one.collect())) == sorted(map(str, want.collect()))
+    meta = pq.ParquetFile(glob.glob(os.path.join(path, "customer_segment=Churned", "*.parquet"))[0]).schema_arrow
+    assert str(meta.field("_loaded_at").type).startswith("timestamp[us")
