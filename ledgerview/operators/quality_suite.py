@@ -127,6 +127,8 @@ def quality_suite(tables: dict[str, DataFrame], active_window_days: int = 90,
             accepted(G, "customer_profile", "gender", ["Male", "Female", "Unknown"]),
             CountCheck(G, "range", "customer_profile", "total_products", F.col("total_products") < 0),
             CountCheck(G, "range", "customer_profile", "total_credit_limit", F.col("total_credit_limit") < 0),
+            CountCheck(G, "range", "customer_profile", "credit_utilisation_ratio", F.col("credit_utilisation_ratio") < 0),
+            CountCheck(G, "range", "customer_profile", "rfm_total_score", ~F.col("rfm_total_score").between(3, 15)),
             CountCheck(G, "active_flag", "customer_profile", "is_active_customer",
                        F.col("is_active_customer") & (F.col("days_since_last_activity") > active_window_days)),
             CountCheck(G, "segment_lifecycle", "customer_profile", "customer_segment",
