@@ -99,14 +99,20 @@ def profile_layer(wh: Warehouse, cfg: RunConfig, run_id: str) -> None:
     wh.commit(run_id, "profile", cfg.run_ts, cfg.stamp)
 
 
-def checks_layer(wh: Warehouse, cfg: RunConfig, run_id: str) -> DataFrame:
+def checks_layer(wh: Warehouse, cfg: RunConfig, run_id: str, layer: str) -> DataFrame:
+    """Run the suite's checks of one layer over what is stored, keep the results
+    under the run, and record the step. Failing checks are reported with their
+    status; they do not stop the run (delivered data fails some by design)."""
     tables = {t: wh.read_history(t) for t in HISTORY_TABLES}
-    tables.update({t: wh.read_current(t) for t in CURRENT_TABLES})
-    tables["customer_profile"] = wh.read_profile()
-    suite = quality_suite(tables, cfg.active_window_days)
-    suite.coalesce(1).write.mode("overwrite").parquet(wh.quality_path(run_id))
-    wh.commit(run_id, "checks", cfg.run_ts, cfg.stamp)
-    return wh.spark.read.parquet(wh.quality_path(run_id))
+    if layer in ("current", "profile"):
+        tables.update({t: wh.read_current(t) for t in CURRENT_TABLES})
+    if layer == "profile":
+        tables["customer_profile"] = wh.read_profile()
+    suite = quality_suite(tables, cfg.active_window_days, layers=(layer,))
+    path = f"{wh.quality_path(run_id)}/layer={layer}"
+    suite.coalesce(1).write.mode("overwrite").parquet(path)
+    wh.commit(run_id, f"checks:{layer}", cfg.run_ts, cfg.stamp)
+    return wh.spark.read.parquet(path)
 
 
 # ----------------------------------------------------------------- journal
@@ -151,9 +157,11 @@ def initial_build(spark: SparkSession, wh: Warehouse, extracts: dict[str, DataFr
     ensure_utc(spark)
     run_id = new_run_id(cfg)
     land_layer(wh, extracts, cfg, run_id)
+    checks_layer(wh, cfg, run_id, "history")
     current_layer(wh, cfg, run_id, full=True)
+    checks_layer(wh, cfg, run_id, "current")
     profile_layer(wh, cfg, run_id)
-    checks_layer(wh, cfg, run_id)
+    checks_layer(wh, cfg, run_id, "profile")
     wh.commit(run_id, "done", cfg.run_ts, cfg.stamp)
     return table_counts(wh, HISTORY_TABLES + CURRENT_TABLES + ["customer_profile", "quarantine"])
 
@@ -174,9 +182,11 @@ def daily_run(spark: SparkSession, wh: Warehouse, extracts: dict[str, DataFrame]
     else:
         run_id = new_run_id(cfg)
         land_layer(wh, extracts, cfg, run_id, backfill_start)
+        checks_layer(wh, cfg, run_id, "history")
     current_layer(wh, cfg, run_id)
+    checks_layer(wh, cfg, run_id, "current")
     profile_layer(wh, cfg, run_id)
-    checks_layer(wh, cfg, run_id)
+    checks_layer(wh, cfg, run_id, "profile")
     wh.commit(run_id, "done", cfg.run_ts, cfg.stamp)
     return table_counts(wh, HISTORY_TABLES + CURRENT_TABLES + ["customer_profile"])
 
@@ -202,5 +212,6 @@ def full_refresh(spark: SparkSession, wh: Warehouse, cfg: RunConfig) -> DataFram
     wh.commit(run_id, "start", cfg.run_ts, cfg.stamp)
     current_layer(wh, cfg, run_id, full=True)
     profile_layer(wh, cfg, run_id)
+    checks_layer(wh, cfg, run_id, "profile")
     wh.commit(run_id, "done", cfg.run_ts, cfg.stamp)
     return table_counts(wh, CURRENT_TABLES + ["customer_profile"])

@@ -51,3 +51,14 @@ def prepare_writes(spark: SparkSession) -> None:
     whole files of append-only history."""
     if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+# Session settings the jobs are designed for: adaptive execution re-plans joins
+# with measured sizes, splits skewed shuffle partitions and coalesces small ones.
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}

@@ -152,6 +152,10 @@ class Warehouse:
         path = self.live_current().get(table)
         return None if path is None else self.spark.read.parquet(path)
 
+    def read_quality(self, run_id: str) -> DataFrame:
+        """The quality-suite results a run stored, one row per check and layer."""
+        return self.spark.read.parquet(self.quality_path(run_id))
+
     def read_profile(self) -> DataFrame:
         return self.spark.read.parquet(self.profile_path)
 

@@ -137,3 +137,16 @@ def test_upsert_is_idempotent(spark):
     twice = L.upsert_by_key(once, changes, "k")
     assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
     assert sorted(once.collect(), key=str) == sorted([(1, "a"), (2, "B"), (3, "c"), (None, "N")], key=str)
+
+
+def test_checks_run_after_each_layer(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    PL.initial_build(spark, wh, extracts(spark, CUSTOMERS, ENROLLMENTS, INTERACTIONS, TRANSACTIONS), DAY1).collect()
+    run_id = wh.journal_rows()[-1]["run_id"]
+    steps = [r["step"] for r in wh.journal_rows() if r["run_id"] == run_id]
+    order = ["checks:history", "current", "checks:current", "profile", "checks:profile", "done"]
+    positions = [steps.index(s) for s in order]
+    assert positions == sorted(positions)
+    results = wh.read_quality(run_id)
+    assert {r["layer"] for r in results.collect()} == {"history", "current", "profile"}
+    assert results.count() == 58
