@@ -58,10 +58,23 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} int")
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query. Stateful queries fix their number of state partitions at
+    their first start (it is kept in the checkpoint); it defaults to the
+    cluster's parallelism rather than the batch shuffle setting, since every
+    state partition commits files on every micro-batch."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return writer.start()
+    n = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # ----------------------------------------------------------------- landing
