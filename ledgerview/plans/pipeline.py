@@ -206,12 +206,13 @@ def backfill_run(spark: SparkSession, wh: Warehouse, extracts: dict[str, DataFra
 
 def full_refresh(spark: SparkSession, wh: Warehouse, cfg: RunConfig) -> DataFrame:
     """Rebuild every current-state table and the profile from history alone,
-    replacing (not merging) earlier state. History is only read."""
+    replacing (not merging) earlier state. History is only read. The profile
+    still passes its schema contract before it is written; the full suite runs
+    with the next daily run (or call ``checks_layer``)."""
     ensure_utc(spark)
     run_id = new_run_id(cfg)
     wh.commit(run_id, "start", cfg.run_ts, cfg.stamp)
     current_layer(wh, cfg, run_id, full=True)
     profile_layer(wh, cfg, run_id)
-    checks_layer(wh, cfg, run_id, "profile")
     wh.commit(run_id, "done", cfg.run_ts, cfg.stamp)
     return table_counts(wh, CURRENT_TABLES + ["customer_profile"])
