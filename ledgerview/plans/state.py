@@ -23,13 +23,31 @@ class BankState:
     checkpointed before RFM scoring.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None,
-                 tables: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, cfg: RunConfig | None = None,
+                 tables: dict[str, DataFrame] | None = None, stored: dict[str, DataFrame] | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.root = root
         self.cfg = cfg or RunConfig()
         self._tables = dict(tables or {})
+        self._stored_tables = dict(stored or {})
+
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, wh, cfg: RunConfig | None = None) -> "BankState":
+        """State backed by a warehouse's stored tables: history, the live
+        current-state versions and the written profile are read, not rebuilt."""
+        from ledgerview.schemas import PROFILE_COLUMNS
+
+        history = {t: wh.read_history(t) for t in
+                   ("customer_snapshots", "enrollment_history", "interaction_history", "transaction_history")}
+        stored = {t: wh.read_current(t) for t in
+                  ("current_customers", "current_enrollments", "current_interactions", "current_transactions")}
+        stored = {k: v for k, v in stored.items() if v is not None}
+        try:
+            stored["customer_profile"] = wh.read_profile().select(*[c for c, _ in PROFILE_COLUMNS])
+        except Exception:  # no profile written yet
+            pass
+        return cls(spark, None, cfg, tables=history, stored=stored)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -58,18 +76,26 @@ class BankState:
 
     @cached_property
     def current_customers(self) -> DataFrame:
+        if "current_customers" in self._stored_tables:
+            return self._stored_tables["current_customers"]
         return self._stored(CS.current_customers(self.customer_snapshots))
 
     @cached_property
     def current_enrollments(self) -> DataFrame:
+        if "current_enrollments" in self._stored_tables:
+            return self._stored_tables["current_enrollments"]
         return self._stored(CS.current_enrollments(self.enrollment_history))
 
     @cached_property
     def current_interactions(self) -> DataFrame:
+        if "current_interactions" in self._stored_tables:
+            return self._stored_tables["current_interactions"]
         return self._stored(CS.current_interactions(self.interaction_history, self.cfg))
 
     @cached_property
     def current_transactions(self) -> DataFrame:
+        if "current_transactions" in self._stored_tables:
+            return self._stored_tables["current_transactions"]
         return self._stored(CS.current_transactions(self.transaction_history, self.cfg))
 
     @property
@@ -89,6 +115,8 @@ class BankState:
 
     @cached_property
     def profile(self) -> DataFrame:
+        if "customer_profile" in self._stored_tables:
+            return self._stored_tables["customer_profile"]
         return P.customer_profile(
             self.current_customers, self.current_enrollments, self.current_transactions,
             self.current_interactions, self.cfg,

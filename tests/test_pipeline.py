@@ -150,3 +150,17 @@ def test_checks_run_after_each_layer(spark, scratch_dir):
     results = wh.read_quality(run_id)
     assert {r["layer"] for r in results.collect()} == {"history", "current", "profile"}
     assert results.count() == 58
+
+
+def test_reports_over_stored_warehouse_equal_recomputed(spark, scratch_dir):
+    from ledgerview.operators import reports as REP
+    from ledgerview.plans.state import BankState
+
+    wh = Warehouse(spark, scratch_dir)
+    PL.initial_build(spark, wh, extracts(spark, CUSTOMERS, ENROLLMENTS, INTERACTIONS, TRANSACTIONS), DAY1).collect()
+    stored = BankState.from_warehouse(spark, wh, DAY1)
+    fresh = BankState(spark, None, DAY1, tables={t: wh.read_history(t) for t in PL.HISTORY_TABLES})
+    for report in (REP.segment_overview, REP.data_quality_summary, REP.channel_preference):
+        assert sorted(map(tuple, report(stored.profile).collect()), key=str) == \
+            sorted(map(tuple, report(fresh.profile).collect()), key=str)
+    assert stored.current_transactions.count() == fresh.current_transactions.count()
