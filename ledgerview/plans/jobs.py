@@ -351,10 +351,6 @@ def check_segment_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_segment_lifecycle(state(spark, root).profile)
 
 
-def profile_contract() -> list[tuple[str, str]]:
-    return list(PROFILE_COLUMNS)
-
-
 # ----------------------------------------------------------------- extracts and landing
 BACKFILL_START = dt.datetime(2025, 6, 28, tzinfo=UTC)
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import activity as ACT
