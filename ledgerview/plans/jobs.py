@@ -538,8 +538,7 @@ def initial_build(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Current state and profile rebuilt from the history tables alone; row counts
     of the rebuilt tables, read back."""
-    wh = new_warehouse(spark)
-    wh.import_history(_history(spark, root))
+    wh = Warehouse(spark, new_location(spark, "warehouse"), history_root=root)
     return PL.full_refresh(spark, wh, DELIVERY_RUN)
 
 

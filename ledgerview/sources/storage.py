@@ -78,14 +78,20 @@ def new_location(spark: SparkSession, name: str) -> str:
 class Warehouse:
     """History, current state, profile, quarantine and journal under one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, history_root: str | None = None):
+        """``history_root``, when given, is a folder of existing history tables
+        (``<table>.parquet``) read in place and never written: enough for a
+        full refresh, which only reads history."""
         prepare_writes(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        self.history_root = history_root.rstrip("/") if history_root else None
         self._journal_cache: list | None = None
 
     # ---- locations
     def history_path(self, table: str) -> str:
+        if self.history_root:
+            return f"{self.history_root}/{table}.parquet"
         return f"{self.root}/history/{table}"
 
     def current_path(self, table: str, run_id: str) -> str:
@@ -141,6 +147,9 @@ class Warehouse:
     # ---- reads
     def read_history(self, table: str) -> DataFrame:
         try:
+            if self.history_root:
+                return self.spark.read.parquet(self.history_path(table)).select(
+                    *[c for c, _ in HISTORY_COLUMNS[table]])
             return self.spark.read.schema(struct_of(HISTORY_COLUMNS[table])).parquet(self.history_path(table))
         except Exception:  # nothing landed yet
             return self.spark.createDataFrame([], struct_of(HISTORY_COLUMNS[table]))
@@ -161,6 +170,8 @@ class Warehouse:
 
     # ---- writes
     def append_history(self, table: str, batch: DataFrame) -> None:
+        if self.history_root:
+            raise PermissionError(f"history under {self.history_root} is read in place and never written")
         batch.select(*[c for c, _ in HISTORY_COLUMNS[table]]).write.mode("append").parquet(self.history_path(table))
 
     def append_quarantine(self, extract: str, rows: DataFrame) -> None:
