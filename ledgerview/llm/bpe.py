@@ -16,6 +16,7 @@ import base64
 import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerview.llm.columns import chunks, text_values
+from ledgerview.llm.columns import slices, text_slices
 
 # The pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pre-tokens that a task remembers between texts, in bytes.
-MEMORY_BYTES = 128_000_000
+MEMORY_BYTES = 48_000_000
 
 
 class PerfectHash:
@@ -113,45 +114,56 @@ def merge(piece: bytes, byte_ids: list[int], joins: dict[int, int]) -> list[int]
     A heap entry is ``rank * n + position``. An entry counts only while the pair at its
     position still has that rank.
     """
-    ids, n, rank_of = [byte_ids[b] for b in piece], len(piece), joins.get
+    n, rank_of, pop, push = len(piece), joins.get, heapq.heappop, heapq.heappush
+    ids = [byte_ids[b] for b in piece]
     ranks = [rank_of(a << 32 | b) for a, b in zip(ids, ids[1:])]
     heap = [rank * n + i for i, rank in enumerate(ranks) if rank is not None]
     heapq.heapify(heap)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    after, before = [*range(1, n + 1)], [*range(-1, n)]
     while heap:
-        rank, i = divmod(heapq.heappop(heap), n)
+        first = pop(heap)
+        i = first % n
+        rank = first // n
         if ranks[i] != rank:
             continue
         j = after[i]
         k = after[i] = after[j]
-        ids[i], ids[j] = rank, -1
-        ranks[i] = None
+        ids[i], ids[j], ranks[i] = rank, -1, None
         if k < n:
             before[k], ranks[j] = i, None
             if (joined := rank_of(rank << 32 | ids[k])) is not None:
                 ranks[i] = joined
-                heapq.heappush(heap, joined * n + i)
-        h = before[i]
-        if h >= 0:
+                push(heap, joined * n + i)
+        if i:
+            h = before[i]
             joined = ranks[h] = rank_of(ids[h] << 32 | rank)
             if joined is not None:
-                heapq.heappush(heap, joined * n + h)
+                push(heap, joined * n + h)
     return [x for x in ids if x >= 0]
 
 
 class Encoder:
-    """Encodes texts in a task. It remembers pre-tokens up to ``MEMORY_BYTES``."""
+    """Encodes texts in a task. It remembers pre-tokens in two generations of
+    ``MEMORY_BYTES`` each: those in use move to the newer one, and the older one goes when
+    that is full."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.vocabulary = vocabulary
         self.split = regex.compile(pattern).findall
         self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.tokens))]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.known_bytes = 0
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Make sure that ``known`` holds every one of these pre-tokens."""
-        new = list(set(pieces).difference(self.known))
+        new = []
+        for piece in set(pieces).difference(self.known):
+            if (ids := self.older.get(piece)) is None:
+                new.append(piece)
+            else:
+                self.known[piece] = ids
+                self.known_bytes += len(piece) + len(ids) + 200
         if not new:
             return
         v = self.vocabulary
@@ -166,18 +178,15 @@ class Encoder:
 
     def forget(self) -> None:
         if self.known_bytes > MEMORY_BYTES:
-            self.known.clear()
-            self.known_bytes = 0
+            self.older, self.known, self.known_bytes = self.known, {}, 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
-        out: list[bytes] = []
-        for start, end in chunks(texts):
-            split = [self.split(t) for t in texts[start:end]]
-            self.learn(p for pieces in split for p in pieces)
-            out += [b"".join([self.known[p] for p in pieces]) for pieces in split]
-            self.forget()
-        return out
+        split = [self.split(t) for t in texts]
+        self.learn(chain.from_iterable(split))
+        ids = [b"".join([self.known[p] for p in pieces]) for pieces in split]
+        self.forget()
+        return ids
 
 
 def load_vocabulary(spark: SparkSession, rank_file: str) -> Vocabulary:
@@ -194,21 +203,30 @@ def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            yield pa.array(encoder.encode(text_values(batch)), pa.binary())
+            yield pa.concat_arrays([pa.array(encoder.encode(texts), pa.binary()) for texts in text_slices(batch)])
 
     return encode(text)
 
 
+def joined_tokens(tokens: pa.Array, ids: pa.Array) -> pa.Array:
+    """For each value of packed ids the bytes of its tokens, one after the other."""
+    packed = [x or b"" for x in ids.to_pylist()]
+    found = tokens.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+    # The tokens already lie end to end; only the borders between values are new.
+    _, offsets, data = found.buffers()
+    borders = np.frombuffer(offsets, np.int32, len(found) + 1)[np.cumsum([0, *map(len, packed)]) // 4]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(borders.tobytes()), data])
+
+
 def decode_column(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
     """The bytes that packed token ids stand for; NULL ids decode to no bytes."""
     shared = spark.sparkContext.broadcast(vocabulary.tokens)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.binary())
         for batch in batches:
-            yield pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist()))
-                            for x in batch.to_pylist()], pa.binary())
+            yield pa.concat_arrays([joined_tokens(tokens, part) for part in slices(batch)])
 
     return decode(ids)
 

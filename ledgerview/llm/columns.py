@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def utf8_values(column: pa.Array) -> list[bytes]:
@@ -18,14 +20,16 @@ def text_values(column: pa.Array) -> list[str]:
     return [v.decode("utf-8", "replace") for v in utf8_values(column)]
 
 
-def chunks(texts: list, most: int = 1_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that hold about ``most`` characters together,
-    so that working memory follows this figure and not the batch's size."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= most:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def slices(column: pa.Array, most: int = 1_000_000) -> Iterator[pa.Array]:
+    """The column in parts of about ``most`` bytes, one at least, so that working memory
+    follows this figure and not the batch's size."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    share = np.cumsum(sizes, dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(column)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield column.slice(start, end - start)
+
+
+def text_slices(column: pa.Array) -> Iterator[list[str]]:
+    """The column's texts in such parts."""
+    return map(text_values, slices(column))

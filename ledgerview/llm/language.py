@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerview.llm.columns import chunks, text_values
+from ledgerview.llm.columns import text_slices
 from ledgerview.llm.sampling import at_most
 
 BUCKETS = 1 << 16
@@ -39,6 +39,8 @@ def ngrams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Buckets of every n-gram as rows of three (one per length), where each text's rows
     begin, and which texts hold a letter. Each text is padded in front, so no n-gram
     spans two texts; n-grams that end in the padding get the bucket ``BUCKETS``."""
+    if not texts:
+        return np.zeros((0, 3), np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     codes = table[np.frombuffer("".join([PAD + t for t in texts]).encode("utf-32-le", "replace"), np.uint32)]
     starts = np.cumsum([0] + [len(t) + len(PAD) for t in texts[:-1]])
     one = codes.astype(np.uint64)
@@ -72,11 +74,11 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", key: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, counts = letter_table(), {}
         for batch in batches:
-            languages, texts = batch["language"].to_pylist(), text_values(batch["text"])
-            for start, end in chunks(texts):
-                grams, starts, _ = ngrams(texts[start:end], table)
-                ends = [*starts[1:], len(grams)]
-                for name, a, b in zip(languages[start:end], starts, ends):
+            languages = iter(batch["language"].to_pylist())
+            for texts in text_slices(batch["text"]):
+                grams, starts, _ = ngrams(texts, table)
+                # The shortest list comes first: zip takes no language too many.
+                for a, b, name in zip(starts, [*starts[1:], len(grams)], languages):
                     own = counts.setdefault(name, np.zeros(BUCKETS + 1, np.int64))
                     seen, times = np.unique(grams[a:b], return_counts=True)
                     own[seen] += times
@@ -105,10 +107,9 @@ def predict_column(docs: DataFrame, model: LanguageModel, text: Column) -> Colum
         m, table = shared.value, letter_table()
         for batch in batches:
             names, scores = [], []
-            texts = text_values(batch)
-            for start, end in chunks(texts):
-                grams, starts, lettered = ngrams(texts[start:end], table)
-                if not m.languages:
+            for texts in text_slices(batch):
+                grams, starts, lettered = ngrams(texts, table)
+                if not m.languages or not texts:
                     names += [UNKNOWN] * len(starts)
                     scores += [0.0] * len(starts)
                     continue

@@ -14,6 +14,7 @@ integers, characters and tokens, in heap order (the root at 1, the children of i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerview.llm.bpe import SPLIT_PATTERN, Encoder, load_vocabulary
-from ledgerview.llm.columns import chunks, text_values
+from ledgerview.llm.columns import text_slices, text_values
 
 LEAF = 32
 
@@ -69,13 +70,11 @@ class Counter:
 
     def build(self, texts: list[str]) -> list[np.ndarray]:
         """A tree for each text."""
-        out = []
-        for start, end in chunks(texts):
-            split = [self.encoder.split(t) for t in texts[start:end]]
-            self.encoder.learn(p for pieces in split for p in pieces)
-            out += [grow(self.leaves(pieces)) for pieces in split]
-            self.encoder.forget()
-        return out
+        split = [self.encoder.split(t) for t in texts]
+        self.encoder.learn(chain.from_iterable(split))
+        trees = [grow(self.leaves(pieces)) for pieces in split]
+        self.encoder.forget()
+        return trees
 
     def edit(self, tree: np.ndarray, text: str, edits: list[tuple[int, int, int]]) -> tuple[np.ndarray, int]:
         """The tree of ``text``, which the edits made from the text of ``tree``, and how many
@@ -136,7 +135,7 @@ def count_tokens(docs: DataFrame, rank_file: str, text: str = "text") -> DataFra
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = Counter(Encoder(shared.value))
         for batch in batches:
-            trees = counter.build(text_values(batch))
+            trees = [tree for texts in text_slices(batch) for tree in counter.build(texts)]
             yield pa.StructArray.from_arrays([_pack(trees), pa.array([int(t[1, 1]) for t in trees], pa.int64())],
                                              names=["tree", "n"])
 
