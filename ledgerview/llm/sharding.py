@@ -3,7 +3,7 @@
 Rows are shuffled within their source by a seeded hash and ranked; the rank over the
 source's size is a row's place between 0 and 1. Sorted by place, all sources are
 interleaved in proportion, so any equal cut of the sequence holds each source's share, to
-within one row. Ranks come from bucket counts and the order inside a bucket: neither a
+within a row or two. Ranks come from bucket counts and the order inside a bucket: neither a
 source nor the whole table is ever sorted in one task.
 """
 
@@ -34,8 +34,8 @@ def position(rows: DataFrame, group: list[str], bucket: str, order: list[str | C
 def interleave(rows: DataFrame, shards: int, source: str = "source", key: str = "doc_id", seed: int = 0) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, gapless from 0 in each.
 
-    Shards differ by one row at most, and so do the rows that a source has in them. NULL is
-    a source of its own. The hash of ``key`` and ``seed`` decides the order; rows that share
+    Shards differ by one row at most, and a source's rows in them by two. NULL is a source
+    of its own. The hash of ``key`` and ``seed`` decides the order; rows that share
     a key are ordered by their other columns. Columns of these two names are replaced.
     Text is best left out here and joined by key where shards are written.
     """

@@ -131,11 +131,13 @@ def search(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", ve
                     F.coalesce(is_query, F.lit(False)).alias("asks"))
             .groupBy("id").agg(F.max("values").alias("values"), F.max("asks").alias("asks")).checkpoint())
     squares = F.aggregate("values", F.lit(0).cast("double"), lambda total, x: total + x.cast("double") * x)
-    n_queries, width, bound = rows.agg(F.count_if("asks"), F.max(F.size("values")), F.max(squares)).first()
+    n, n_queries, width, bound = rows.agg(
+        F.count("*"), F.count_if("asks"), F.max(F.size("values")), F.max(squares)).first()
     bound = int(bound or 0) + 1
     exact = np.float64 if bound < 1 << 53 else np.int64
     blocks = max(1, ceil(n_queries / QUERY_BLOCK))
-    shares = max(1, ceil(shuffle_partitions(spark) / blocks))
+    # Enough pairs to keep all tasks busy, but no share much smaller than a block.
+    shares = max(1, min(ceil(shuffle_partitions(spark) / blocks), ceil(n / QUERY_BLOCK)))
 
     def dealt(to: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(to)).cast("int")
