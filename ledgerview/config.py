@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 UTC = dt.timezone.utc
 
@@ -14,11 +14,11 @@ class RunConfig:
 
     Three clocks are kept apart: event time drives landing marks, ``run_ts``
     drives merging and future-dated flags, and ``report_date`` drives every
-    recency metric of the profile.
+    recency metric of the profile. The last two default to now.
     """
 
-    report_date: dt.date = dt.date(2025, 7, 1)
-    run_ts: dt.datetime = dt.datetime(2025, 7, 10, 12, 0, 0, tzinfo=UTC)
+    report_date: dt.date = field(default_factory=lambda: dt.datetime.now(UTC).date())
+    run_ts: dt.datetime = field(default_factory=lambda: dt.datetime.now(UTC))
     # Stamp written on landed rows; defaults to run_ts. A resumed run stamps
     # with its own clock while flags keep the original run_ts.
     ingest_ts: dt.datetime | None = None

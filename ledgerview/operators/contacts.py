@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerview.operators.components import connected_components
+
 
 def contact_links(customers: DataFrame) -> DataFrame:
     """``customer_id, contact``: one row per non-NULL cleaned email or mobile."""
@@ -15,34 +17,17 @@ def contact_links(customers: DataFrame) -> DataFrame:
     return email.unionByName(mobile).distinct()
 
 
-def connected_groups(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``customer_id, group_id``: connected components of the customer-contact graph,
-    labelled by the smallest customer id, for customers with at least one link.
+def shared_contact_groups(customers: DataFrame) -> DataFrame:
+    """Customers in a group of two or more: ``customer_id, group_id, group_size``.
 
-    Minimum labels are propagated customer -> contact -> customer until no
-    label changes. Each round is two map-side-combined aggregates and one
-    join; the labels are checkpointed every round so lineage stays short and
-    a lost executor recomputes one round, not the whole history.
+    Contacts with one holder link nobody and are left out. All holders of another are
+    linked to the one with the smallest id, so a contact that many share adds one link per
+    holder; groups are what these links connect, directly or through a chain.
     """
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_contact = links.join(labels, "customer_id").groupBy("contact").agg(F.min("label").alias("clabel"))
-        proposed = links.join(per_contact, "contact").groupBy("customer_id").agg(F.min("clabel").alias("new"))
-        updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("new", "label")).alias("label"),
-            (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("customer_id", "label")
-        if not changed:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError("contact groups did not converge")
-
-
-def shared_contact_groups(customers: DataFrame) -> DataFrame:
-    """Customers in a group of two or more: ``customer_id, group_id, group_size``."""
-    groups = connected_groups(contact_links(customers))
-    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes.where(F.col("group_size") >= 2), "group_id").select(
-        "customer_id", "group_id", "group_size")
+    held = contact_links(customers)
+    shared = held.groupBy("contact").agg(F.min("customer_id").alias("other"), F.count("*").alias("holders"))
+    links = held.join(shared.where("holders > 1"), "contact").select(F.col("customer_id").alias("node"), "other")
+    groups = connected_components(links).select(
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group_id").select("customer_id", "group_id", "group_size")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerview.operators.joins import bounded_broadcast, filter_by_keys
+from ledgerview.operators.joins import filter_by_keys
 
 SNAPSHOT_VALUES = ["first_name", "last_name", "email", "mobile", "gender", "date_of_birth", "signup_date"]
 
@@ -19,14 +19,12 @@ def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
     """
     dates = snapshots.select("snapshot_date").distinct()
     w = Window.orderBy("snapshot_date")
-    seq = dates.select(
+    return dates.select(
         "snapshot_date",
         F.row_number().over(w).alias("seq"),
         F.lag("snapshot_date").over(w).alias("prev_date"),
         F.lead("snapshot_date").over(w).alias("next_date"),
     )
-    side, _ = bounded_broadcast(seq)
-    return side
 
 
 def customer_snapshot_changes(snapshots: DataFrame) -> DataFrame:

@@ -1,23 +1,8 @@
-"""Join helpers that broadcast only what has a checked size bound."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest key set (rows) that is broadcast to every executor. Above it the
-# join shuffles both sides and relies on adaptive skew-join splitting.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``(df, True)`` marked for broadcast when it has at most ``limit`` rows.
-
-    The size is checked by counting at most ``limit + 1`` rows, so the check
-    costs no more than the bound itself.
-    """
-    small = df.limit(limit + 1).count() <= limit
-    return (F.broadcast(df) if small else df), small
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key, how: str = "left_semi",
@@ -26,11 +11,8 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, key, how: str = "left_semi"
     ``inner``) or is not (``left_anti``) among ``keys``; ``keep`` carries extra
     columns of ``keys`` through an inner join.
 
-    A small key set is broadcast, so the large side never shuffles and a hot
-    key is never gathered into one task; a large key set falls back to a
-    shuffled join that adaptive execution splits when skewed.
+    Adaptive execution measures the distinct keys in bytes: few are broadcast,
+    many are joined by a shuffle in which it splits skewed keys.
     """
     cols = [key] if isinstance(key, str) else list(key)
-    distinct_keys = keys.select(*cols, *(keep or [])).distinct()
-    side, _ = bounded_broadcast(distinct_keys)
-    return rows.join(side, cols, how)
+    return rows.join(keys.select(*cols, *(keep or [])).distinct(), cols, how)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators.current_state import ts_literal
-from ledgerview.operators.joins import bounded_broadcast
 from ledgerview.schemas import HISTORY_COLUMNS
 
 
@@ -127,12 +126,11 @@ def upsert_by_key(current: DataFrame, changes: DataFrame, key: str) -> DataFrame
     """Replace matched rows, insert new ones and keep the rest (keys matched
     NULL-safely so a rerun is idempotent).
 
-    The change set is usually far smaller than the table; when its key set is
-    within the broadcast bound the table is filtered without shuffling.
+    The change set is usually far smaller than the table; adaptive execution then
+    broadcasts its keys, and the table is filtered without shuffling.
     """
     keys = changes.select(F.col(key).alias("_k")).distinct()
-    side, _ = bounded_broadcast(keys)
-    kept = current.join(side, current[key].eqNullSafe(side["_k"]), "left_anti")
+    kept = current.join(keys, current[key].eqNullSafe(keys["_k"]), "left_anti")
     return kept.unionByName(changes.select(*current.columns))
 
 

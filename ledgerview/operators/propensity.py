@@ -158,13 +158,13 @@ def cross_sell_propensity(profile: DataFrame, customers, txns, interactions, enr
     return ranked(out, "card_propensity", "propensity_rank")
 
 
-RFM_CLUSTER_FEATURES = ["recency_days", "log_frequency", "log_monetary", "total_products", "has_cc", "has_sv"]
+RFM_CLUSTER_FEATURES = ["log_recency", "log_frequency", "log_monetary", "total_products", "has_cc", "has_sv"]
 
 
 def rfm_cluster_features(profile: DataFrame) -> DataFrame:
     return profile.select(
         "customer_id",
-        F.least(F.col("days_since_last_activity"), F.lit(730)).cast("double").alias("recency_days"),
+        F.log1p(F.col("days_since_last_activity").cast("double")).alias("log_recency"),
         F.log1p(F.col("total_transactions").cast("double")).alias("log_frequency"),
         F.log1p(F.coalesce("total_transaction_value", F.lit(0.0))).alias("log_monetary"),
         F.col("total_products").cast("double").alias("total_products"),

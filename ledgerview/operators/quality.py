@@ -13,8 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerview.operators.joins import bounded_broadcast
-
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -222,9 +220,7 @@ def check_orphan_transactions(txns: DataFrame, customers: DataFrame, enrollments
 
     def unknown(col: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
         used = t.where(F.col(col).isNotNull()).select(col).distinct()
-        missing = used.join(parent.select(F.col(key).alias(col)), col, "left_anti").withColumn(flag, F.lit(True))
-        side, _ = bounded_broadcast(missing)
-        return side
+        return used.join(parent.select(F.col(key).alias(col)), col, "left_anti").withColumn(flag, F.lit(True))
 
     flagged = (t.join(unknown("customer_id", customers, "customer_id", "_bad_customer"), "customer_id", "left")
                .join(unknown("product_id", enrollments, "product_id", "_bad_product"), "product_id", "left"))

@@ -118,45 +118,24 @@ def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         _bucket_of(key, bounds, mid, hi))
 
 
-def approx_positions(df: DataFrame, key_fields: list[tuple[str, Column]], id_col: str,
-                     rel_error: float = 0.005, buckets: int = 128, exact_below: int = 50_000,
-                     max_sample: int = 1_000_000, seed: int = 11) -> DataFrame:
-    """``(id_col, position, n)`` with each position within ``rel_error * n`` (at
-    least 1) of the exact one in ascending ``key_fields`` order, ties by id.
-
-    Rows are cut into buckets at split points taken from a bounded sample of
-    the keys; bucket sizes are counted exactly with one aggregate (no sort)
-    and a row's position is its bucket's middle. Buckets are checked against
-    the error bound and the sample grows until they meet it. Small inputs (or
-    a sample that would exceed ``max_sample`` keys) use exact positions.
+def approx_quintiles(df: DataFrame, key_fields: list[tuple[str, Column]], id_col: str, name: str, n: int,
+                     sample_rows: int = 100_000, seed: int = 11) -> DataFrame:
+    """``id_col`` and ``name``, the quintile of each of the ``n`` rows in ascending
+    ``key_fields`` order, ties by id.
+
+    The four cut points are those of about ``sample_rows`` sampled keys, and scores follow
+    by comparison: nothing is sorted. A sample of that size places a cut within 0.5 % of
+    all rows from where it belongs; up to that size the sample is the whole table.
     """
-    names = [n for n, _ in key_fields] + [id_col]
-    narrow = df.select(*[c.alias(n) for n, c in key_fields], F.col(id_col))
-    key = F.struct(*[F.col(n) for n in names])
-    n = narrow.count()
-    if n < exact_below:
-        return global_positions(narrow, [F.col(c).asc_nulls_first() for c in names], id_col)
-    allowed = max(2, int(2 * rel_error * n))
-    sample_size = 100 * buckets
-    schema = narrow.schema
-    while sample_size <= max_sample:
-        sample = narrow.sample(fraction=min(1.0, sample_size / n), seed=seed).select(*names).collect()
-        keys = sorted((tuple(r) for r in sample), key=_sort_key)
-        step = max(1, len(keys) // buckets)
-        picked = keys[step::step][: buckets - 1]
-        bounds = [F.struct(*[F.lit(v).cast(schema[c].dataType).alias(c) for c, v in zip(names, b)]) for b in picked]
-        with_bucket = narrow.select(id_col, _bucket_of(key, bounds, 0, len(bounds)).alias("_bucket"))
-        sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows")).collect()
-        if sizes and max(r["_rows"] for r in sizes) <= allowed:
-            offsets, running = [], 0
-            for r in sorted(sizes, key=lambda r: r["_bucket"]):
-                offsets.append((r["_bucket"], running + (r["_rows"] + 1) // 2))
-                running += r["_rows"]
-            table = df.sparkSession.createDataFrame(offsets, "_bucket int, position bigint")
-            return with_bucket.join(F.broadcast(table), "_bucket").select(id_col, "position", F.lit(n).alias("n"))
-        sample_size *= 4
-        buckets *= 2
-    return global_positions(narrow, [F.col(c).asc_nulls_first() for c in names], id_col)
+    names = [c for c, _ in key_fields] + [id_col]
+    narrow = df.select(*[c.alias(x) for x, c in key_fields], F.col(id_col))
+    sample = narrow if n <= sample_rows else narrow.sample(sample_rows / n, seed)
+    keys = sorted((tuple(r) for r in sample.select(*names).collect()), key=_sort_key)
+    size, larger = divmod(len(keys), 5)
+    firsts = [keys[i] for i in (g * size + min(g, larger) for g in range(1, 5)) if i < len(keys)]
+    bounds = [F.struct(*[F.lit(v).cast(narrow.schema[c].dataType).alias(c) for c, v in zip(names, b)]) for b in firsts]
+    key = F.struct(*[F.col(c) for c in names])
+    return narrow.select(id_col, (_bucket_of(key, bounds, 0, len(bounds)) + 1).cast("int").alias(name))
 
 
 def rfm_approx_keys() -> dict[str, list[tuple[str, Column]]]:
@@ -169,18 +148,17 @@ def rfm_approx_keys() -> dict[str, list[tuple[str, Column]]]:
     }
 
 
-def rfm_scores_approx(profile: DataFrame, rel_error: float = 0.005, exact_below: int = 50_000) -> DataFrame:
-    """RFM quintiles from approximate positions: exact away from group boundaries,
-    off by at most one group for customers within ``rel_error * n`` of one."""
-    # Each ordering reads the input several times (count, sample, sizes,
-    # positions); a reliable checkpoint of the narrow columns computes the
-    # profile once and keeps every read identical.
+def rfm_scores_approx(profile: DataFrame, sample_rows: int = 100_000) -> DataFrame:
+    """RFM quintiles by sampled cut points: a customer close to a group boundary may get
+    the group next to it."""
+    # Each ordering reads the input twice; a checkpoint of the narrow columns
+    # computes the profile once and keeps every read identical.
     checkpoint_dir(profile.sparkSession)
     narrow = profile.select(*RFM_INPUT_COLUMNS).checkpoint(eager=True)
+    n = narrow.count()
     result = None
     for name, fields in rfm_approx_keys().items():
-        pos = approx_positions(narrow, fields, "customer_id", rel_error, exact_below=exact_below)
-        scored = pos.select("customer_id", ntile_of_position("position", "n").alias(name))
+        scored = approx_quintiles(narrow, fields, "customer_id", name, n, sample_rows)
         result = scored if result is None else result.join(scored, "customer_id")
     return result.select(
         "customer_id", "recency_score", "frequency_score", "monetary_score",

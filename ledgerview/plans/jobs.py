@@ -9,6 +9,7 @@ delivered batch: report date 2025-07-01 and run time 2025-07-10 12:00 UTC.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,28 +34,31 @@ from ledgerview.schemas import ACCEPTED_VALUES, EXTRACT_TYPES, PROFILE_COLUMNS
 from ledgerview.session import ensure_utc
 from ledgerview.sources import extracts as EX
 from ledgerview.sources.storage import Warehouse, new_location, write_clustered, write_partitioned
-from ledgerview.sources.tables import read_table
+from ledgerview.sources.tables import read_table, table_path
 from ledgerview.streaming import jobs as ST
 
-DELIVERY_RUN = RunConfig()
+DELIVERY_RUN = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
 
 
 _STATES: dict[tuple, BankState] = {}
 
 
 def _input_fingerprint(spark: SparkSession, root: str) -> tuple:
-    """The data files behind the history tables; any landed, rewritten or removed
-    file changes it (Spark writes new files under new names)."""
-    return tuple(tuple(sorted(read_table(spark, root, n).inputFiles())) for n in PL.HISTORY_TABLES)
+    """Changes with the name, size or time of any data file behind the history tables.
+    Tasks hash what they read, so no list of files reaches the driver."""
+    file = [f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")]
+    files = [spark.read.parquet(table_path(root, n)).select(F.xxhash64(F.lit(n), *file).alias("file"))
+             for n in PL.HISTORY_TABLES]
+    every = reduce(DataFrame.unionByName, files)
+    return tuple(every.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first())
 
 
 def state(spark: SparkSession, root: str, cfg: RunConfig = DELIVERY_RUN) -> BankState:
     """Current state and profile over ``root``.
 
     Jobs of one session over the same, unchanged tables share one state, so
-    the profile (checkpointed once) is built once and every report reads it,
-    as reports read a stored profile table. Changed input files give a fresh
-    state.
+    current-state tables are stored once and every report reads the columns it
+    needs. Changed input files, also those rewritten in place, give a fresh state.
     """
     key = (spark.sparkContext.applicationId, root, cfg, _input_fingerprint(spark, root))
     if key not in _STATES:
@@ -568,7 +572,10 @@ def cluster_current_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- streaming
 def _stream_table(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    return ST.stream_files(spark, root, schema, f"{name}.parquet", max_files)
+    # A table is a file or a folder of part files. Spark takes a stream's plain path for a
+    # folder but finds both by a pattern, here one for the last letter.
+    path = table_path(root, name)
+    return ST.stream_files(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files)
 
 
 def stream_land_transactions(spark: SparkSession, root: str) -> DataFrame:

@@ -37,10 +37,6 @@ def new_run_id(cfg: RunConfig) -> str:
     return f"run-{cfg.run_ts.astimezone(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _from_micros(m: int) -> dt.datetime:
-    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=m)
-
-
 # ----------------------------------------------------------------- layers
 def land_layer(wh: Warehouse, extracts: dict[str, DataFrame], cfg: RunConfig, run_id: str,
                backfill_start: dict[str, object] | None = None) -> None:
@@ -78,8 +74,12 @@ def merge_current(history: DataFrame, current: DataFrame | None, table: str, cfg
     return L.upsert_by_key(current, changes, key)
 
 
-def current_layer(wh: Warehouse, cfg: RunConfig, run_id: str, full: bool = False) -> None:
+def current_layer(wh: Warehouse, cfg: RunConfig, run_id: str, full: bool = False,
+                  done: frozenset = frozenset()) -> None:
+    """Write a new version of each current-state table whose commit isn't among ``done``."""
     for table in CURRENT_TABLES:
+        if ("current", table) in done:
+            continue
         history = wh.read_history(CURRENT_RULES[table][0])
         if full:
             merged = build_current(table, history, cfg)
@@ -116,18 +116,45 @@ def checks_layer(wh: Warehouse, cfg: RunConfig, run_id: str, layer: str) -> Data
 
 
 # ----------------------------------------------------------------- journal
-def unfinished_run(wh: Warehouse) -> tuple[str, dt.datetime, set[str]] | None:
-    """``(run_id, run_ts, committed steps)`` of the latest run that landed its
-    history but did not finish, if any."""
+def unfinished_run(wh: Warehouse) -> tuple[str, dt.datetime, frozenset] | None:
+    """``(run_id, run_ts, committed (step, table) pairs)`` of the latest run that
+    landed its history but did not finish, if any."""
     rows = wh.journal_rows()
     if not rows:
         return None
     last = rows[-1]["run_id"]
-    steps = {r["step"] for r in rows if r["run_id"] == last}
-    if "done" in steps or "history" not in steps:
+    done = frozenset((r["step"], r["table_name"]) for r in rows if r["run_id"] == last)
+    if ("done", None) in done or ("history", None) not in done:
         return None
-    run_ts = _from_micros(next(r["run_ts_micros"] for r in rows if r["run_id"] == last))
-    return last, run_ts, steps
+    micros = next(r["run_ts_micros"] for r in rows if r["run_id"] == last)
+    return last, dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=micros), done
+
+
+def finish_run(wh: Warehouse, cfg: RunConfig, run_id: str, done: frozenset = frozenset()) -> None:
+    """Everything that follows a run's landing, except the steps already ``done``."""
+    def checked(layer: str) -> None:
+        if (f"checks:{layer}", None) not in done:
+            checks_layer(wh, cfg, run_id, layer)
+
+    checked("history")
+    current_layer(wh, cfg, run_id, done=done)
+    checked("current")
+    if ("profile", None) not in done:
+        profile_layer(wh, cfg, run_id)
+    checked("profile")
+    wh.commit(run_id, "done", cfg.run_ts, cfg.stamp)
+
+
+def resume_run(spark: SparkSession, wh: Warehouse, cfg: RunConfig) -> bool:
+    """Finish a run that stopped after landing, from its last committed step. Nothing is
+    landed again, and its own run time still drives flags and the profile."""
+    ensure_utc(spark)
+    pending = unfinished_run(wh)
+    if pending is None:
+        return False
+    run_id, run_ts, done = pending
+    finish_run(wh, replace(cfg, run_ts=run_ts, ingest_ts=cfg.stamp), run_id, done)
+    return True
 
 
 # ----------------------------------------------------------------- counts
@@ -171,23 +198,12 @@ def daily_run(spark: SparkSession, wh: Warehouse, extracts: dict[str, DataFrame]
     """Land the day's extracts by high-water marks (or backfill starts), merge new
     history into current state, rebuild the profile and run the checks.
 
-    If the previous run stopped after landing, it is resumed instead: nothing is
-    landed again and its own run time still drives flags and the profile.
+    If the previous run stopped after landing, it is finished first.
     """
-    ensure_utc(spark)
-    pending = unfinished_run(wh)
-    if pending is not None:
-        run_id, run_ts, _ = pending
-        cfg = replace(cfg, run_ts=run_ts, ingest_ts=cfg.stamp)
-    else:
-        run_id = new_run_id(cfg)
-        land_layer(wh, extracts, cfg, run_id, backfill_start)
-        checks_layer(wh, cfg, run_id, "history")
-    current_layer(wh, cfg, run_id)
-    checks_layer(wh, cfg, run_id, "current")
-    profile_layer(wh, cfg, run_id)
-    checks_layer(wh, cfg, run_id, "profile")
-    wh.commit(run_id, "done", cfg.run_ts, cfg.stamp)
+    resume_run(spark, wh, cfg)
+    run_id = new_run_id(cfg)
+    land_layer(wh, extracts, cfg, run_id, backfill_start)
+    finish_run(wh, cfg, run_id)
     return table_counts(wh, HISTORY_TABLES + CURRENT_TABLES + ["customer_profile"])
 
 
@@ -210,6 +226,8 @@ def full_refresh(spark: SparkSession, wh: Warehouse, cfg: RunConfig) -> DataFram
     still passes its schema contract before it is written; the full suite runs
     with the next daily run (or call ``checks_layer``)."""
     ensure_utc(spark)
+    for table in HISTORY_TABLES:
+        wh.read_history(table)  # one that is missing stops the refresh here
     run_id = new_run_id(cfg)
     wh.commit(run_id, "start", cfg.run_ts, cfg.stamp)
     current_layer(wh, cfg, run_id, full=True)

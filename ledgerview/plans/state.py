@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerview.config import RunConfig
 from ledgerview.operators import current_state as CS
 from ledgerview.operators import profile as P
-from ledgerview.session import checkpoint_dir, ensure_utc
+from ledgerview.session import ensure_utc, prepare_writes
+from ledgerview.sources.storage import new_location
 from ledgerview.sources.tables import read_table
 
 
 class BankState:
     """History tables read from ``root`` and everything derived from them.
 
-    Current-state tables are materialised once, on first use, as reliable
-    checkpoints in the session's shared folder (the role the stored
+    Current-state tables are written once, on first use, as Parquet tables in the
+    session's shared folder (the role the stored
     current-state tables play in a pipeline run), so the jobs that read them
-    do not each recompute the latest-version aggregation. The profile is
-    checkpointed before RFM scoring.
+    do not each recompute the latest-version aggregation.
     """
 
     def __init__(self, spark: SparkSession, root: str | None, cfg: RunConfig | None = None,
@@ -70,33 +70,36 @@ class BankState:
     def transaction_history(self) -> DataFrame:
         return self.table("transaction_history")
 
-    def _stored(self, df: DataFrame) -> DataFrame:
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written as Parquet, so that each job scans only the columns it needs."""
+        prepare_writes(self.spark)
+        path = new_location(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def current_customers(self) -> DataFrame:
         if "current_customers" in self._stored_tables:
             return self._stored_tables["current_customers"]
-        return self._stored(CS.current_customers(self.customer_snapshots))
+        return self._stored("current_customers", CS.current_customers(self.customer_snapshots))
 
     @cached_property
     def current_enrollments(self) -> DataFrame:
         if "current_enrollments" in self._stored_tables:
             return self._stored_tables["current_enrollments"]
-        return self._stored(CS.current_enrollments(self.enrollment_history))
+        return self._stored("current_enrollments", CS.current_enrollments(self.enrollment_history))
 
     @cached_property
     def current_interactions(self) -> DataFrame:
         if "current_interactions" in self._stored_tables:
             return self._stored_tables["current_interactions"]
-        return self._stored(CS.current_interactions(self.interaction_history, self.cfg))
+        return self._stored("current_interactions", CS.current_interactions(self.interaction_history, self.cfg))
 
     @cached_property
     def current_transactions(self) -> DataFrame:
         if "current_transactions" in self._stored_tables:
             return self._stored_tables["current_transactions"]
-        return self._stored(CS.current_transactions(self.transaction_history, self.cfg))
+        return self._stored("current_transactions", CS.current_transactions(self.transaction_history, self.cfg))
 
     @property
     def non_future_transactions(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ledgerview.functions.parsing import is_empty, parse_value, parses
 from ledgerview.schemas import EXTRACT_TYPES
 
+RAGGED_LINE = "_ragged_line"
 QUARANTINE_COLUMNS = ["source", "record_id", "bad_column", "bad_value"]
 
 
@@ -23,14 +24,19 @@ def read_delimited_extract(spark: SparkSession, path: str, extract: str, sep: st
     """A pipe-delimited extract with a header row, every field read as text.
 
     Fields are kept as strings so that malformed values reach the parser and
-    quarantine instead of failing the read or silently becoming NULL.
+    quarantine instead of failing the read or silently becoming NULL. A line with
+    too few or too many fields is kept whole in ``_ragged_line``.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c, _ in EXTRACT_TYPES[extract]])
+    names = [*[c for c, _ in EXTRACT_TYPES[extract]], RAGGED_LINE]
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", RAGGED_LINE)
+        # Fields are only counted if none is skipped.
+        .option("columnPruning", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -42,11 +48,14 @@ def parse_extract(raw: DataFrame, extract: str) -> DataFrame:
 
     A field parses when it is empty or matches its declared type; the first
     field (the key) must also be non-empty. ``_bad_column`` is NULL for a
-    valid row, else the first failing column in declared order.
+    valid row, else the first failing column in declared order, or ``_ragged_line``
+    for a line with too few or too many fields.
     """
     cols = EXTRACT_TYPES[extract]
     key = cols[0][0]
     failing = []
+    if RAGGED_LINE in raw.columns:
+        failing.append((RAGGED_LINE, F.col(RAGGED_LINE).isNotNull()))
     for i, (name, typ) in enumerate(cols):
         ok = parses(F.col(name), typ)
         if i == 0:

@@ -19,8 +19,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, epoch_micros
 from ledgerview.schemas import HISTORY_COLUMNS, struct_of
@@ -75,6 +75,11 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Warehouse:
     """History, current state, profile, quarantine and journal under one root."""
 
@@ -115,7 +120,9 @@ class Warehouse:
     def journal(self) -> DataFrame:
         try:
             return self.spark.read.schema(JOURNAL_SCHEMA).json(self.journal_path)
-        except Exception:  # no journal yet
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], JOURNAL_SCHEMA)
 
     def journal_rows(self) -> list:
@@ -146,16 +153,20 @@ class Warehouse:
 
     # ---- reads
     def read_history(self, table: str) -> DataFrame:
-        try:
-            if self.history_root:
-                return self.spark.read.parquet(self.history_path(table)).select(
-                    *[c for c, _ in HISTORY_COLUMNS[table]])
-            return self.spark.read.schema(struct_of(HISTORY_COLUMNS[table])).parquet(self.history_path(table))
-        except Exception:  # nothing landed yet
-            return self.spark.createDataFrame([], struct_of(HISTORY_COLUMNS[table]))
+        """A history table; one that can't be read stops the run before it writes anything."""
+        if self.history_root:
+            return self.spark.read.parquet(self.history_path(table)).select(
+                *[c for c, _ in HISTORY_COLUMNS[table]])
+        return self.spark.read.schema(struct_of(HISTORY_COLUMNS[table])).parquet(self.history_path(table))
 
     def has_history(self, table: str) -> bool:
-        return self.read_history(table).limit(1).count() > 0
+        """False before the first load, the one time when a missing table is expected."""
+        try:
+            return self.read_history(table).limit(1).count() > 0
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            return False
 
     def read_current(self, table: str) -> DataFrame | None:
         path = self.live_current().get(table)
@@ -182,8 +193,9 @@ class Warehouse:
         for extract in ("customer_extract", "enrollment_extract", "interaction_extract", "transaction_extract"):
             try:
                 frames.append(self.spark.read.parquet(self.quarantine_path(extract)))
-            except Exception:  # that extract had no invalid rows
-                continue
+            except AnalysisException as error:  # that extract may never have been landed
+                if not is_missing(error):
+                    raise
         if not frames:
             return self.spark.createDataFrame([], "source string, record_id string, bad_column string, bad_value string")
         out = frames[0]
@@ -201,7 +213,3 @@ class Warehouse:
         warehouse's history, unchanged."""
         for name, df in tables.items():
             self.append_history(name, df)
-
-
-def stamp_literal(ts: dt.datetime):
-    return F.timestamp_micros(F.lit(epoch_micros(ts)))

@@ -31,16 +31,12 @@ from ledgerview.sources import extracts as EX
 BATCH_COLUMN = "batch_id"
 
 
-def stream_files(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files in ``folder`` (optionally only those
-    matching ``name_glob``) as they appear."""
+def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of the Parquet files at ``path``, a folder or a pattern, as they appear."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

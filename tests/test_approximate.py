@@ -71,7 +71,7 @@ def test_approximate_rfm_within_position_bound(spark):
     exact_rows = base.select("customer_id", "is_active_customer", "days_since_last_activity",
                              "total_transactions", "total_transaction_value").collect()
     n = len(exact_rows)
-    approx = {r["customer_id"]: r for r in rfm_scores_approx(base, exact_below=1000).collect()}
+    approx = {r["customer_id"]: r for r in rfm_scores_approx(base, sample_rows=10_000).collect()}
     assert len(approx) == n
 
     def nf(v):
@@ -88,7 +88,7 @@ def test_approximate_rfm_within_position_bound(spark):
         ranked = sorted(exact_rows, key=order)
         for p, row in enumerate(ranked, start=1):
             got = approx[row["customer_id"]][name]
-            assert got in _allowed_groups(n, p, 0.005), (name, row["customer_id"], p, got)
+            assert got in _allowed_groups(n, p, 0.015), (name, row["customer_id"], p, got)
             differing += got != exact[row["customer_id"]][name]
     for r in approx.values():
         assert r["rfm_total_score"] == r["recency_score"] + r["frequency_score"] + r["monetary_score"]

@@ -17,7 +17,7 @@ from ledgerview.operators import landing as L
 from ledgerview.plans import pipeline as PL
 from ledgerview.sources.storage import Warehouse, compact_table, write_partitioned
 
-DAY1 = RunConfig(run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
+DAY1 = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
 
 
 def extracts(spark, customers, enrollments, interactions, transactions):
@@ -71,7 +71,7 @@ def test_next_day_change_and_removal(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     PL.initial_build(spark, wh, extracts(spark, CUSTOMERS[:2], ENROLLMENTS[:1], INTERACTIONS, TRANSACTIONS[:2]), DAY1).collect()
     changed = [("1", "ana", "reyes", "ana.new@example.com", "0917-000-0001", "F", "1990-01-01", "2020-01-01")]
-    day2 = RunConfig(run_ts=dt.datetime(2025, 7, 11, 12, tzinfo=UTC))
+    day2 = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 11, 12, tzinfo=UTC))
     out = counts(PL.daily_run(spark, wh, extracts(spark, changed, [], [], []), day2))
     assert out["customer_snapshots"] == 3 and out["current_customers"] == 2
     cur = {r["customer_id"]: r for r in wh.read_current("current_customers").collect()}
@@ -83,7 +83,7 @@ def test_resume_after_history_commit(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     ex = extracts(spark, CUSTOMERS[:2], ENROLLMENTS, INTERACTIONS, TRANSACTIONS[:2])
     PL.initial_build(spark, wh, ex, DAY1).collect()
-    day2 = RunConfig(run_ts=dt.datetime(2025, 7, 11, 12, tzinfo=UTC))
+    day2 = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 11, 12, tzinfo=UTC))
     PL.land_layer(wh, ex, day2, PL.new_run_id(day2))  # the run stops here
     assert PL.unfinished_run(wh) is not None
     resumed = counts(PL.daily_run(spark, wh, ex, replace(day2, ingest_ts=day2.run_ts + dt.timedelta(hours=1))))
@@ -97,7 +97,7 @@ def test_backfill_relands_without_deleting(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     ex = extracts(spark, CUSTOMERS[:2], ENROLLMENTS, INTERACTIONS, TRANSACTIONS[:2])
     PL.initial_build(spark, wh, ex, DAY1).collect()
-    day2 = RunConfig(run_ts=dt.datetime(2025, 7, 11, 12, tzinfo=UTC))
+    day2 = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 11, 12, tzinfo=UTC))
     out = counts(PL.backfill_run(spark, wh, ex, day2, dt.datetime(2025, 7, 1, tzinfo=UTC)))
     assert out["transaction_history"] == 4 and out["current_transactions"] == 2
 

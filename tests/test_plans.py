@@ -14,7 +14,7 @@ from ledgerview.operators.dedup import latest_per_key
 from ledgerview.plans import jobs
 from tests.conftest import data_dir
 
-CFG = RunConfig()
+CFG = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
 
 
 def _plan(df) -> str:

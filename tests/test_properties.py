@@ -43,7 +43,7 @@ def test_incremental_merge_equals_rebuild(spark, versions, cutoff):
     base = dt.datetime(2025, 7, 1, 2, tzinfo=UTC)
     rows = [(tid, 7, cust, amt, 1.0, base, base + dt.timedelta(days=day)) for tid, cust, amt, day in versions]
     history = spark.createDataFrame(rows, struct_of(HISTORY_COLUMNS["transaction_history"]))
-    cfg = RunConfig()
+    cfg = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
     prior = build_current("current_transactions", history.where(
         F.col("_ingested_at") < F.lit(base + dt.timedelta(days=cutoff))), cfg)
     merged = merge_current(history, prior, "current_transactions", cfg)

@@ -17,7 +17,7 @@ from ledgerview.operators.dedup import latest_per_key
 from ledgerview.operators.scoring import quantile_scores
 from ledgerview.functions.parsing import parse_value
 
-CFG = RunConfig()
+CFG = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
 D = dt.date
 
 
@@ -117,7 +117,7 @@ def test_transaction_flows_amounts(spark):
 def test_transaction_recency_window(spark, window, expected):
     dates = [TS(2025, 4, 1, 10), TS(2025, 4, 2, 10), TS(2025, 7, 5, 10)]
     rows = [(i, 1, 1, 10.0, 0.0, d, d) for i, d in enumerate(dates)]
-    cfg = RunConfig(active_window_days=window)
+    cfg = RunConfig(report_date=CFG.report_date, active_window_days=window)
     r = R.transaction_recency(_current_txns(spark, rows), cfg).collect()[0]
     assert r["txns_last_90d"] == expected and r["days_since_last_transaction"] == -4
 

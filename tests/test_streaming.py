@@ -13,7 +13,7 @@ from ledgerview.operators import current_state as CS
 from ledgerview.schemas import HISTORY_COLUMNS, struct_of
 from ledgerview.streaming import jobs as ST
 
-CFG = RunConfig()
+CFG = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
 EXTRACT_COLS = ["product_id", "customer_id", "transaction_amount", "closing_balance", "transaction_date", "transaction_id"]
 
 
