@@ -64,9 +64,12 @@ class Counter:
 
     def leaves(self, pieces: list[str]) -> np.ndarray:
         """Characters and tokens of each ``LEAF`` pre-tokens. The encoder must know them."""
-        known = self.encoder.known
-        sizes = np.array([[len(p) for p in pieces], [len(known[p]) // 4 for p in pieces]], np.uint32)
-        return np.add.reduceat(sizes, np.arange(0, len(pieces), LEAF), axis=1) if pieces else np.zeros((2, 0), np.uint32)
+        if not pieces:
+            return np.zeros((2, 0), np.uint32)
+        sizes = np.empty((2, len(pieces)), np.uint32)
+        sizes[0] = np.fromiter(map(len, pieces), np.uint32, len(pieces))
+        sizes[1] = np.fromiter(map(len, map(self.encoder.known.__getitem__, pieces)), np.uint32, len(pieces)) // 4
+        return np.add.reduceat(sizes, np.arange(0, len(pieces), LEAF), axis=1)
 
     def build(self, texts: list[str]) -> list[np.ndarray]:
         """A tree for each text."""
