@@ -168,14 +168,18 @@ class Encoder:
             return
         v = self.vocabulary
         keys = [p.encode("utf-8") for p in new]
-        for piece, key, i in zip(new, keys, v.index.positions(keys).tolist()):
-            if v.tokens[i] == key:
-                ids = self.packed[i]
-            else:
-                ids = b"".join([self.packed[x] for x in merge(key, v.byte_ids, v.joins)])
+        found = [self.packed[i] if v.tokens[i] == key else None for key, i in zip(keys, v.index.positions(keys).tolist())]
+        merged = iter(self.merged([key for key, ids in zip(keys, found) if ids is None]))
+        for piece, key, ids in zip(new, keys, found):
+            ids = next(merged) if ids is None else ids
             self.known[piece] = ids
             self.known_bytes += len(key) + len(ids) + 200
 
+    def merged(self, keys: list[bytes]) -> Iterable[bytes]:
+        """Packed token ids of pre-tokens that aren't one token."""
+        v = self.vocabulary
+        return (b"".join([self.packed[x] for x in merge(key, v.byte_ids, v.joins)]) for key in keys)
+
     def forget(self) -> None:
         if self.known_bytes > MEMORY_BYTES:
             self.older, self.known, self.known_bytes = self.known, {}, 0

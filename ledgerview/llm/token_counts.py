@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerview.llm.bpe import SPLIT_PATTERN, Encoder, load_vocabulary
+from ledgerview.llm.bpe import SPLIT_PATTERN, Encoder, Vocabulary, load_vocabulary
 from ledgerview.llm.columns import text_slices, text_values
 
 LEAF = 32
@@ -55,6 +55,68 @@ def update(tree: np.ndarray, first: int, leaves: np.ndarray) -> None:
         tree[:, low:high + 1] = tree[:, 2 * low:2 * high + 1:2] + tree[:, 2 * low + 1:2 * high + 2:2]
 
 
+class WordEncoder(Encoder):
+    """An encoder that merges many new words at once: each round joins every word's lowest
+    pair, so that numpy does the work. Long or few pre-tokens are merged one by one."""
+
+    LONGEST, FEWEST, BLOCK = 32, 64, 4096
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
+        pairs = np.fromiter(vocabulary.joins, np.int64, len(vocabulary.joins))
+        order = np.argsort(pairs)
+        self.none = len(vocabulary.tokens)  # no token; sorts behind all ranks
+        self.pairs = pairs[order]
+        self.ranks = np.fromiter(vocabulary.joins.values(), np.int64, len(pairs))[order]
+        self.byte_ids = np.array(vocabulary.byte_ids, np.int64)
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], self.none)
+
+    def merged(self, keys: list[bytes]) -> list[bytes]:
+        words = sorted((i for i, key in enumerate(keys) if len(key) <= self.LONGEST), key=lambda i: len(keys[i]))
+        if len(words) < self.FEWEST or not len(self.pairs):
+            return list(super().merged(keys))
+        out = dict(zip(rest := [i for i, key in enumerate(keys) if len(key) > self.LONGEST],
+                       super().merged([keys[i] for i in rest])))
+        for start in range(0, len(words), self.BLOCK):
+            block = words[start:start + self.BLOCK]
+            out.update(zip(block, self.merge_words([keys[i] for i in block])))
+        return [out[i] for i in range(len(keys))]
+
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        lengths = np.array([len(w) for w in words])
+        # A word a row, with an empty place at both ends.
+        ids = np.full((len(words), lengths.max() + 2), self.none, np.int64)
+        ids[:, 1:-1][np.arange(lengths.max()) < lengths[:, None]] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        ranks = self.ranks_of(ids[:, :-1], ids[:, 1:])
+        number, out = np.arange(len(words)), [b""] * len(words)
+        while True:
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(at)), at]
+            if (done := lowest == self.none).any():
+                held = ids[done] != self.none
+                packed, ends = ids[done][held].astype("<u4").tobytes(), 4 * np.cumsum(held.sum(axis=1))
+                for i, a, b in zip(number[done].tolist(), [0, *ends.tolist()], ends.tolist()):
+                    out[i] = packed[a:b]
+                if done.all():
+                    break
+                number, ids, ranks, at, lowest = (x[~done] for x in (number, ids, ranks, at, lowest))
+            row = np.arange(len(at))
+            ids[row, at] = lowest
+            stays = np.ones(ids.shape, bool)
+            stays[row, at + 1] = False
+            ids = ids[stays].reshape(len(at), -1)
+            stays = np.ones(ranks.shape, bool)
+            stays[row, at] = False
+            ranks = ranks[stays].reshape(len(at), -1)
+            ranks[row, at - 1] = self.ranks_of(ids[row, at - 1], lowest)
+            ranks[row, at] = self.ranks_of(lowest, ids[row, at + 1])
+        return out
+
+
 class Counter:
     """Builds and updates trees in a task."""
 
@@ -136,7 +198,7 @@ def count_tokens(docs: DataFrame, rank_file: str, text: str = "text") -> DataFra
     shared = spark.sparkContext.broadcast(load_vocabulary(spark, rank_file))
 
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = Counter(Encoder(shared.value))
+        counter = Counter(WordEncoder(shared.value))
         for batch in batches:
             trees = [tree for texts in text_slices(batch) for tree in counter.build(texts)]
             yield pa.StructArray.from_arrays([_pack(trees), pa.array([int(t[1, 1]) for t in trees], pa.int64())],
@@ -159,7 +221,7 @@ def recount_tokens(docs: DataFrame, rank_file: str, text: str = "text", edits: s
     shared = spark.sparkContext.broadcast(load_vocabulary(spark, rank_file))
 
     def recount(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        counter = Counter(Encoder(shared.value))
+        counter = Counter(WordEncoder(shared.value))
         for new, made, old in batches:
             trees, encoded = [], []
             for value, changes, stored in zip(text_values(new), made.to_pylist(), old.to_pylist()):

@@ -49,6 +49,15 @@ def test_perfect_hash_fills_all_slots():
     assert sorted(index.key_at.tolist()) == list(range(3000))
 
 
+def test_words_merged_at_once_equal_the_reference(reference):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as f:
+        encoder = token_counts.WordEncoder(bpe.Vocabulary.from_ranks(f))
+    # Made-up words of 1 to 40 letters, some not in Latin script.
+    words = ["".join("aeßnéт中"[(i * j + j // 3) % 7] for j in range(1, i % 40 + 2)) for i in range(9000)]
+    assert encoder.encode(words) == [
+        b"".join(i.to_bytes(4, "little") for i in reference.encode_ordinary(w)) for w in words]
+
+
 def test_recount_equals_a_fresh_count(spark):
     rows = []
     for i, text in enumerate(TEXTS):
