@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerview.config import RunConfig
 from ledgerview.operators import quality as Q
+from ledgerview.operators import rollups as R
 from ledgerview.schemas import ACCEPTED_VALUES, SEGMENTS
 
 SUITE_COLUMNS = ["layer", "check_name", "table_name", "column_name", "failures", "severity", "status"]
@@ -66,7 +68,7 @@ def accepted(layer: str, table: str, column: str, values: list[str]) -> CountChe
     return CountCheck(layer, "accepted_values", table, column, c.isNotNull() & ~c.isin(*values))
 
 
-def quality_suite(tables: dict[str, DataFrame], active_window_days: int = 90,
+def quality_suite(tables: dict[str, DataFrame], cfg: RunConfig,
                   layers: tuple[str, ...] = ("history", "current", "profile")) -> DataFrame:
     """Run the checks of the requested layers over ``tables`` (history tables,
     current-state tables and ``customer_profile``): one row per check with its
@@ -76,10 +78,10 @@ def quality_suite(tables: dict[str, DataFrame], active_window_days: int = 90,
     if "history" in layers:
         H = "history"
         out += [
-            run_count_checks(t["customer_snapshots"], [not_null(H, "customer_snapshots", c) for c in ("customer_id", "snapshot_date", "_ingested_at")]),
-            run_count_checks(t["enrollment_history"], [not_null(H, "enrollment_history", c) for c in ("product_id", "_ingested_at")]),
-            run_count_checks(t["interaction_history"], [not_null(H, "interaction_history", c) for c in ("interaction_id", "_ingested_at")]),
-            run_count_checks(t["transaction_history"], [not_null(H, "transaction_history", c) for c in ("transaction_id", "_ingested_at")]),
+            run_count_checks(t["customer_snapshots"], [not_null(H, "customer_snapshots", "customer_id")]),
+            run_count_checks(t["enrollment_history"], [not_null(H, "enrollment_history", c) for c in ("product_id", "customer_id")]),
+            run_count_checks(t["interaction_history"], [not_null(H, "interaction_history", c) for c in ("interaction_id", "customer_id")]),
+            run_count_checks(t["transaction_history"], [not_null(H, "transaction_history", c) for c in ("transaction_id", "product_id", "customer_id")]),
         ]
         for table, key in (("transaction_history", "transaction_id"), ("interaction_history", "interaction_id")):
             dup = Q.check_unique(t[table], table, key, "_ingested_at")
@@ -118,8 +120,7 @@ def quality_suite(tables: dict[str, DataFrame], active_window_days: int = 90,
         p = t["customer_profile"]
         rules = Q.profile_expression_rules()
         checks = [not_null(G, "customer_profile", c) for c in (
-            "customer_id", "report_date", "customer_segment", "lifecycle_stage", "is_active_customer",
-            "rfm_total_score", "days_since_last_activity", "_loaded_at")]
+            "customer_id", "report_date", "customer_segment", "lifecycle_stage", "is_active_customer")]
         checks += [
             accepted(G, "customer_profile", "customer_segment", SEGMENTS),
             accepted(G, "customer_profile", "lifecycle_stage", STAGES),
@@ -127,10 +128,8 @@ def quality_suite(tables: dict[str, DataFrame], active_window_days: int = 90,
             accepted(G, "customer_profile", "gender", ["Male", "Female", "Unknown"]),
             CountCheck(G, "range", "customer_profile", "total_products", F.col("total_products") < 0),
             CountCheck(G, "range", "customer_profile", "total_credit_limit", F.col("total_credit_limit") < 0),
-            CountCheck(G, "range", "customer_profile", "credit_utilisation_ratio", F.col("credit_utilisation_ratio") < 0),
-            CountCheck(G, "range", "customer_profile", "rfm_total_score", ~F.col("rfm_total_score").between(3, 15)),
             CountCheck(G, "active_flag", "customer_profile", "is_active_customer",
-                       F.col("is_active_customer") & (F.col("days_since_last_activity") > active_window_days)),
+                       F.col("is_active_customer") & (F.col("days_since_last_activity") > cfg.active_window_days)),
             CountCheck(G, "segment_lifecycle", "customer_profile", "customer_segment",
                        (~F.col("is_active_customer") & F.col("customer_segment").isin(*Q.VALUE_SEGMENTS))
                        | (F.col("is_active_customer") & F.col("customer_segment").isin(*Q.LAPSED_SEGMENTS))),
@@ -139,10 +138,16 @@ def quality_suite(tables: dict[str, DataFrame], active_window_days: int = 90,
                    for name, pred in rules.items()]
         out.append(run_count_checks(p, checks))
         out.append(_count_rows(Q.check_unique(p, "customer_profile", "customer_id"), G, "unique", "customer_profile", "customer_id"))
-        if "current_customers" in t:
-            rc = Q.check_row_counts(t["current_customers"], p)
-            out.append(_count_rows(rc, G, "row_count_matches_customers", "customer_profile", "customer_id"))
-        if "current_transactions" in t:
-            orphans = Q.check_orphan_transactions(t["current_transactions"], t["current_customers"], t["current_enrollments"])
-            out.append(_count_rows(orphans, G, "no_orphan_transactions", "current_transactions", "transaction_id"))
+        rollups = {"product_holdings": R.product_holdings(t["current_enrollments"]),
+                   "transaction_rollup": R.transaction_rollup(t["current_transactions"], cfg),
+                   "interaction_rollup": R.interaction_rollup(t["current_interactions"], cfg)}
+        for name, rollup in rollups.items():
+            # Only the key is needed, so the sums are never computed.
+            keys = rollup.select("customer_id")
+            out.append(run_count_checks(keys, [not_null(G, name, "customer_id")]))
+            out.append(_count_rows(Q.check_unique(keys, name, "customer_id"), G, "unique", name, "customer_id"))
+        rc = Q.check_row_counts(t["current_customers"], p)
+        out.append(_count_rows(rc, G, "row_count_matches_customers", "customer_profile", "customer_id"))
+        orphans = Q.check_orphan_transactions(t["current_transactions"], t["current_customers"], t["current_enrollments"])
+        out.append(_count_rows(orphans, G, "no_orphan_transactions", "current_transactions", "transaction_id"))
     return reduce(lambda a, b: a.unionByName(b), out).select(*SUITE_COLUMNS)

@@ -516,7 +516,7 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
     tables = {n: s.table(n) for n in ("customer_snapshots", "enrollment_history", "interaction_history", "transaction_history")}
     tables.update(_current_tables(s))
     tables["customer_profile"] = s.profile
-    return QS.quality_suite(tables, s.cfg.active_window_days)
+    return QS.quality_suite(tables, s.cfg)
 
 
 # ----------------------------------------------------------------- runs and storage

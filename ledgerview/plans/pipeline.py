@@ -108,7 +108,7 @@ def checks_layer(wh: Warehouse, cfg: RunConfig, run_id: str, layer: str) -> Data
         tables.update({t: wh.read_current(t) for t in CURRENT_TABLES})
     if layer == "profile":
         tables["customer_profile"] = wh.read_profile()
-    suite = quality_suite(tables, cfg.active_window_days, layers=(layer,))
+    suite = quality_suite(tables, cfg, layers=(layer,))
     path = f"{wh.quality_path(run_id)}/layer={layer}"
     suite.coalesce(1).write.mode("overwrite").parquet(path)
     wh.commit(run_id, f"checks:{layer}", cfg.run_ts, cfg.stamp)
