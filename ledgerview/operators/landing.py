@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators.current_state import ts_literal
-from ledgerview.schemas import HISTORY_COLUMNS
+from ledgerview.schemas import HISTORY_COLUMNS, added_columns
 
 
 def _scalar(df: DataFrame, expr) -> object:
@@ -22,13 +22,16 @@ def _scalar(df: DataFrame, expr) -> object:
 
 def land_typed(valid: DataFrame, history: str, cfg: RunConfig) -> DataFrame:
     """Typed extract rows shaped as rows of ``history``, stamped with the run's
-    ingest time; nothing is cleaned or deduplicated."""
+    ingest time; nothing is cleaned or deduplicated. Columns that the delivery has beyond
+    the declared ones come last."""
     stamp = ts_literal(cfg.stamp)
     if history == "transaction_history":
         valid = valid.withColumnRenamed("transaction_date", "transaction_ts")
     if history == "customer_snapshots":
         valid = valid.withColumn("snapshot_date", F.lit(cfg.run_date))
-    return valid.withColumn("_ingested_at", stamp).select(*[c for c, _ in HISTORY_COLUMNS[history]])
+    declared = HISTORY_COLUMNS[history]
+    return valid.withColumn("_ingested_at", stamp).select(
+        *[c for c, _ in declared], *added_columns(valid.columns, declared))
 
 
 def _from_micros(micros: int) -> dt.datetime:

@@ -47,6 +47,13 @@ HISTORY_OF = {
     "transaction_extract": "transaction_history",
 }
 
+def added_columns(columns: list[str], declared: list[tuple[str, str]]) -> list[str]:
+    """Those of ``columns`` that a delivery has beyond the declared ones. Names that begin
+    with an underscore are the library's own."""
+    known = {name.lower() for name, _ in declared}
+    return [c for c in columns if c.lower() not in known and not c.startswith("_")]
+
+
 HISTORY_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "customer_snapshots": [
         ("customer_id", "bigint"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerview.functions.parsing import is_empty, parse_value, parses
-from ledgerview.schemas import EXTRACT_TYPES
+from ledgerview.schemas import EXTRACT_TYPES, added_columns
 
 RAGGED_LINE = "_ragged_line"
 QUARANTINE_COLUMNS = ["source", "record_id", "bad_column", "bad_value"]
@@ -44,7 +44,8 @@ def read_delimited_extract(spark: SparkSession, path: str, extract: str, sep: st
 
 
 def parse_extract(raw: DataFrame, extract: str) -> DataFrame:
-    """Typed declared columns plus ``_record_id``, ``_bad_column`` and ``_bad_value``.
+    """Typed declared columns, columns that the delivery has beyond them as they are, and
+    ``_record_id``, ``_bad_column`` and ``_bad_value``.
 
     A field parses when it is empty or matches its declared type; the first
     field (the key) must also be non-empty. ``_bad_column`` is NULL for a
@@ -67,6 +68,7 @@ def parse_extract(raw: DataFrame, extract: str) -> DataFrame:
                        F.when(failing[0][1], F.col(failing[0][0])))
     return raw.select(
         *[parse_value(F.col(n), t).alias(n) for n, t in cols],
+        *added_columns(raw.columns, cols),
         F.col(key).alias("_record_id"),
         bad_column.alias("_bad_column"),
         bad_value.alias("_bad_value"),
@@ -74,8 +76,10 @@ def parse_extract(raw: DataFrame, extract: str) -> DataFrame:
 
 
 def valid_rows(parsed: DataFrame, extract: str) -> DataFrame:
-    """Rows that load, typed, in declared order (repeated lines kept)."""
-    return parsed.where(F.col("_bad_column").isNull()).select(*[c for c, _ in EXTRACT_TYPES[extract]])
+    """Rows that load, typed, in declared order, added columns last (repeated lines kept)."""
+    declared = EXTRACT_TYPES[extract]
+    return parsed.where(F.col("_bad_column").isNull()).select(
+        *[c for c, _ in declared], *added_columns(parsed.columns, declared))
 
 
 def quarantine_rows(parsed: DataFrame, extract: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerview.config import UTC, epoch_micros
-from ledgerview.schemas import HISTORY_COLUMNS, struct_of
+from ledgerview.schemas import HISTORY_COLUMNS, added_columns, struct_of
 from ledgerview.session import checkpoint_dir, prepare_writes
 
 JOURNAL_SCHEMA = (
@@ -32,6 +32,13 @@ JOURNAL_SCHEMA = (
 )
 
 
+def read_with_added_columns(spark: SparkSession, path: str, declared: list[tuple[str, str]]) -> DataFrame:
+    """A Parquet table whose newer files may hold more columns than the declared ones. These
+    come last, and are NULL for rows of older files."""
+    rows = spark.read.option("mergeSchema", True).parquet(path)
+    return rows.select(*[c for c, _ in declared], *added_columns(rows.columns, declared))
+
+
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
     """Replace the table at ``path`` with ``df``, one folder per value of ``by``.
 
@@ -159,6 +166,10 @@ class Warehouse:
                 *[c for c, _ in HISTORY_COLUMNS[table]])
         return self.spark.read.schema(struct_of(HISTORY_COLUMNS[table])).parquet(self.history_path(table))
 
+    def read_history_with_added_columns(self, table: str) -> DataFrame:
+        """A history table with the columns that deliveries brought beyond the declared ones."""
+        return read_with_added_columns(self.spark, self.history_path(table), HISTORY_COLUMNS[table])
+
     def has_history(self, table: str) -> bool:
         """False before the first load, the one time when a missing table is expected."""
         try:
@@ -183,7 +194,9 @@ class Warehouse:
     def append_history(self, table: str, batch: DataFrame) -> None:
         if self.history_root:
             raise PermissionError(f"history under {self.history_root} is read in place and never written")
-        batch.select(*[c for c, _ in HISTORY_COLUMNS[table]]).write.mode("append").parquet(self.history_path(table))
+        declared = HISTORY_COLUMNS[table]
+        rows = batch.select(*[c for c, _ in declared], *added_columns(batch.columns, declared))
+        rows.write.mode("append").parquet(self.history_path(table))
 
     def append_quarantine(self, extract: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.quarantine_path(extract))

@@ -164,3 +164,21 @@ def test_reports_over_stored_warehouse_equal_recomputed(spark, scratch_dir):
         assert sorted(map(tuple, report(stored.profile).collect()), key=str) == \
             sorted(map(tuple, report(fresh.profile).collect()), key=str)
     assert stored.current_transactions.count() == fresh.current_transactions.count()
+
+
+def test_a_new_column_lands_and_older_rows_read_null(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+
+    def land(transactions, day, **added):
+        delivery = {"transaction_extract": extracts(spark, CUSTOMERS, ENROLLMENTS, INTERACTIONS, transactions)["transaction_extract"]}
+        for name, value in added.items():
+            delivery["transaction_extract"] = delivery["transaction_extract"].withColumn(name, F.lit(value))
+        cfg = RunConfig(report_date=dt.date(2025, 7, day), run_ts=dt.datetime(2025, 7, day, 12, tzinfo=UTC))
+        PL.land_layer(wh, delivery, cfg, f"day-{day}")
+
+    land(TRANSACTIONS, 10)
+    land([("10", "1", "5", "85.50", "2025-07-10 13:00:00", "1003")], 11, category="food")
+    land([("10", "1", "5", "90.50", "2025-07-11 13:00:00", "1004")], 12)
+    rows = wh.read_history_with_added_columns("transaction_history").select("transaction_id", "category").collect()
+    assert sorted(map(tuple, rows)) == [(1000, None), (1001, None), (1003, "food"), (1004, None)]
+    assert "category" not in wh.read_history("transaction_history").columns
