@@ -23,6 +23,13 @@ def test_every_shard_has_the_mixture(spark):
     assert sharding.interleave(rows.limit(0), 16).count() == 0
 
 
+def test_sources_of_one_row_spread_over_all_shards(spark):
+    source = F.when(F.col("id") % 3 == 0, F.concat(F.lit("page"), "id")).otherwise("large")
+    rows = spark.range(12_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    found = sharding.interleave(rows, 16).where("source = 'large'").groupBy("shard").count().collect()
+    assert len(found) == 16 and all(400 < r["count"] < 600 for r in found)  # 500 on average
+
+
 def test_top_k_equals_brute_force_on_odd_vectors(spark):
     root = data_dir("odd")
     rows = spark.read.parquet(os.path.join(root, "embeddings.parquet")).collect()
