@@ -20,6 +20,8 @@ from ledgerview.llm.sampling import at_most
 
 # A run of 16 or more characters as credentials have them, with a digit and a letter.
 VALUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
+# In three words joined by blanks: the next value in the last one, and what stands before it.
+NEXT = r"(?:^\S* \S* |\G(?!^))(\S*?)(" + VALUE + ")"
 CONTEXT = ["path", "name", "before", "earlier", "after"]
 NUMBERS = ["length", "changes", "digits", "capitals", "covered"]
 # Words that credentials made of words are put together from, and placeholders.
@@ -30,26 +32,33 @@ DICTIONARY = ["access", "admin", "build", "cache", "change", "client", "config",
 
 
 def find_candidates(docs: DataFrame, text: str = "text", path: str = "source", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row for each word of ``text`` that may hold a secret: the ``keep`` columns, its
-    ``position`` among the words from 0, the ``value``, and its context: ``path``, ``name``
-    (what stands before the value in the same word), and the two words before and one
-    after. Texts that are NULL or empty have none."""
+    """One row for each value in ``text`` that may be a secret: the ``keep`` columns, the
+    ``position`` of its word among the words from 0, the ``value``, and its context:
+    ``path``, ``name`` (the last name before the value in the same word), and the two words
+    before and one after. A word without blanks, such as a line of JSON or a query string,
+    can hold several. Texts that are NULL or empty have none."""
     # Few texts match at all; only those are cut into words.
     words = docs.where(F.col(text).rlike(VALUE)).select(
         *keep, F.col(path).cast("string").alias("path"), F.split(text, r"\s+").alias("_words"))
-    numbered = F.transform("_words", lambda word, i: F.struct(i.alias("position"), word.alias("word")))
-    found = words.withColumn("_found", F.explode(F.filter(numbered, lambda x: x["word"].rlike(VALUE))))
+
+    def word_at(place: Column) -> Column:
+        return F.coalesce(F.get("_words", place), F.lit(""))
+
+    numbered = F.transform("_words", lambda word, i: F.struct(
+        i.alias("position"), F.concat_ws(" ", word_at(i - 2), word_at(i - 1), word).alias("phrase")))
+    found = words.withColumn("_found", F.explode(F.filter(numbered, lambda x: x["phrase"].rlike(NEXT))))
 
     def neighbour(step: int) -> Column:
-        word = F.get("_words", F.col("_found.position") + step)
-        return F.coalesce(F.lower(F.regexp_replace(word, r"[^\p{L}]", "")), F.lit(""))
-
-    word = F.col("_found.word")
-    value = F.regexp_extract(word, VALUE, 0)
-    return found.select(
-        *keep, F.col("_found.position").alias("position"), value.alias("value"), F.coalesce("path", F.lit("")).alias("path"),
-        F.lower(F.regexp_replace(F.regexp_replace(word, VALUE + ".*$", ""), r"[^\p{L}]", "")).alias("name"),
-        neighbour(-1).alias("before"), neighbour(-2).alias("earlier"), neighbour(1).alias("after"))
+        return F.lower(F.regexp_replace(word_at(F.col("_found.position") + step), r"[^\p{L}]", ""))
+
+    leads, values = (F.regexp_extract_all("_found.phrase", F.lit(NEXT), F.lit(group)) for group in (1, 2))
+    each = F.zip_with(leads, values, lambda lead, value: F.struct(lead.alias("lead"), value.alias("value")))
+    found = found.select(
+        *keep, F.col("_found.position").alias("position"), F.coalesce("path", F.lit("")).alias("path"),
+        neighbour(-1).alias("before"), neighbour(-2).alias("earlier"), neighbour(1).alias("after"), F.explode(each).alias("_each"))
+    name = F.regexp_extract(F.right("_each.lead", F.lit(100)), r"([\p{L}\p{N}_.-]+)[^\p{L}\p{N}_.-]*$", 1)
+    return found.select(*keep, "position", F.col("_each.value").alias("value"), "path",
+                        F.lower(F.regexp_replace(name, r"[^\p{L}]", "")).alias("name"), "before", "earlier", "after")
 
 
 def describe(candidates: DataFrame) -> DataFrame:

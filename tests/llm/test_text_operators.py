@@ -178,3 +178,14 @@ def test_secret_scan_tells_credentials_from_look_alikes(spark):
     judged = secrets.judge(found.where("doc_id >= 300"), model)
     assert judged.where((F.col("score") >= 0.5).cast("int") == F.col("is_secret")).count() == 100
     assert secrets.find_candidates(docs.withColumn("text", F.lit(None).cast("string"))).count() == 0
+
+
+def test_every_credential_in_a_word_is_found(spark):
+    # All credentials here are made up.
+    a, b, c = "a1b2c3d4e5f6g7h8i9", "Z9y8X7w6V5u4T3s2R1", "0k1l2m3n4o5p6q7r8s"
+    texts = [f'see {{"password":"{a}","n":1,"token":"{b}"}} there', f"{a},{b},{c}", f"Server=db;AccountKey={a};Secret={b};x=1",
+             f"https://example.org/?token={a}&next=2&key={b} {c}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("a/b"))
+    got = {(r.doc_id, r.position, r.name, r.value) for r in secrets.find_candidates(docs).collect()}
+    assert got == {(0, 1, "password", a), (0, 1, "token", b), (1, 0, "", a), (1, 0, "", b), (1, 0, "", c),
+                   (2, 0, "accountkey", a), (2, 0, "secret", b), (3, 0, "token", a), (3, 0, "key", b), (3, 1, "", c)}
