@@ -3,7 +3,7 @@
 A document's pre-tokens are kept as the leaves of a segment tree, 32 to a leaf, with the
 characters and tokens below each node. After an edit only the leaves it touches are cut
 into pre-tokens and encoded again, from the leaf before the edit, whose last pre-token may
-have grown, until a new pre-token ends where an old leaf began. All other leaves are
+have changed, until a new pre-token ends where an old leaf began. All other leaves are
 taken over, and the root has the new count.
 
 A tree is stored as one binary value next to its document: two rows of unsigned 32-bit
@@ -152,12 +152,14 @@ class Counter:
         moved, encoded, todo = 0, 0, sorted(edits)[::-1]
         while todo:
             start, removed, inserted = todo.pop()
-            first = min(int(np.searchsorted(ends, start)), max(0, len(ends) - 1))
+            # A pre-token that ends one character before the edit can depend on it: blanks
+            # leave the last one to a word that follows.
+            first = min(int(np.searchsorted(ends, start - 1)), max(0, len(ends) - 1))
             after, moves = start + removed, moved + inserted - removed
             pieces, until = [], len(ends)
             for match in self.matches(text, int(starts[first]) + moved if len(starts) else 0):
                 pieces.append(match[0])
-                while todo and todo[-1][0] <= match.end() - moves:
+                while todo and todo[-1][0] - 1 <= match.end() - moves:
                     start, removed, inserted = todo.pop()
                     after, moves = start + removed, moves + inserted - removed
                 at = match.end() - moves

@@ -75,6 +75,23 @@ def test_recount_equals_a_fresh_count(spark):
     assert kept.where("n_encoded > 0").count() == 0
 
 
+def test_edits_at_every_place_of_an_indented_text(reference):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as f:
+        counter = token_counts.Counter(token_counts.WordEncoder(bpe.Vocabulary.from_ranks(f)))
+    # Leaves end after the blanks of an indented word, and between an apostrophe and a letter.
+    for text in ("x" + "   a" * 50, "x" + "'r" * 50):
+        tree, = counter.build([text])
+        for at in range(len(text) + 1):
+            for gone, put, later in ((0, "    ", 0), (0, "e", 1), (1, "", 2), (2, "\n ", 9), (0, "b", 60)):
+                start = min(at + gone + later, len(text))  # of a second edit
+                new = text[:at] + put + text[at + gone:start] + "  e" + text[start:]
+                found, _ = counter.edit(tree, new, [(at, len(text[at:at + gone]), len(put)), (start, 0, 3)])
+                assert found[:, 1].tolist() == [len(new), len(reference.encode_ordinary(new))], (at, put, later)
+                new = text[:at] + put + text[at + gone:]
+                found, _ = counter.edit(tree, new, [(at, len(text[at:at + gone]), len(put))])
+                assert found[:, 1].tolist() == [len(new), len(reference.encode_ordinary(new))], (at, put)
+
+
 def test_repeated_lines_stay_in_the_first_document(docs):
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[4] == (TEXTS[4], 3, 0)  # repeats inside the first document stay
