@@ -1,6 +1,7 @@
 """Secret scans: find strings that look like credentials, and drop the false alarms.
 
-A pattern finds every long word with letters and digits. Checksums, ids and generated
+A pattern finds every long word with letters and digits, and whatever a credential's name
+is given as its value. Checksums, ids and generated
 names match as well, so a random forest, trained on findings that were labelled before,
 judges each one by its length, how often it changes between kinds of characters, how much
 of it dictionary words cover, its document's path and the words around it. Everything is
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 from ledgerview.llm.sampling import at_most
 
 # A run of 16 or more characters as credentials have them, with a digit and a letter.
-VALUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
+LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
+# A credential's name, as in API_KEY_2 = or "token": or <password>, up to the sign.
+NAMED = r"""(?i:passw(?:or)?d|pwd|passphrase|secret|token|key)[\w.-]{0,20}["'\\\])]{0,4}"""
+# What follows such a name and a sign, however short: in quotes up to the next one, else up to a separator.
+GIVEN = (r"""(?<=[=:>"'\\(\[ ])(?<=""" + NAMED + r""" ?[=:>]{1,2} ?["'\\(\[]{0,4})(?![=:>])"""
+         r"""(?:(?<=["'])[^\s"'\\]+|(?<!["'])[^\s"'`<>(){}\[\]\\,;&]+)""")
+VALUE = f"(?:{GIVEN}|{LONG})"
 # In three words joined by blanks: the next value in the last one, and what stands before it.
 NEXT = r"(?:^\S* \S* |\G(?!^))(\S*?)(" + VALUE + ")"
 CONTEXT = ["path", "name", "before", "earlier", "after"]
@@ -38,7 +45,7 @@ def find_candidates(docs: DataFrame, text: str = "text", path: str = "source", k
     before and one after. A word without blanks, such as a line of JSON or a query string,
     can hold several. Texts that are NULL or empty have none."""
     # Few texts match at all; only those are cut into words.
-    words = docs.where(F.col(text).rlike(VALUE)).select(
+    words = docs.where(F.col(text).rlike(rf"{LONG}|{NAMED}\s*[=:>]")).select(
         *keep, F.col(path).cast("string").alias("path"), F.split(text, r"\s+").alias("_words"))
 
     def word_at(place: Column) -> Column:

@@ -206,3 +206,12 @@ def test_every_credential_in_a_word_is_found(spark):
     got = {(r.doc_id, r.position, r.name, r.value) for r in secrets.find_candidates(docs).collect()}
     assert got == {(0, 1, "password", a), (0, 1, "token", b), (1, 0, "", a), (1, 0, "", b), (1, 0, "", c),
                    (2, 0, "accountkey", a), (2, 0, "secret", b), (3, 0, "token", a), (3, 0, "key", b), (3, 1, "", c)}
+
+
+def test_short_values_after_a_credential_name_are_found(spark):
+    # All credentials here are made up.
+    texts = ["password=hunter2abcd here", 'the "Token" : "a&b;c" there', '{"user":"bob","password":"correcthorse","n":1}',
+             "host=db;pwd=x!y@z;secret_id=abc", "<api-key>\n  qwerty</api-key>", "no name=hunter2abcd", "the key to it, a token of"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("a/b"))
+    got = {(r.doc_id, r.value) for r in secrets.find_candidates(docs).collect()}
+    assert got == {(0, "hunter2abcd"), (1, "a&b;c"), (2, "correcthorse"), (3, "x!y@z"), (3, "abc"), (4, "qwerty")}
