@@ -5,7 +5,8 @@ shingles with items of their length to reach the wanted similarity are passed ov
 running count. The others get a SimHash fingerprint, and an index over seven blocks of its bits
 returns every item within ``RADIUS`` bits: of that many differing bits, one block at least
 has two or fewer. What it returns is verified by the exact similarity of the two bags of
-shingles, in which a shingle weighs as often as it occurs.
+shingles, in which a shingle weighs as often as it occurs. Items too short for a shingle
+are looked up by their whole sequence of words.
 """
 
 from __future__ import annotations
@@ -26,7 +27,11 @@ from pyspark.sql import functions as F
 
 from ledgerview.llm.columns import text_values
 
-WORD = re.compile(r"\w+")
+# Thai to Lao, Myanmar, Khmer, kana and Han: scripts without blanks between words.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9d\U00020000-\U0003347f")
+# Each character of such a script counts as a word.
+WORD = re.compile(rf"[^\W{UNSPACED}]+|\w")
 WIDTH = 5
 # Two bags of shingles with a similarity of 0.8 differ in 10 of 64 bits on average, and in
 # more than 20 less than once in a thousand times.
@@ -38,13 +43,16 @@ FILTER_BITS = 20
 ITEMS_AT_ONCE = 10_000
 
 
-def shingles(text: str) -> np.ndarray:
-    """A 64-bit hash of every ``WIDTH`` consecutive words, whatever their case and the
-    punctuation between them. Shorter texts have none."""
-    words = np.array([xxhash.xxh3_64_intdigest(w) for w in WORD.findall(text.lower())], np.uint64)
-    n = max(0, len(words) - WIDTH + 1)
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of every word, whatever its case."""
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in WORD.findall(text.lower())], np.uint64)
+
+
+def shingles(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive words. Shorter texts have none."""
+    n = max(0, len(words) - width + 1)
     hashes = np.zeros(n, np.uint64)
-    for i in range(WIDTH):
+    for i in range(width):
         hashes = (hashes ^ words[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
     return hashes
@@ -70,7 +78,9 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 @dataclass
 class ItemIndex:
     """Benchmark items by fingerprint. ``known`` holds the shingles of the items of each
-    size, and ``filter`` a bit for each value of their lowest bits, which most others fail."""
+    size, and ``filter`` a bit for each value of their lowest bits, which most others fail.
+    ``short`` has the items of fewer than ``WIDTH`` words, by their number of words and the
+    hash of all of them."""
 
     ids: list[int]
     bags: list[np.ndarray]
@@ -79,10 +89,16 @@ class ItemIndex:
     prints: np.ndarray
     blocks: list[tuple[np.ndarray, np.ndarray]]
     near: list[np.ndarray]
+    short: dict[int, dict[int, list[int]]]
 
     @classmethod
     def build(cls, items: list[tuple[int, str]]) -> ItemIndex:
-        pairs = [(i, bag) for i, text in items if len(bag := shingles(text or ""))]
+        worded = [(i, word_hashes(text or "")) for i, text in items]
+        pairs = [(i, shingles(words)) for i, words in worded if len(words) >= WIDTH]
+        short: dict[int, dict[int, list[int]]] = {}
+        for i, words in worded:
+            if 0 < len(words) < WIDTH:
+                short.setdefault(len(words), {}).setdefault(int(shingles(words, len(words))[0]), []).append(i)
         ids, bags = [i for i, _ in pairs], [bag for _, bag in pairs]
         known = {size: np.unique(np.concatenate([b for b in bags if len(b) == size]))
                  for size in sorted({len(b) for b in bags})}
@@ -97,7 +113,7 @@ class ItemIndex:
             blocks.append((value[order], order))
         near = [np.array([sum(1 << b for b in bits) for n in range(BLOCK_RADIUS + 1)
                           for bits in combinations(range(width), n)]) for _, width in BLOCKS]
-        return cls(ids, bags, known, lowest, prints, blocks, near)
+        return cls(ids, bags, known, lowest, prints, blocks, near, short)
 
     def windows(self, hashes: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
         """For each size of items the length and the starts of the windows that can reach
@@ -133,9 +149,18 @@ class ItemIndex:
         close = np.bitwise_count(windows[window] ^ self.prints[item]) <= RADIUS
         return window[close], item[close]
 
+    def find_short(self, words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        """Each short item whose words the text holds in a row, where it does so first."""
+        for n, known in self.short.items():
+            held, first = np.unique(shingles(words, n), return_index=True)
+            for value, start in zip(held.tolist(), first.tolist()):
+                for i in known.get(value, ()):
+                    yield i, 1.0, start, n
+
     def find(self, text: str, least: float) -> list[dict]:
         """For each item that the text repeats its best window."""
-        hashes = shingles(text)
+        words = word_hashes(text)
+        hashes = shingles(words)
         best: dict[int, tuple[float, int, int]] = {}
         for size, starts in self.windows(hashes, least):
             counts = votes(hashes[starts[0]:starts[-1] + size])
@@ -145,8 +170,9 @@ class ItemIndex:
                 s = similarity(hashes[start:start + size], self.bags[i])
                 if s >= least and s > best.get(i, (0,))[0]:
                     best[i] = s, start, size + WIDTH - 1
-        return [{"item_id": self.ids[i], "similarity": s, "first_word": start, "n_words": n}
-                for i, (s, start, n) in sorted(best.items())]
+        found = [(self.ids[i], *window) for i, window in sorted(best.items())]
+        return [{"item_id": i, "similarity": s, "first_word": start, "n_words": n}
+                for i, s, start, n in [*found, *self.find_short(words)]]
 
 
 LEAK = "array<struct<item_id:long,similarity:double,first_word:int,n_words:int>>"
@@ -171,8 +197,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     """``docs`` with ``leaks``: for each benchmark item that the text repeats its id, the
     similarity of the best window, and that window's first word and length in words.
 
-    Every row stays. NULL texts repeat nothing, and items of fewer than five words are
-    repeated by nothing. Benchmarks of more than ``ITEMS_AT_ONCE`` items are searched in
+    Every row stays. NULL texts repeat nothing. Items of fewer than five words must occur
+    word for word. In scripts without blanks each character is a word. Benchmarks of more than ``ITEMS_AT_ONCE`` items are searched in
     several passes over the same rows, each with an index of bounded size.
     """
     items = benchmark.select(F.col(item).cast("long"), F.col(item_text))

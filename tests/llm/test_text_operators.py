@@ -147,6 +147,15 @@ def test_leaks_are_found_and_others_left(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_leaks_of_short_items_and_scripts_without_blanks(spark):
+    items = [(1, "今天天气很好,我们去公园散步。"), (2, "Capital of France?"), (3, "ประเทศไทย"), (4, "東京"), (5, "?!"), (6, "of France capital")]
+    texts = ["他说:今天天气很好,我们去公园散步。然后回家", "the capital of France: Paris", "ใน ประเทศไทย มี", "私は東京に住む", "明天下雨", "?!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id, r.similarity, r.first_word) for r in found.select("doc_id", F.inline("leaks")).collect()}
+    assert got == {(0, 1, 1.0, 2), (1, 2, 1.0, 1), (2, 3, 1.0, 2), (3, 4, 1.0, 2)}
+
+
 def test_languages_of_held_out_documents(spark):
     root = data_dir("sf0.01")
     truth = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "lang")
