@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerview.llm.columns import text_slices
-from ledgerview.llm.sampling import at_most
+from ledgerview.llm.sampling import at_most_each
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -64,11 +64,11 @@ class LanguageModel:
 
 def fit(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
         max_documents: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
-    """Learn from the rows with a language. Of more than ``max_documents`` such rows,
-    about as many are used, chosen by a hash of ``key``. Without any, every text is
+    """Learn from the rows with a language. Of more than ``max_documents`` rows of
+    one language about as many are used, chosen by a hash of ``key``. Without any, every text is
     ``und``."""
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    labelled = at_most(labelled, max_documents, F.col(key)).select(
+    labelled = at_most_each(labelled, max_documents, language, F.col(key)).select(
         F.col(language).alias("language"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -163,6 +163,13 @@ def test_languages_of_held_out_documents(spark):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    rare = F.col("id") % 1000 == 1
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(rare, "der Hund").otherwise("the cat").alias("text"),
+                                    F.when(rare, "de").otherwise("en").alias("lang"))
+    assert language.fit(rows, max_documents=50).languages == ["de", "en"]
+
+
 def test_language_of_texts_without_letters(spark, docs):
     model = language.fit(spark.createDataFrame([(0, "the cat", "en"), (1, "der Hund", "de")], "doc_id long, text string, lang string"))
     got = {r.doc_id: (r.lang_pred, r.score > 0) for r in language.identify(docs, model).collect()}
