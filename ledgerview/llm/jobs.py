@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerview.llm import bpe, decontamination, language, line_dedup, sharding, simhash, top_k, toxicity
+from ledgerview.llm import alignment, bpe, decontamination, language, line_dedup, packing, sharding, simhash, top_k, toxicity
 from ledgerview.sources.tables import read_table
 
 
@@ -20,6 +20,11 @@ def rank_file() -> str:
     return "file://" + os.path.join(os.path.abspath(os.environ["TOKENIZER_DIR"]), "byte_bpe_multi_50k.tiktoken")
 
 
+def vocabulary(name: str) -> str:
+    """A file of the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the decoded text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
@@ -84,3 +89,21 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.interleave(docs, 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2,048 tokens, with a checksum of each
+    piece's ids."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return packing.pack(docs, vocabulary("byte_bpe_50k.tiktoken"), window=2048, end_id=1).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece vocabulary match in every
+    document: counts, a digest of the groups, and how common the linked ids are."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
