@@ -17,8 +17,8 @@ pairs back. Neither documents nor a table of all pairs are ever held in one task
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,28 +41,34 @@ Aligned = tuple[int, int, int, str, bytes]
 NOTHING: Aligned = (0, 0, 0, "", b"")
 
 
-def align_ids(a: list[int], b: list[int], ends_a: Iterable[int], ends_b: Iterable[int]
-              ) -> tuple[list[tuple[list[int], list[int]]], list[int]]:
-    """The groups of two id lists with the same last end, and their links, each packed as
-    ``a << 32 | b``."""
-    up_to_a = {end: n for n, end in enumerate(ends_a, 1)}
-    up_to_b = {end: n for n, end in enumerate(ends_b, 1)}
-    groups, links, i, j = [], [], 0, 0
-    at_a, at_b = iter(up_to_a), iter(up_to_b)
-    for end in sorted(up_to_a.keys() & up_to_b.keys()):
-        next_i, next_j = up_to_a[end], up_to_b[end]
-        groups.append((a[i:next_i], b[j:next_j]))
-        end_a, end_b = next(at_a), next(at_b)
-        while True:
-            links.append(a[i] << 32 | b[j])
-            if end_a == end_b:
-                break
-            if end_a < end_b:
-                i, end_a = i + 1, next(at_a)
-            else:
-                j, end_b = j + 1, next(at_b)
-        i, j = next_i, next_j
-    return groups, links
+def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where both token lists can be cut at the same byte: the number of tokens up to there in
+    each. ``ends_a`` and ``ends_b`` are the bytes at which tokens end."""
+    up_to_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1)))
+    up_to_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1)))
+    common = sorted(up_to_a.keys() & up_to_b.keys())
+    return tuple(np.array([up_to[end] for end in common], np.int64) for up_to in (up_to_a, up_to_b))
+
+
+class GroupText:
+    """Writes groups as text, ``a1,a2|b1;`` each, for many tokens at once."""
+
+    def __init__(self, ids: int):
+        self.ids = ids
+        self.written = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(ids)], pa.binary())
+
+    def write(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The text, and for each number of tokens, in the order written, where they end."""
+        marks_a, marks_b = np.zeros_like(a), np.zeros_like(b)
+        marks_a[cuts_a - 1], marks_b[cuts_b - 1] = self.ids, 2 * self.ids
+        # A group's tokens of one side are written after all earlier ones of the other.
+        before_a = np.repeat(np.concatenate([[0], cuts_b[:-1]]), np.diff(cuts_a, prepend=0))
+        before_b = np.repeat(cuts_a, np.diff(cuts_b, prepend=0))
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before_a] = a + marks_a
+        order[np.arange(len(b)) + before_b] = b + marks_b
+        _, offsets, data = self.written.take(pa.array(order)).buffers()
+        return data.to_pybytes(), np.frombuffer(offsets, np.int32, len(order) + 1)
 
 
 class WordAligner:
@@ -70,22 +76,46 @@ class WordAligner:
 
     def __init__(self, encode_a: Callable[[str], list[int]], bytes_a: list[bytes],
                  encode_b: Callable[[list[str]], list[list[int]]], bytes_b: list[bytes]):
-        self.encode_a, self.bytes_a = encode_a, bytes_a
-        self.encode_b, self.bytes_b = encode_b, bytes_b
+        self.encode_a, self.bytes_a, self.sizes_a = encode_a, bytes_a, np.array([len(t) for t in bytes_a])
+        self.encode_b, self.bytes_b, self.sizes_b = encode_b, bytes_b, np.array([len(t) for t in bytes_b])
+        self.text = GroupText(max(len(bytes_a), len(bytes_b)))
         self.known: dict[str, Aligned | None] = {}
         self.older: dict[str, Aligned | None] = {}
         self.size = 0
 
-    def align_word(self, word: str, b: list[int]) -> Aligned | None:
-        """None if the tokens of one side don't stand for the word's own bytes."""
-        spaced = " " + word
-        a = self.encode_a(spaced)
-        tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(tokens_a) == b"".join(tokens_b) == spaced.encode():
-            return None
-        groups, links = align_ids(a, b, accumulate(map(len, tokens_a)), accumulate(map(len, tokens_b)))
-        shown = ";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups])
-        return len(a), len(b), len(groups), shown, np.array(links, "<u8").tobytes()
+    def align_words(self, words: list[str]) -> Iterator[tuple[str, Aligned | None]]:
+        """Each word's alignment, or None if one side's tokens don't stand for its own bytes.
+
+        The words are aligned in one go, one after the other: both sides end with each word.
+        """
+        found_a, found_b, whole = [], [], []
+        for word, b in zip(words, self.encode_b(words)):
+            a = self.encode_a(" " + word)
+            spaced = b" " + word.encode()
+            if b"".join([self.bytes_a[i] for i in a]) == spaced == b"".join([self.bytes_b[i] for i in b]):
+                found_a.append(a)
+                found_b.append(b)
+                whole.append(word)
+            else:
+                yield word, None
+        if not whole:
+            return
+        a, b = (np.fromiter(chain.from_iterable(found), np.int64) for found in (found_a, found_b))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        cuts_a, cuts_b = common_cuts(ends_a, ends_b)
+        text, written = self.text.write(a, b, cuts_a, cuts_b)
+        # Inside a group, each end of either side closes one link.
+        ends = np.union1d(ends_a, ends_b)
+        links = (a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]).tobytes()
+        n_a, n_b = np.array([len(x) for x in found_a]), np.array([len(x) for x in found_b])
+        up_to_a, up_to_b = np.cumsum(n_a), np.cumsum(n_b)
+        groups = np.searchsorted(cuts_a, up_to_a) + 1
+        closed = 8 * (np.searchsorted(ends, ends_a[up_to_a - 1]) + 1)
+        shown = written[up_to_a + up_to_b]
+        columns = [n_a, n_b, np.diff(groups, prepend=0), np.concatenate([[0], shown[:-1]]), shown - 1,
+                   np.concatenate([[0], closed[:-1]]), closed]
+        for word, x, y, n, start, stop, first, last in zip(whole, *(c.tolist() for c in columns)):
+            yield word, (x, y, n, text[start:stop].decode(), links[first:last])
 
     def learn(self, words: set[str]) -> None:
         """Make sure that ``known`` holds these words. It starts anew when it is full, and
@@ -95,7 +125,7 @@ class WordAligner:
         missing = words.difference(self.known)
         new = [w for w in missing if w not in self.older]
         self.known.update((w, self.older[w]) for w in missing if w in self.older)
-        self.known.update(zip(new, map(self.align_word, new, self.encode_b(new))))
+        self.known.update(self.align_words(new))
         self.size += sum(map(len, missing)) * 8 + 100 * len(missing)
 
     def align(self, texts: list[str]) -> Iterator[Aligned]:
