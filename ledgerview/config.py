@@ -33,6 +33,9 @@ class RunConfig:
     # Low-water mark used when a history table is still empty.
     empty_mark_ts: dt.datetime = dt.datetime(1900, 1, 1, tzinfo=UTC)
 
+    # High-water marks ignore history rows dated after their own landing.
+    skip_future_events: bool = False
+
     @property
     def run_date(self) -> dt.date:
         return self.run_ts.astimezone(UTC).date()

@@ -34,7 +34,7 @@ def land_typed(valid: DataFrame, history: str, cfg: RunConfig) -> DataFrame:
         *[c for c, _ in declared], *added_columns(valid.columns, declared))
 
 
-def _from_micros(micros: int) -> dt.datetime:
+def from_micros(micros: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=micros)
 
 
@@ -42,18 +42,30 @@ def max_timestamp(df: DataFrame, column: str) -> dt.datetime | None:
     """Greatest value of a timestamp column as an aware UTC datetime (read as
     epoch microseconds, so no time zone of the Python process is involved)."""
     v = _scalar(df, F.unix_micros(F.max(column)))
-    return None if v is None else _from_micros(v)
+    return None if v is None else from_micros(v)
 
 
-def timestamp_mark(history: DataFrame, column: str, cfg: RunConfig) -> dt.datetime:
-    """Greatest non-NULL value of a timestamp column, or the empty-table mark."""
-    v = max_timestamp(history, column)
-    return cfg.empty_mark_ts if v is None else v
+EVENT_COLUMN = {
+    "transaction_history": "transaction_ts",
+    "interaction_history": "interaction_date",
+    "enrollment_history": "enrollment_date",
+}
+
 
+def event_mark(history: DataFrame, table: str, cfg: RunConfig) -> dt.datetime | dt.date:
+    """The greatest event time in a history table, or the empty-table mark.
 
-def date_mark(history: DataFrame, column: str, cfg: RunConfig) -> dt.date:
-    v = _scalar(history, F.max(column))
-    return v if v is not None else cfg.empty_mark_ts.date()
+    With ``cfg.skip_future_events``, only rows that aren't dated after their own landing
+    count; otherwise a single wrong date far ahead keeps later events from landing.
+    """
+    column = EVENT_COLUMN[table]
+    is_time = column == "transaction_ts"
+    if cfg.skip_future_events:
+        landed = F.col("_ingested_at") if is_time else F.to_date("_ingested_at")
+        history = history.where(F.col(column) <= landed)
+    found = max_timestamp(history, column) if is_time else _scalar(history, F.max(column))
+    empty = cfg.empty_mark_ts if is_time else cfg.empty_mark_ts.date()
+    return empty if found is None else found
 
 
 def land_customer_snapshot(valid: DataFrame, history: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -66,63 +78,22 @@ def land_customer_snapshot(valid: DataFrame, history: DataFrame, cfg: RunConfig)
     return batch
 
 
-def land_transactions(valid: DataFrame, history: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Rows whose event time is at or after the newest time in history."""
-    mark = timestamp_mark(history, "transaction_ts", cfg)
-    return land_typed(valid, "transaction_history", cfg).where(F.col("transaction_ts") >= ts_literal(mark))
-
-
-def land_interactions(valid: DataFrame, history: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Rows dated on or after the latest interaction date in history."""
-    mark = date_mark(history, "interaction_date", cfg)
-    return land_typed(valid, "interaction_history", cfg).where(F.col("interaction_date") >= F.lit(mark))
-
-
-def land_enrollments(valid: DataFrame, history: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Accounts enrolled on or after the latest enrollment date in history."""
-    mark = date_mark(history, "enrollment_date", cfg)
-    return land_typed(valid, "enrollment_history", cfg).where(F.col("enrollment_date") >= F.lit(mark))
-
-
-EVENT_COLUMN = {
-    "transaction_history": "transaction_ts",
-    "interaction_history": "interaction_date",
-    "enrollment_history": "enrollment_date",
-}
-
-
-def backfill_from(valid: DataFrame, history: str, start, cfg: RunConfig) -> DataFrame:
-    """Every row from an explicit start, ignoring the mark; already-landed rows
-    land again and nothing in history is deleted."""
-    batch = land_typed(valid, history, cfg)
-    col = EVENT_COLUMN[history]
+def land_from(valid: DataFrame, history: str, start: dt.datetime | dt.date, cfg: RunConfig) -> DataFrame:
+    """Every row dated at or after ``start``: a high-water mark, or the explicit start of a
+    backfill. Rows that have landed before land again, and rows without a date never do."""
     bound = ts_literal(start) if isinstance(start, dt.datetime) else F.lit(start)
-    return batch.where(F.col(col) >= bound)
-
-
-def land_history(valid: DataFrame, history_name: str, history: DataFrame, cfg: RunConfig,
-                 backfill_start=None) -> DataFrame:
-    """The batch a run appends to ``history_name`` (mark-based, or from a backfill start)."""
-    if history_name == "customer_snapshots":
-        return land_customer_snapshot(valid, history, cfg)
-    if backfill_start is not None:
-        return backfill_from(valid, history_name, backfill_start, cfg)
-    return {
-        "transaction_history": land_transactions,
-        "interaction_history": land_interactions,
-        "enrollment_history": land_enrollments,
-    }[history_name](valid, history, cfg)
+    return land_typed(valid, history, cfg).where(F.col(EVENT_COLUMN[history]) >= bound)
 
 
 def read_new_rows(history: DataFrame, current: DataFrame | None) -> DataFrame:
     """History rows stamped strictly after the newest ``updated_at`` of the
     current table (all rows when there is no current table yet)."""
-    if current is None:
-        return history
-    mark = max_timestamp(current, "updated_at")
-    if mark is None:
-        return history
-    return history.where(F.col("_ingested_at") > ts_literal(mark))
+    return rows_after(history, None if current is None else max_timestamp(current, "updated_at"))
+
+
+def rows_after(history: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    """History rows stamped strictly after ``mark``, or all rows without one."""
+    return history if mark is None else history.where(F.col("_ingested_at") > ts_literal(mark))
 
 
 def upsert_by_key(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -135,14 +106,3 @@ def upsert_by_key(current: DataFrame, changes: DataFrame, key: str) -> DataFrame
     keys = changes.select(F.col(key).alias("_k")).distinct()
     kept = current.join(keys, current[key].eqNullSafe(keys["_k"]), "left_anti")
     return kept.unionByName(changes.select(*current.columns))
-
-
-def append_new_columns(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Existing rows followed by the batch, the schema widened by the batch's new
-    columns (older rows read NULL); no column is dropped or retyped."""
-    for f in existing.schema.fields:
-        if f.name in batch.columns and batch.schema[f.name].dataType != f.dataType:
-            batch = batch.withColumn(f.name, F.col(f.name).cast(f.dataType))
-    widened = existing.unionByName(batch, allowMissingColumns=True)
-    order = list(existing.columns) + [c for c in batch.columns if c not in existing.columns]
-    return widened.select(*order)

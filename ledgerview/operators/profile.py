@@ -13,23 +13,15 @@ from ledgerview.operators.current_state import exclude_future, ts_literal
 from ledgerview.operators.scoring import rfm_scores
 from ledgerview.schemas import PROFILE_COLUMNS
 
-# Defaults of a customer absent from a rollup, keyed by the rollup's
-# always-present count column. Other rollup columns stay NULL.
-_ABSENT_DEFAULTS = {
-    "total_products": {
-        "total_products": 0, "savings_products": 0, "credit_card_products": 0,
-        "total_credit_limit": 0.0, "max_credit_limit": 0.0,
-        "has_savings": False, "has_credit_card": False, "is_multi_product": False,
-    },
-    "total_transactions": {
-        "total_transactions": 0, "credit_transactions": 0, "debit_transactions": 0,
-        "total_transaction_value": 0.0, "total_inflow": 0.0, "total_outflow": 0.0,
-        "txns_last_90d": 0, "txn_value_last_90d": 0.0,
-    },
-    "total_interactions": {
-        "total_interactions": 0, "email_interactions": 0, "chat_interactions": 0,
-        "call_interactions": 0, "interactions_last_90d": 0,
-    },
+# What a customer has who is absent from a rollup, or whose rows there add nothing up.
+# Other rollup columns stay NULL.
+_DEFAULTS = {
+    **dict.fromkeys(["total_products", "savings_products", "credit_card_products", "total_transactions",
+                     "credit_transactions", "debit_transactions", "txns_last_90d", "total_interactions",
+                     "email_interactions", "chat_interactions", "call_interactions", "interactions_last_90d"], 0),
+    **dict.fromkeys(["total_credit_limit", "max_credit_limit", "total_transaction_value", "total_inflow",
+                     "total_outflow", "txn_value_last_90d"], 0.0),
+    **dict.fromkeys(["has_savings", "has_credit_card", "is_multi_product"], False),
 }
 
 ROLLUP_JOIN_COLUMNS = [
@@ -45,15 +37,7 @@ ROLLUP_JOIN_COLUMNS = [
 ]
 
 
-def join_customer_rollups(
-    customers: DataFrame, products: DataFrame, txn_rollup: DataFrame, ix_rollup: DataFrame
-) -> DataFrame:
-    """Left-join every current customer to the rollups, filling absent-customer defaults.
-
-    All inputs are keyed by ``customer_id`` and come out of aggregates that
-    are already hash-partitioned on it, so the joins add no further shuffle
-    of the rollups. Rollup rows of customers that are not current drop out.
-    """
+def _joined_rollups(customers: DataFrame, products: DataFrame, txn_rollup: DataFrame, ix_rollup: DataFrame) -> DataFrame:
     base = customers.select(
         "customer_id", "first_name", "last_name", "full_name", "email",
         F.col("mobile_e164").alias("mobile"), "gender", "date_of_birth", "signup_date",
@@ -64,15 +48,22 @@ def join_customer_rollups(
         .join(txn_rollup, "customer_id", "left")
         .join(ix_rollup, "customer_id", "left")
     )
-    filled = {}
-    for presence, defaults in _ABSENT_DEFAULTS.items():
-        absent = F.col(presence).isNull()
-        for name, value in defaults.items():
-            filled[name] = F.when(absent, F.lit(value)).otherwise(F.col(name))
-    return joined.select(
-        *[(filled[c].cast(joined.schema[c].dataType).alias(c) if c in filled else F.col(c))
-          for c in ROLLUP_JOIN_COLUMNS]
-    )
+    # The outflow of a customer whose debits all lack an amount is unknown, not zero.
+    unknown = F.col("total_transactions").isNotNull() & F.col("total_outflow").isNull()
+    return joined.withColumn("_outflow_unknown", unknown).fillna(_DEFAULTS).select(*ROLLUP_JOIN_COLUMNS, "_outflow_unknown")
+
+
+def join_customer_rollups(
+    customers: DataFrame, products: DataFrame, txn_rollup: DataFrame, ix_rollup: DataFrame
+) -> DataFrame:
+    """Left-join every current customer to the rollups. Counts, sums and card limits are 0 and
+    holding flags false where a customer is absent or has NULL.
+
+    All inputs are keyed by ``customer_id`` and come out of aggregates that
+    are already hash-partitioned on it, so the joins add no further shuffle
+    of the rollups. Rollup rows of customers that are not current drop out.
+    """
+    return _joined_rollups(customers, products, txn_rollup, ix_rollup).select(*ROLLUP_JOIN_COLUMNS)
 
 
 def age_years(dob: Column, cfg: RunConfig) -> Column:
@@ -155,7 +146,7 @@ def derive_profile_attributes(joined: DataFrame, cfg: RunConfig) -> DataFrame:
         days.alias("days_since_last_activity"),
         last_activity_date(F.col("last_transaction_date"), F.col("last_interaction_date"), cfg)
         .alias("last_activity_date"),
-        credit_utilisation(F.col("total_outflow"), F.col("total_credit_limit"))
+        credit_utilisation(F.when(~F.col("_outflow_unknown"), F.col("total_outflow")), F.col("total_credit_limit"))
         .alias("credit_utilisation_ratio"),
     )
     d = F.col("days_since_last_activity")
@@ -185,7 +176,7 @@ def profile_base(
     """Everything of the profile except the cross-customer RFM scores."""
     txns = exclude_future(transactions, "is_transaction_in_future")
     ixs = exclude_future(interactions, "is_interaction_in_future")
-    joined = join_customer_rollups(
+    joined = _joined_rollups(
         customers, R.product_holdings(enrollments), R.transaction_rollup(txns, cfg),
         R.interaction_rollup(ixs, cfg),
     )

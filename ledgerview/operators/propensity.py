@@ -164,9 +164,10 @@ RFM_CLUSTER_FEATURES = ["log_recency", "log_frequency", "log_monetary", "total_p
 def rfm_cluster_features(profile: DataFrame) -> DataFrame:
     return profile.select(
         "customer_id",
-        F.log1p(F.col("days_since_last_activity").cast("double")).alias("log_recency"),
+        # Activity after the report date gives negative days, for which no logarithm exists.
+        F.asinh(F.col("days_since_last_activity").cast("double")).alias("log_recency"),
         F.log1p(F.col("total_transactions").cast("double")).alias("log_frequency"),
-        F.log1p(F.coalesce("total_transaction_value", F.lit(0.0))).alias("log_monetary"),
+        F.log1p("total_transaction_value").alias("log_monetary"),
         F.col("total_products").cast("double").alias("total_products"),
         F.col("has_credit_card").cast("double").alias("has_cc"),
         F.col("has_savings").cast("double").alias("has_sv"),

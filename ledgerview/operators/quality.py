@@ -29,9 +29,17 @@ def check_not_null(df: DataFrame, table_name: str, columns: list[str]) -> DataFr
     return long.select(F.lit(table_name).alias("table_name"), "column_name", F.col("null_rows").cast("bigint"))
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
+def column_contents(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
+    """How full and how varied each column is: ``table_name, column_name, row_count,
+    filled_rows, distinct_values``. Text is compared exactly."""
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("v"))
+    # One row per different value first, so that a common one is counted where it lies.
+    counts = values.groupBy("v.column_name", "v.value").agg(F.count("*").alias("n"))
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled_rows"),
+        F.count("value").alias("distinct_values"))
+    return found.select(F.lit(table_name).alias("table_name"), "*")
 
 
 # ---------------------------------------------------------------- unique
@@ -90,16 +98,18 @@ def check_relationships(
 
 
 # ---------------------------------------------------------------- range / expression
+def out_of_range(column: str, lo=None, hi=None) -> Column:
+    """Whether a value lies outside inclusive bounds."""
+    c = F.col(column)
+    bounds = [c < lo] if lo is not None else []
+    bounds += [c > hi] if hi is not None else []
+    return reduce(Column.__or__, bounds, F.lit(False))
+
+
 def check_range(df: DataFrame, id_col: str, column: str, lo=None, hi=None) -> DataFrame:
     """Values outside inclusive bounds (NULL passes): ``id, column_name, value``."""
-    c = F.col(column)
-    cond = F.lit(False)
-    if lo is not None:
-        cond = cond | (c < lo)
-    if hi is not None:
-        cond = cond | (c > hi)
-    return df.where(cond).select(
-        id_col, F.lit(column).alias("column_name"), c.cast("double").alias("value")
+    return df.where(out_of_range(column, lo, hi)).select(
+        id_col, F.lit(column).alias("column_name"), F.col(column).cast("double").alias("value")
     )
 
 
@@ -245,20 +255,29 @@ def check_row_counts(customers: DataFrame, profile: DataFrame) -> DataFrame:
     return counts.where(F.col("current_customers_count") != F.col("profile_count"))
 
 
+def active_flag_is_wrong(active_window_days: int) -> Column:
+    """Active although the last activity is outside the window."""
+    return F.col("is_active_customer") & (F.col("days_since_last_activity") > active_window_days)
+
+
 def check_active_flag(profile: DataFrame, active_window_days: int = 90) -> DataFrame:
     """Customers marked active whose last activity is outside the window."""
-    return profile.where(
-        F.col("is_active_customer") & (F.col("days_since_last_activity") > active_window_days)
-    ).select("customer_id", "is_active_customer", "days_since_last_activity")
+    return profile.where(active_flag_is_wrong(active_window_days)).select(
+        "customer_id", "is_active_customer", "days_since_last_activity")
 
 
 VALUE_SEGMENTS = ["Private Customer", "Priority Customer", "Mainstream Credit", "Mainstream Saver"]
 LAPSED_SEGMENTS = ["At Risk", "Hibernate", "Churned"]
 
 
-def check_segment_lifecycle(profile: DataFrame) -> DataFrame:
-    """Inactive customers in a value segment, or active ones in a lapsed segment."""
+def segment_contradicts_activity() -> Column:
+    """An inactive customer in a value segment, or an active one in a lapsed segment."""
     s, a = F.col("customer_segment"), F.col("is_active_customer")
-    return profile.where((~a & s.isin(*VALUE_SEGMENTS)) | (a & s.isin(*LAPSED_SEGMENTS))).select(
+    return (~a & s.isin(*VALUE_SEGMENTS)) | (a & s.isin(*LAPSED_SEGMENTS))
+
+
+def check_segment_lifecycle(profile: DataFrame) -> DataFrame:
+    """Customers whose segment contradicts their active flag."""
+    return profile.where(segment_contradicts_activity()).select(
         "customer_id", "customer_segment", "lifecycle_stage", "is_active_customer"
     )

@@ -126,13 +126,9 @@ def quality_suite(tables: dict[str, DataFrame], cfg: RunConfig,
             accepted(G, "customer_profile", "lifecycle_stage", STAGES),
             accepted(G, "customer_profile", "age_band", AGE_BANDS),
             accepted(G, "customer_profile", "gender", ["Male", "Female", "Unknown"]),
-            CountCheck(G, "range", "customer_profile", "total_products", F.col("total_products") < 0),
-            CountCheck(G, "range", "customer_profile", "total_credit_limit", F.col("total_credit_limit") < 0),
-            CountCheck(G, "active_flag", "customer_profile", "is_active_customer",
-                       F.col("is_active_customer") & (F.col("days_since_last_activity") > cfg.active_window_days)),
-            CountCheck(G, "segment_lifecycle", "customer_profile", "customer_segment",
-                       (~F.col("is_active_customer") & F.col("customer_segment").isin(*Q.VALUE_SEGMENTS))
-                       | (F.col("is_active_customer") & F.col("customer_segment").isin(*Q.LAPSED_SEGMENTS))),
+            *[CountCheck(G, "range", "customer_profile", c, Q.out_of_range(c, lo)) for c, lo in Q.PROFILE_RANGE_RULES],
+            CountCheck(G, "active_flag", "customer_profile", "is_active_customer", Q.active_flag_is_wrong(cfg.active_window_days)),
+            CountCheck(G, "segment_lifecycle", "customer_profile", "customer_segment", Q.segment_contradicts_activity()),
         ]
         checks += [CountCheck(G, f"expression:{name}", "customer_profile", name, ~F.coalesce(pred, F.lit(True)))
                    for name, pred in rules.items()]

@@ -20,7 +20,8 @@ def segment_overview(profile: DataFrame) -> DataFrame:
     """
     agg = profile.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.avg("tenure_years").alias("_tenure"),
+        F.sum((F.col("tenure_years") * 100).cast("bigint")).alias("_tenure"),
+        F.count("tenure_years").alias("_tenures"),
         F.avg("total_transaction_value").alias("_value"),
         F.avg("total_credit_limit").alias("_limit"),
         F.avg("rfm_total_score").alias("_rfm"),
@@ -32,7 +33,8 @@ def segment_overview(profile: DataFrame) -> DataFrame:
         "customer_segment",
         "customers",
         _pct(F.col("customers"), book, 2).alias("pct_of_book"),
-        F.round(F.col("_tenure"), 2).cast("double").alias("avg_tenure_years"),
+        # In whole hundredths, so the mean is rounded only once.
+        F.expr("sign(_tenure) * ((2 * abs(_tenure) + _tenures) div (2 * _tenures)) / 100").alias("avg_tenure_years"),
         F.round(F.col("_value"), 2).alias("avg_txn_value"),
         F.round(F.col("_limit"), 2).alias("avg_credit_limit"),
         F.round(F.col("_rfm"), 2).alias("avg_rfm"),

@@ -7,7 +7,9 @@ house account, say) is reduced on each mapper before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerview.config import RunConfig
@@ -90,11 +92,20 @@ def _balance_aggs():
     return [F.avg(b).alias("avg_balance"), F.min(b).alias("min_balance"), F.max(b).alias("max_balance")]
 
 
+def transaction_order() -> Column:
+    """Event time, then id, as one whole number; NULLs come first.
+
+    A number has a fixed width, so an aggregate that compares it stays a hash aggregate; with
+    a struct, Spark would sort all transactions.
+    """
+    time = F.coalesce(F.unix_micros("transaction_ts"), F.lit(-(1 << 60))).cast("decimal(19,0)")
+    number = F.coalesce(F.col("transaction_id").cast("decimal(20,0)") + F.lit(Decimal((1 << 63) + 1)), F.lit(Decimal(0)))
+    return (time * F.lit(Decimal(10) ** 18 * 20) + number).cast("decimal(38,0)")
+
+
 def _latest_balance_agg():
     # Balance of the latest transaction; ties on time go to the highest id.
-    return F.max_by(
-        F.col("closing_balance"), F.struct(F.col("transaction_ts"), F.col("transaction_id"))
-    ).alias("current_balance")
+    return F.max_by("closing_balance", transaction_order()).alias("current_balance")
 
 
 def transaction_flows(txns: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ delivered batch: report date 2025-07-01 and run time 2025-07-10 12:00 UTC.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from ledgerview.operators.scoring import rfm_scores_approx as _rfm_scores_approx
 from ledgerview.operators.joins import filter_by_keys
 from ledgerview.plans import pipeline as PL
 from ledgerview.plans.state import BankState
-from ledgerview.schemas import ACCEPTED_VALUES, EXTRACT_TYPES, PROFILE_COLUMNS
+from ledgerview.schemas import ACCEPTED_VALUES, EXTRACT_TYPES, HISTORY_OF, PROFILE_COLUMNS
 from ledgerview.session import ensure_utc
 from ledgerview.sources import extracts as EX
 from ledgerview.sources.storage import Warehouse, new_location, write_clustered, write_partitioned
@@ -44,11 +45,10 @@ _STATES: dict[tuple, BankState] = {}
 
 
 def _input_fingerprint(spark: SparkSession, root: str) -> tuple:
-    """Changes with the name, size or time of any data file behind the history tables.
-    Tasks hash what they read, so no list of files reaches the driver."""
-    file = [f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")]
-    files = [spark.read.parquet(table_path(root, n)).select(F.xxhash64(F.lit(n), *file).alias("file"))
-             for n in PL.HISTORY_TABLES]
+    """Changes with the name, size or time of any data file behind the history tables. Only
+    the files are listed; nothing in them is read."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(root, n)).select(
+        F.xxhash64(F.lit(n), "path", "length", "modificationTime").alias("file")) for n in PL.HISTORY_TABLES]
     every = reduce(DataFrame.unionByName, files)
     return tuple(every.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first())
 
@@ -369,47 +369,61 @@ def valid_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def extract_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Every row of the four extracts that cannot be loaded, with the first bad field."""
+    """Every row of the four extracts that cannot be loaded, with the first bad field, read
+    back from the quarantine table they were written to."""
     ensure_utc(spark)
-    return EX.extract_validation({n: _raw_extract(spark, root, n) for n in EXTRACT_TYPES})
+    wh = new_warehouse(spark)
+    for name in EXTRACT_TYPES:
+        wh.append_quarantine(name, EX.quarantine_rows(EX.parse_extract(_raw_extract(spark, root, name), name), name))
+    return wh.read_quarantine()
+
+
+def _landed(spark: SparkSession, root: str, extract: str, batch: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Append what ``batch`` makes of an extract's valid rows and its history to that history,
+    and read the new rows back."""
+    ensure_utc(spark)
+    wh, table = Warehouse(spark, new_location(spark, "warehouse"), history_root=root), HISTORY_OF[extract]
+    wh.append_history(table, batch(valid_extract(spark, root, extract), wh.read_history(table)))
+    return wh.read_landed(table)
 
 
 def land_customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the delivery run appends to the customer snapshot history."""
-    s = state(spark, root)
-    return L.land_customer_snapshot(valid_extract(spark, root, "customer_extract"), s.customer_snapshots, s.cfg)
+    """The delivery run's customer snapshot, appended to history once per day."""
+    return _landed(spark, root, "customer_extract", lambda valid, history: L.land_customer_snapshot(valid, history, DELIVERY_RUN))
+
+
+def _landed_from_mark(spark: SparkSession, root: str, extract: str) -> DataFrame:
+    table = HISTORY_OF[extract]
+    return _landed(spark, root, extract, lambda valid, history: L.land_from(
+        valid, table, L.event_mark(history, table, DELIVERY_RUN), DELIVERY_RUN))
 
 
 def land_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Rows the delivery run appends to transaction history by its high-water mark."""
-    s = state(spark, root)
-    return L.land_transactions(valid_extract(spark, root, "transaction_extract"), s.transaction_history, s.cfg)
+    return _landed_from_mark(spark, root, "transaction_extract")
 
 
 def land_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Rows the delivery run appends to interaction history by its day mark."""
-    s = state(spark, root)
-    return L.land_interactions(valid_extract(spark, root, "interaction_extract"), s.interaction_history, s.cfg)
+    return _landed_from_mark(spark, root, "interaction_extract")
 
 
 def land_enrollments(spark: SparkSession, root: str) -> DataFrame:
     """Rows the delivery run appends to enrollment history by its day mark."""
-    s = state(spark, root)
-    return L.land_enrollments(valid_extract(spark, root, "enrollment_extract"), s.enrollment_history, s.cfg)
+    return _landed_from_mark(spark, root, "enrollment_extract")
 
 
 def backfill_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Transaction extract rows re-landed from an explicit start, ignoring the mark."""
-    s = state(spark, root)
-    return L.backfill_from(valid_extract(spark, root, "transaction_extract"), "transaction_history",
-                           BACKFILL_START, s.cfg)
+    """Transaction extract rows landed again from an explicit start, ignoring the mark."""
+    return _landed(spark, root, "transaction_extract", lambda valid, history: L.land_from(
+        valid, "transaction_history", BACKFILL_START, DELIVERY_RUN))
 
 
 def missed_extract_rows(spark: SparkSession, root: str) -> DataFrame:
     """Extract transactions the high-water landing would skip and history lacks."""
     s = state(spark, root)
     valid = valid_extract(spark, root, "transaction_extract")
-    mark = L.timestamp_mark(s.transaction_history, "transaction_ts", s.cfg)
+    mark = L.event_mark(s.transaction_history, "transaction_history", s.cfg)
     ts = F.col("transaction_date")
     skipped = valid.where(ts.isNull() | (ts < CS.ts_literal(mark))).select(
         "transaction_id", ts.alias("transaction_ts")
@@ -524,10 +538,6 @@ def _extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: _raw_extract(spark, root, n) for n in EXTRACT_TYPES}
 
 
-def _history(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, root, n) for n in PL.HISTORY_TABLES}
-
-
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in a new folder under the session's shared checkpoint folder."""
     return Warehouse(spark, new_location(spark, "warehouse"))
@@ -539,6 +549,19 @@ def initial_build(spark: SparkSession, root: str) -> DataFrame:
     return PL.initial_build(spark, new_warehouse(spark), _extracts(spark, root), DELIVERY_RUN)
 
 
+def column_contents_of_delivery(spark: SparkSession, delivery: str) -> DataFrame:
+    """How full and how varied each history column is after a first load from delimited files,
+    which lie in ``delivery`` in one folder per extract."""
+    ensure_utc(spark)
+    wh = new_warehouse(spark)
+    extracts = {name: EX.read_delimited_extract(spark, f"{delivery}/{name}", name) for name in EXTRACT_TYPES}
+    PL.land_layer(wh, extracts, DELIVERY_RUN, PL.new_run_id(DELIVERY_RUN))
+    renamed = {"transaction_date": "transaction_ts"}
+    return reduce(DataFrame.unionByName, [
+        Q.column_contents(wh.read_history(HISTORY_OF[extract]), HISTORY_OF[extract], [
+            renamed.get(c, c) for c, _ in declared]) for extract, declared in EXTRACT_TYPES.items()])
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Current state and profile rebuilt from the history tables alone; row counts
     of the rebuilt tables, read back."""

@@ -10,6 +10,7 @@ is never double-counted.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import replace
 from functools import reduce
@@ -17,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerview.config import UTC, RunConfig
+from ledgerview.config import UTC, RunConfig, epoch_micros
 from ledgerview.operators import landing as L
 from ledgerview.operators.current_state import CURRENT_RULES, build_current
 from ledgerview.operators.dedup import latest_per_key
@@ -25,9 +26,9 @@ from ledgerview.operators.profile import customer_profile
 from ledgerview.operators.quality import enforce_schema_contract
 from ledgerview.operators.quality_suite import quality_suite
 from ledgerview.schemas import HISTORY_OF, PROFILE_COLUMNS
-from ledgerview.session import ensure_utc
+from ledgerview.session import checkpoint_dir, ensure_utc
 from ledgerview.sources import extracts as EX
-from ledgerview.sources.storage import Warehouse, write_partitioned
+from ledgerview.sources.storage import Warehouse, range_width
 
 HISTORY_TABLES = ["customer_snapshots", "enrollment_history", "interaction_history", "transaction_history"]
 CURRENT_TABLES = list(CURRENT_RULES)
@@ -43,9 +44,11 @@ def land_layer(wh: Warehouse, extracts: dict[str, DataFrame], cfg: RunConfig, ru
     """Quarantine invalid rows and append each extract's batch to its history.
 
     An empty history takes every valid row (the first load is unfiltered);
-    otherwise the high-water marks (or explicit backfill starts) decide.
+    otherwise the high-water marks (or explicit backfill starts) decide. The journal keeps
+    the marks.
     """
-    backfill_start = backfill_start or {}
+    starts = dict(backfill_start or {})
+    marks = {}
     for extract, raw in extracts.items():
         parsed = EX.parse_extract(raw, extract)
         wh.append_quarantine(extract, EX.quarantine_rows(parsed, extract))
@@ -53,10 +56,15 @@ def land_layer(wh: Warehouse, extracts: dict[str, DataFrame], cfg: RunConfig, ru
         valid = EX.valid_rows(parsed, extract)
         if not wh.has_history(table):
             batch = L.land_typed(valid, table, cfg)
+        elif table == "customer_snapshots":
+            batch = L.land_customer_snapshot(valid, wh.read_history(table), cfg)
         else:
-            batch = L.land_history(valid, table, wh.read_history(table), cfg, backfill_start.get(table))
+            start = starts.get(table) or L.event_mark(wh.read_history(table), table, cfg)
+            batch = L.land_from(valid, table, start, cfg)
+            at = start if isinstance(start, dt.datetime) else dt.datetime.combine(start, dt.time(), UTC)
+            marks[table] = epoch_micros(at)
         wh.append_history(table, batch)
-    wh.commit(run_id, "history", cfg.run_ts, cfg.stamp)
+    wh.commit(run_id, "history", cfg.run_ts, cfg.stamp, detail={"marks": marks})
 
 
 def merge_current(history: DataFrame, current: DataFrame | None, table: str, cfg: RunConfig) -> DataFrame:
@@ -74,29 +82,48 @@ def merge_current(history: DataFrame, current: DataFrame | None, table: str, cfg
     return L.upsert_by_key(current, changes, key)
 
 
+# Files of a current-state table are sorted by these columns.
+FILE_ORDER = {
+    "current_customers": ["customer_id"],
+    "current_enrollments": ["customer_id", "enrollment_date"],
+    "current_interactions": ["customer_id", "interaction_date"],
+    "current_transactions": ["customer_id", "transaction_date"],
+}
+
+
+def refresh_current(wh: Warehouse, table: str, cfg: RunConfig, run_id: str, full: bool) -> tuple[str, dict]:
+    """Write a current-state table anew, or merge what has landed since its newest update. A
+    merge reads and writes only the ranges that hold a changed key."""
+    source, key, rule = CURRENT_RULES[table]
+    history, stored = wh.read_history(source), wh.stored_table(table)
+    if full or stored is None:
+        width = range_width(history, key)
+        return wh.write_current(table, build_current(table, history, cfg), key, FILE_ORDER[table], run_id, width, whole=True)
+    mark = None if stored.newest_micros is None else L.from_micros(stored.newest_micros)
+    changes = rule(latest_per_key(L.rows_after(history, mark), key), cfg).checkpoint()
+    ranges = [r[0] for r in changes.select(F.expr(f"{key} div {stored.width}")).distinct().collect()]
+    merged = L.upsert_by_key(wh.read_current(table, ranges), changes, key)
+    return wh.write_current(table, merged, key, FILE_ORDER[table], run_id, stored.width, whole=False)
+
+
 def current_layer(wh: Warehouse, cfg: RunConfig, run_id: str, full: bool = False,
                   done: frozenset = frozenset()) -> None:
-    """Write a new version of each current-state table whose commit isn't among ``done``."""
+    """Bring each current-state table up to date whose commit isn't among ``done``."""
+    checkpoint_dir(wh.spark)
     for table in CURRENT_TABLES:
-        if ("current", table) in done:
-            continue
-        history = wh.read_history(CURRENT_RULES[table][0])
-        if full:
-            merged = build_current(table, history, cfg)
-        else:
-            merged = merge_current(history, wh.read_current(table), table, cfg)
-        path = wh.write_current(table, merged, run_id)
-        wh.commit(run_id, "current", cfg.run_ts, cfg.stamp, table, path)
+        if ("current", table) not in done:
+            path, detail = refresh_current(wh, table, cfg, run_id, full)
+            wh.commit(run_id, "current", cfg.run_ts, cfg.stamp, table, path, detail)
 
 
 def profile_layer(wh: Warehouse, cfg: RunConfig, run_id: str) -> None:
-    """Rebuild the profile from current state; a schema mismatch stops the write."""
+    """Rebuild the profile from current state; a schema mismatch stops the write. The profile
+    before it stays readable until the new one is complete."""
     cur = {t: wh.read_current(t) for t in CURRENT_TABLES}
     profile = customer_profile(cur["current_customers"], cur["current_enrollments"],
                                cur["current_transactions"], cur["current_interactions"], cfg)
     enforce_schema_contract(profile, PROFILE_COLUMNS)
-    write_partitioned(profile, wh.profile_path, "customer_segment")
-    wh.commit(run_id, "profile", cfg.run_ts, cfg.stamp)
+    wh.commit(run_id, "profile", cfg.run_ts, cfg.stamp, path=wh.write_profile(profile, run_id))
 
 
 def checks_layer(wh: Warehouse, cfg: RunConfig, run_id: str, layer: str) -> DataFrame:
@@ -177,6 +204,18 @@ def table_counts(wh: Warehouse, names: list[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def landing_summary(wh: Warehouse) -> DataFrame:
+    """What the latest run landed: ``table_name``, the ``mark`` it landed from (NULL for
+    snapshots and first loads) and ``landed_rows``, one row per history table."""
+    run = [r for r in wh.journal_rows() if r["step"] == "history"][-1]
+    marks = json.loads(run["detail"])["marks"]
+    stamp = F.timestamp_micros(F.lit(run["stamp_micros"]))
+    return reduce(DataFrame.unionByName, [
+        wh.read_landed(table).where(F.col("_ingested_at") == stamp).agg(F.count("*").alias("landed_rows")).select(
+            F.lit(table).alias("table_name"), F.timestamp_micros(F.lit(marks.get(table)).cast("bigint")).alias("mark"), "landed_rows")
+        for table in HISTORY_TABLES])
+
+
 # ----------------------------------------------------------------- runs
 def initial_build(spark: SparkSession, wh: Warehouse, extracts: dict[str, DataFrame], cfg: RunConfig) -> DataFrame:
     """First build from empty storage: land everything, build current state and

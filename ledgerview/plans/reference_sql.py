@@ -192,33 +192,33 @@ t AS (SELECT customer_id, {_FLOWS}, {_RECENCY}, {_LATEST_BALANCE}, {_BALANCE} FR
 i AS ({INTERACTION_ROLLUP_SQL})
 SELECT c.customer_id, c.first_name, c.last_name, c.full_name, c.email, c.mobile_e164 AS mobile, c.gender,
        c.date_of_birth, c.signup_date,
-       CASE WHEN p.total_products IS NULL THEN 0 ELSE p.total_products END AS total_products,
-       CASE WHEN p.total_products IS NULL THEN 0 ELSE p.savings_products END AS savings_products,
-       CASE WHEN p.total_products IS NULL THEN 0 ELSE p.credit_card_products END AS credit_card_products,
-       CASE WHEN p.total_products IS NULL THEN 0.0 ELSE p.total_credit_limit END AS total_credit_limit,
-       CASE WHEN p.total_products IS NULL THEN 0.0 ELSE p.max_credit_limit END AS max_credit_limit,
+       coalesce(p.total_products, 0) AS total_products,
+       coalesce(p.savings_products, 0) AS savings_products,
+       coalesce(p.credit_card_products, 0) AS credit_card_products,
+       coalesce(p.total_credit_limit, 0.0) AS total_credit_limit,
+       coalesce(p.max_credit_limit, 0.0) AS max_credit_limit,
        p.product_types_held,
-       CASE WHEN p.total_products IS NULL THEN false ELSE p.has_savings END AS has_savings,
-       CASE WHEN p.total_products IS NULL THEN false ELSE p.has_credit_card END AS has_credit_card,
-       CASE WHEN p.total_products IS NULL THEN false ELSE p.is_multi_product END AS is_multi_product,
+       coalesce(p.has_savings, false) AS has_savings,
+       coalesce(p.has_credit_card, false) AS has_credit_card,
+       coalesce(p.is_multi_product, false) AS is_multi_product,
        p.first_enrollment_date, p.last_enrollment_date,
-       CASE WHEN t.total_transactions IS NULL THEN 0 ELSE t.total_transactions END AS total_transactions,
-       CASE WHEN t.total_transactions IS NULL THEN 0 ELSE t.credit_transactions END AS credit_transactions,
-       CASE WHEN t.total_transactions IS NULL THEN 0 ELSE t.debit_transactions END AS debit_transactions,
-       CASE WHEN t.total_transactions IS NULL THEN 0.0 ELSE t.total_transaction_value END AS total_transaction_value,
-       CASE WHEN t.total_transactions IS NULL THEN 0.0 ELSE t.total_inflow END AS total_inflow,
-       CASE WHEN t.total_transactions IS NULL THEN 0.0 ELSE t.total_outflow END AS total_outflow,
+       coalesce(t.total_transactions, 0) AS total_transactions,
+       coalesce(t.credit_transactions, 0) AS credit_transactions,
+       coalesce(t.debit_transactions, 0) AS debit_transactions,
+       coalesce(t.total_transaction_value, 0.0) AS total_transaction_value,
+       coalesce(t.total_inflow, 0.0) AS total_inflow,
+       coalesce(t.total_outflow, 0.0) AS total_outflow,
        t.avg_transaction_value, t.max_transaction_value, t.first_transaction_date, t.last_transaction_date,
        t.days_since_last_transaction,
-       CASE WHEN t.total_transactions IS NULL THEN 0 ELSE t.txns_last_90d END AS txns_last_90d,
-       CASE WHEN t.total_transactions IS NULL THEN 0.0 ELSE t.txn_value_last_90d END AS txn_value_last_90d,
+       coalesce(t.txns_last_90d, 0) AS txns_last_90d,
+       coalesce(t.txn_value_last_90d, 0.0) AS txn_value_last_90d,
        t.current_balance, t.avg_balance, t.min_balance, t.max_balance,
-       CASE WHEN i.total_interactions IS NULL THEN 0 ELSE i.total_interactions END AS total_interactions,
-       CASE WHEN i.total_interactions IS NULL THEN 0 ELSE i.email_interactions END AS email_interactions,
-       CASE WHEN i.total_interactions IS NULL THEN 0 ELSE i.chat_interactions END AS chat_interactions,
-       CASE WHEN i.total_interactions IS NULL THEN 0 ELSE i.call_interactions END AS call_interactions,
+       coalesce(i.total_interactions, 0) AS total_interactions,
+       coalesce(i.email_interactions, 0) AS email_interactions,
+       coalesce(i.chat_interactions, 0) AS chat_interactions,
+       coalesce(i.call_interactions, 0) AS call_interactions,
        i.first_interaction_date, i.last_interaction_date, i.days_since_last_interaction,
-       CASE WHEN i.total_interactions IS NULL THEN 0 ELSE i.interactions_last_90d END AS interactions_last_90d,
+       coalesce(i.interactions_last_90d, 0) AS interactions_last_90d,
        c.is_email_invalid, c.missing_phone_number_flag
 FROM c LEFT JOIN p USING (customer_id) LEFT JOIN t USING (customer_id) LEFT JOIN i USING (customer_id)
 """
@@ -261,6 +261,7 @@ d AS (
          least(coalesce(days_since_last_transaction, 99999), coalesce(days_since_last_interaction, 99999)) AS days_since_last_activity,
          greatest(coalesce(last_transaction_date, DATE '1900-01-01'), coalesce(last_interaction_date, DATE '1900-01-01')) AS last_activity_date,
          CASE WHEN total_credit_limit > 0 AND round(total_outflow / total_credit_limit, 4) < 1000000
+               AND customer_id NOT IN (SELECT customer_id FROM ({TRANSACTION_FLOWS_SQL}) WHERE total_outflow IS NULL)
               THEN CAST(round(CAST(CAST(total_outflow / total_credit_limit AS VARCHAR) AS DECIMAL(38, 10)), 4) AS DECIMAL(10, 4)) END
            AS credit_utilisation_ratio
   FROM j),
@@ -510,6 +511,9 @@ _EXTRACT_TYPES = {
                             ("transaction_id", "bigint")],
 }
 
+_EXTRACT_KEYS = {"customer_extract": "customer_id", "enrollment_extract": "product_id",
+                 "interaction_extract": "interaction_id", "transaction_extract": "transaction_id"}
+
 _FORMS = {
     "bigint": ("-?[0-9]+", "BIGINT"),
     "double": ("-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?", "DOUBLE"),
@@ -539,15 +543,12 @@ def _ok(col: str, typ: str, key: bool) -> str:
 
 def _parsed(extract: str) -> str:
     cols = _EXTRACT_TYPES[extract]
-    bad = " ".join(
-        f"WHEN NOT {_ok(c, t, i == 0)} THEN '{c}'" for i, (c, t) in enumerate(cols)
-    )
-    bad_value = " ".join(
-        f"WHEN NOT {_ok(c, t, i == 0)} THEN \"{c}\"" for i, (c, t) in enumerate(cols)
-    )
+    key = _EXTRACT_KEYS[extract]
+    bad = " ".join(f"WHEN NOT {_ok(c, t, c == key)} THEN '{c}'" for c, t in cols)
+    bad_value = " ".join(f"WHEN NOT {_ok(c, t, c == key)} THEN \"{c}\"" for c, t in cols)
     typed = ", ".join(f'{_typed(c, t)} AS "{c}"' for c, t in cols)
     return (
-        f"SELECT {typed}, \"{cols[0][0]}\" AS _record_id, CASE {bad} END AS _bad_column, "
+        f"SELECT {typed}, \"{key}\" AS _record_id, CASE {bad} END AS _bad_column, "
         f"CASE {bad_value} END AS _bad_value FROM {extract}"
     )
 

@@ -43,10 +43,9 @@ class BankState:
         stored = {t: wh.read_current(t) for t in
                   ("current_customers", "current_enrollments", "current_interactions", "current_transactions")}
         stored = {k: v for k, v in stored.items() if v is not None}
-        try:
-            stored["customer_profile"] = wh.read_profile().select(*[c for c, _ in PROFILE_COLUMNS])
-        except Exception:  # no profile written yet
-            pass
+        profile = wh.read_profile()
+        if profile is not None:
+            stored["customer_profile"] = profile.select(*[c for c, _ in PROFILE_COLUMNS])
         return cls(spark, None, cfg, tables=history, stored=stored)
 
     def table(self, name: str) -> DataFrame:

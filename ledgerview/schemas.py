@@ -39,6 +39,14 @@ EXTRACT_TYPES: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# The column that identifies a delivered row. A row without it can't be loaded.
+EXTRACT_KEYS = {
+    "customer_extract": "customer_id",
+    "enrollment_extract": "product_id",
+    "interaction_extract": "interaction_id",
+    "transaction_extract": "transaction_id",
+}
+
 # History table each extract lands in.
 HISTORY_OF = {
     "customer_extract": "customer_snapshots",
@@ -93,25 +101,6 @@ HISTORY_COLUMNS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
-# Natural key of each history / current-state table.
-NATURAL_KEY = {
-    "customer_snapshots": "customer_id",
-    "enrollment_history": "product_id",
-    "interaction_history": "interaction_id",
-    "transaction_history": "transaction_id",
-    "current_customers": "customer_id",
-    "current_enrollments": "product_id",
-    "current_interactions": "interaction_id",
-    "current_transactions": "transaction_id",
-}
-
-CURRENT_OF = {
-    "customer_snapshots": "current_customers",
-    "enrollment_history": "current_enrollments",
-    "interaction_history": "current_interactions",
-    "transaction_history": "current_transactions",
-}
-
 # The customer profile contract: 63 columns, names and Spark SQL types, in order.
 PROFILE_COLUMNS: list[tuple[str, str]] = [
     ("customer_id", "bigint"),

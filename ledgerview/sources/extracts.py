@@ -7,61 +7,86 @@ valid rows and quarantined rows come from the same pass and no row is lost.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerview.functions.parsing import is_empty, parse_value, parses
-from ledgerview.schemas import EXTRACT_TYPES, added_columns
+from ledgerview.schemas import EXTRACT_KEYS, EXTRACT_TYPES, added_columns
 
 RAGGED_LINE = "_ragged_line"
 QUARANTINE_COLUMNS = ["source", "record_id", "bad_column", "bad_value"]
 
 
-def read_delimited_extract(spark: SparkSession, path: str, extract: str, sep: str = "|") -> DataFrame:
-    """A pipe-delimited extract with a header row, every field read as text.
+def _files_by_header(spark: SparkSession, path: str) -> list:
+    """``header, files`` for each different first line among the files at ``path``."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
 
-    Fields are kept as strings so that malformed values reach the parser and
-    quarantine instead of failing the read or silently becoming NULL. A line with
-    too few or too many fields is kept whole in ``_ragged_line``.
+
+def read_delimited_extract(spark: SparkSession, path: str, extract: str, sep: str = "|",
+                           multi_line: bool = True) -> DataFrame:
+    """A delivery of delimited UTF-8 files with header rows, every field read as text.
+
+    A field belongs to the column that its own file's header names, in any order and case, so
+    files of one delivery may differ. Declared columns that a file lacks are NULL, and columns
+    beyond them are kept. A file without the extract's key column stops the read. Fields stay text so that malformed values reach the parser and
+    quarantine instead of failing the read or silently becoming NULL. A line with too few or
+    too many fields is kept whole in ``_ragged_line``.
+
+    Quoted fields may hold separators, line breaks and doubled quotes. Without ``multi_line``
+    they can't hold line breaks, but large files are read by several tasks each.
     """
-    names = [*[c for c, _ in EXTRACT_TYPES[extract]], RAGGED_LINE]
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", RAGGED_LINE)
-        # Fields are only counted if none is skipped.
-        .option("columnPruning", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    declared = {c.lower(): c for c, _ in EXTRACT_TYPES[extract]}
+    out = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in (*declared.values(), RAGGED_LINE)]))
+    # One read for each order of columns, of which there are few.
+    for header, files in _files_by_header(spark, path):
+        fields = next(csv.reader([header.removeprefix("\ufeff").rstrip("\r")], delimiter=sep))
+        names = [declared.get(f.strip().lower(), f.strip()) for f in fields]
+        if EXTRACT_KEYS[extract] not in names:
+            raise ValueError(f"no column {EXTRACT_KEYS[extract]} in the header of {files[0]}")
+        rows = (
+            spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in (*names, RAGGED_LINE)]))
+            .option("header", True)
+            .option("sep", sep)
+            .option("escape", '"')
+            .option("lineSep", "\n")
+            .option("multiLine", multi_line)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", RAGGED_LINE)
+            # Fields are only counted if none is skipped.
+            .option("columnPruning", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv([unquote(file) for file in files])
+        )
+        out = out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def parse_extract(raw: DataFrame, extract: str) -> DataFrame:
     """Typed declared columns, columns that the delivery has beyond them as they are, and
     ``_record_id``, ``_bad_column`` and ``_bad_value``.
 
-    A field parses when it is empty or matches its declared type; the first
-    field (the key) must also be non-empty. ``_bad_column`` is NULL for a
-    valid row, else the first failing column in declared order, or ``_ragged_line``
-    for a line with too few or too many fields.
+    A field parses when it is empty or matches its declared type; the extract's key must
+    also be non-empty. ``_bad_column`` is NULL for a valid row, else the first failing
+    column in declared order, or ``_ragged_line`` for a line with too few or too many fields.
     """
     cols = EXTRACT_TYPES[extract]
-    key = cols[0][0]
+    key = EXTRACT_KEYS[extract]
     failing = []
     if RAGGED_LINE in raw.columns:
         failing.append((RAGGED_LINE, F.col(RAGGED_LINE).isNotNull()))
-    for i, (name, typ) in enumerate(cols):
+    for name, typ in cols:
         ok = parses(F.col(name), typ)
-        if i == 0:
-            ok = ok & ~is_empty(F.col(name))
-        failing.append((name, ~ok))
+        failing.append((name, ~(ok & ~is_empty(F.col(name)) if name == key else ok)))
     bad_column = reduce(lambda acc, nf: acc.when(nf[1], F.lit(nf[0])), failing[1:],
                         F.when(failing[0][1], F.lit(failing[0][0])))
     bad_value = reduce(lambda acc, nf: acc.when(nf[1], F.col(nf[0])), failing[1:],
@@ -90,9 +115,3 @@ def quarantine_rows(parsed: DataFrame, extract: str) -> DataFrame:
         F.col("_bad_column").alias("bad_column"),
         F.col("_bad_value").alias("bad_value"),
     )
-
-
-def extract_validation(raw_extracts: dict[str, DataFrame]) -> DataFrame:
-    """Every invalid row of every extract, in one result."""
-    frames = [quarantine_rows(parse_extract(df, name), name) for name, df in raw_extracts.items()]
-    return reduce(lambda a, b: a.unionByName(b), frames)

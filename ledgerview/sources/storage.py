@@ -3,40 +3,53 @@
 Layout under a warehouse root (a folder on shared storage):
 
 * ``history/<table>``: append-only Parquet, one new set of files per run.
-* ``current/<table>/<run_id>``: each merge writes a complete new version
-  and never overwrites the version it reads.
-* ``profile``: the customer profile, overwritten in full, partitioned by
-  ``customer_segment``.
+* ``_columns/<table>``: the columns that deliveries brought beyond the declared ones.
+* ``current/<table>/<run_id>``: current state lies in ranges of its key. A merge writes
+  the ranges that it changes anew, and never over a version that may be read.
+* ``profile/<run_id>``: the customer profile of a run, partitioned by ``customer_segment``.
 * ``quarantine/<extract>``: invalid extract rows, appended per run.
 * ``quality/<run_id>``: the quality-suite results of a run.
-* ``_journal``: one JSON row per committed step of a run. It records which
-  current-state version is live and lets an interrupted run resume after
-  its last committed layer.
+* ``_journal``: one JSON row per committed step of a run. It records which folders are
+  live and lets an interrupted run resume after its last committed layer. A run that stops
+  while it writes leaves the earlier version readable.
+
+Folders that are no longer live stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerview.config import UTC, epoch_micros
-from ledgerview.schemas import HISTORY_COLUMNS, added_columns, struct_of
+from ledgerview.schemas import EXTRACT_TYPES, HISTORY_COLUMNS, added_columns, struct_of
 from ledgerview.session import checkpoint_dir, prepare_writes
 
 JOURNAL_SCHEMA = (
     "run_id string, seq bigint, step string, table_name string, path string, "
-    "run_ts_micros bigint, stamp_micros bigint, committed_at_micros bigint"
+    "run_ts_micros bigint, stamp_micros bigint, committed_at_micros bigint, detail string"
 )
 
+# Current state is stored in ranges of about so many keys each.
+KEYS_PER_RANGE = 20_000_000
+RANGE = "_range"
+
 
-def read_with_added_columns(spark: SparkSession, path: str, declared: list[tuple[str, str]]) -> DataFrame:
-    """A Parquet table whose newer files may hold more columns than the declared ones. These
-    come last, and are NULL for rows of older files."""
-    rows = spark.read.option("mergeSchema", True).parquet(path)
-    return rows.select(*[c for c, _ in declared], *added_columns(rows.columns, declared))
+@dataclass(frozen=True)
+class StoredTable:
+    """A current-state table as last committed."""
+
+    schema: T.StructType
+    width: int
+    newest_micros: int | None
+    folders: dict[int, str]
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
@@ -92,8 +105,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, history_root: str | None = None):
         """``history_root``, when given, is a folder of existing history tables
-        (``<table>.parquet``) read in place and never written: enough for a
-        full refresh, which only reads history."""
+        (``<table>.parquet``). They are read where they lie and never written; rows that land
+        are stored under ``root`` and read together with them."""
         prepare_writes(spark)
         self.spark = spark
         self.root = root.rstrip("/")
@@ -101,36 +114,26 @@ class Warehouse:
         self._journal_cache: list | None = None
 
     # ---- locations
-    def history_path(self, table: str) -> str:
-        if self.history_root:
-            return f"{self.history_root}/{table}.parquet"
+    def landed_path(self, table: str) -> str:
         return f"{self.root}/history/{table}"
 
-    def current_path(self, table: str, run_id: str) -> str:
-        return f"{self.root}/current/{table}/{run_id}"
-
-    @property
-    def profile_path(self) -> str:
-        return f"{self.root}/profile"
-
     def quarantine_path(self, extract: str) -> str:
         return f"{self.root}/quarantine/{extract}"
 
     def quality_path(self, run_id: str) -> str:
         return f"{self.root}/quality/{run_id}"
 
-    @property
-    def journal_path(self) -> str:
-        return f"{self.root}/_journal"
-
     # ---- journal
-    def journal(self) -> DataFrame:
+    def _rows_or_none(self, path: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(JOURNAL_SCHEMA).json(self.journal_path)
+            return self.spark.read.schema(schema).json(path)
         except AnalysisException as error:
             if not is_missing(error):
                 raise
-            return self.spark.createDataFrame([], JOURNAL_SCHEMA)
+            return self.spark.createDataFrame([], schema)
+
+    def journal(self) -> DataFrame:
+        return self._rows_or_none(f"{self.root}/_journal", JOURNAL_SCHEMA)
 
     def journal_rows(self) -> list:
         """The journal is a handful of rows per run, so it is read on the driver
@@ -141,34 +144,49 @@ class Warehouse:
         return self._journal_cache
 
     def commit(self, run_id: str, step: str, run_ts: dt.datetime, stamp: dt.datetime,
-               table_name: str | None = None, path: str | None = None) -> None:
+               table_name: str | None = None, path: str | None = None, detail: dict | None = None) -> None:
         rows = self.journal_rows()
         seq = (rows[-1]["seq"] if rows else 0) + 1
         now = epoch_micros(dt.datetime.now(tz=UTC))
-        row = (run_id, seq, step, table_name, path, epoch_micros(run_ts), epoch_micros(stamp), now)
-        self.spark.createDataFrame([row], JOURNAL_SCHEMA).coalesce(1).write.mode("append").json(self.journal_path)
-        rows.append(dict(zip(["run_id", "seq", "step", "table_name", "path", "run_ts_micros",
-                              "stamp_micros", "committed_at_micros"], row)))
-
-    def live_current(self) -> dict[str, str]:
-        """Path of the latest committed version of each current-state table."""
-        live = {}
-        for r in self.journal_rows():
-            if r["step"] == "current" and r["table_name"]:
-                live[r["table_name"]] = r["path"]
-        return live
+        row = (run_id, seq, step, table_name, path, epoch_micros(run_ts), epoch_micros(stamp), now,
+               None if detail is None else json.dumps(detail))
+        frame = self.spark.createDataFrame([row], JOURNAL_SCHEMA)
+        frame.coalesce(1).write.mode("append").json(f"{self.root}/_journal")
+        rows.append(dict(zip(frame.columns, row)))
+
+    # ---- history
+    def added_types(self, table: str) -> dict[str, str]:
+        """Name and type of each column that a delivery brought beyond the declared ones."""
+        rows = self._rows_or_none(f"{self.root}/_columns/{table}", "name string, type string").collect()
+        return {r["name"]: r["type"] for r in rows}
+
+    def _history_paths(self, table: str) -> list[str]:
+        landed = self.landed_path(table)
+        if not self.history_root:
+            return [landed]
+        try:
+            self.spark.read.schema(struct_of(HISTORY_COLUMNS[table])).parquet(landed)
+        except AnalysisException as error:  # nothing has landed here yet
+            if not is_missing(error):
+                raise
+            return [f"{self.history_root}/{table}.parquet"]
+        return [f"{self.history_root}/{table}.parquet", landed]
 
-    # ---- reads
     def read_history(self, table: str) -> DataFrame:
         """A history table; one that can't be read stops the run before it writes anything."""
-        if self.history_root:
-            return self.spark.read.parquet(self.history_path(table)).select(
-                *[c for c, _ in HISTORY_COLUMNS[table]])
-        return self.spark.read.schema(struct_of(HISTORY_COLUMNS[table])).parquet(self.history_path(table))
+        return self.spark.read.schema(struct_of(HISTORY_COLUMNS[table])).parquet(*self._history_paths(table))
 
     def read_history_with_added_columns(self, table: str) -> DataFrame:
-        """A history table with the columns that deliveries brought beyond the declared ones."""
-        return read_with_added_columns(self.spark, self.history_path(table), HISTORY_COLUMNS[table])
+        """A history table with the columns that deliveries brought beyond the declared ones,
+        NULL for rows that landed without them."""
+        schema = struct_of(HISTORY_COLUMNS[table])
+        for name, kind in self.added_types(table).items():
+            schema = schema.add(name, kind)
+        return self.spark.read.schema(schema).parquet(*self._history_paths(table))
+
+    def read_landed(self, table: str) -> DataFrame:
+        """The rows of a history table that landed in this warehouse."""
+        return self.spark.read.schema(struct_of(HISTORY_COLUMNS[table])).parquet(self.landed_path(table))
 
     def has_history(self, table: str) -> bool:
         """False before the first load, the one time when a missing table is expected."""
@@ -179,50 +197,92 @@ class Warehouse:
                 raise
             return False
 
-    def read_current(self, table: str) -> DataFrame | None:
-        path = self.live_current().get(table)
-        return None if path is None else self.spark.read.parquet(path)
-
-    def read_quality(self, run_id: str) -> DataFrame:
-        """The quality-suite results a run stored, one row per check and layer."""
-        return self.spark.read.parquet(self.quality_path(run_id))
-
-    def read_profile(self) -> DataFrame:
-        return self.spark.read.parquet(self.profile_path)
-
-    # ---- writes
     def append_history(self, table: str, batch: DataFrame) -> None:
-        if self.history_root:
-            raise PermissionError(f"history under {self.history_root} is read in place and never written")
+        """Append rows to a history table. Columns beyond the declared ones widen it; one that
+        it already has keeps its name and type."""
         declared = HISTORY_COLUMNS[table]
-        rows = batch.select(*[c for c, _ in declared], *added_columns(batch.columns, declared))
-        rows.write.mode("append").parquet(self.history_path(table))
+        known = {name.lower(): (name, kind) for name, kind in self.added_types(table).items()}
+        new = [(c, batch.schema[c].dataType.simpleString()) for c in added_columns(batch.columns, declared) if c.lower() not in known]
+        if new:
+            # Written before the rows, so that no stored value is ever without its column.
+            self.spark.createDataFrame(new, "name string, type string").coalesce(1).write.mode("append").json(
+                f"{self.root}/_columns/{table}")
+            known |= {name.lower(): (name, kind) for name, kind in new}
+        added = [F.col(c).cast(known[c.lower()][1]).alias(known[c.lower()][0]) for c in added_columns(batch.columns, declared)]
+        batch.select(*[c for c, _ in declared], *added).write.mode("append").parquet(self.landed_path(table))
+
+    # ---- current state
+    def stored_table(self, table: str) -> StoredTable | None:
+        """What is live of a current-state table: for each range the latest committed folder."""
+        found = None
+        for r in self.journal_rows():
+            if r["step"] == "current" and r["table_name"] == table and r["detail"]:
+                d = json.loads(r["detail"])
+                folders = {} if d["whole"] or found is None else dict(found.folders)
+                folders |= {n: f"{r['path']}/{RANGE}={n}" for n in d["ranges"]}
+                newest = [m for m in (d["newest_micros"], None if d["whole"] or found is None else found.newest_micros) if m is not None]
+                found = StoredTable(T.StructType.fromJson(d["schema"]), d["width"], max(newest, default=None), folders)
+        return found
+
+    def read_current(self, table: str, ranges: list[int] | None = None) -> DataFrame | None:
+        """A current-state table, or only some ranges of it. None before it is first built."""
+        stored = self.stored_table(table)
+        if stored is None:
+            return None
+        folders = [path for n, path in stored.folders.items() if ranges is None or n in ranges]
+        if not folders:
+            return self.spark.createDataFrame([], stored.schema)
+        return self.spark.read.schema(stored.schema).parquet(*folders)
+
+    def write_current(self, table: str, rows: DataFrame, key: str, order: list[str], run_id: str,
+                      width: int, whole: bool) -> tuple[str, dict]:
+        """Write a whole current-state table, or the ranges that ``rows`` lie in.
+
+        Inside a range, rows are split and sorted by ``order``, so each file covers few of its
+        values. Returns what ``commit`` needs to make the new folders live.
+        """
+        path = f"{self.root}/current/{table}/{run_id}"
+        (rows.withColumn(RANGE, F.expr(f"{key} div {width}")).repartitionByRange(RANGE, *order)
+         .sortWithinPartitions(RANGE, *order).write.mode("overwrite").partitionBy(RANGE).parquet(path))
+        written = self.spark.read.schema(T.StructType([rows.schema["updated_at"], T.StructField(RANGE, T.LongType())])).parquet(path)
+        newest = {r[0]: r[1] for r in written.groupBy(RANGE).agg(F.max(F.unix_micros("updated_at"))).collect()}
+        return path, {"whole": whole, "width": width, "ranges": sorted(newest), "schema": rows.schema.jsonValue(),
+                      "newest_micros": max((m for m in newest.values() if m is not None), default=None)}
+
+    # ---- profile
+    def write_profile(self, profile: DataFrame, run_id: str) -> str:
+        path = f"{self.root}/profile/{run_id}"
+        write_partitioned(profile, path, "customer_segment")
+        return path
+
+    def read_profile(self) -> DataFrame | None:
+        """The profile of the latest run that finished writing one. None before the first."""
+        paths = [r["path"] for r in self.journal_rows() if r["step"] == "profile"]
+        return self.spark.read.parquet(paths[-1]) if paths else None
 
+    # ---- quarantine and checks
     def append_quarantine(self, extract: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.quarantine_path(extract))
 
     def read_quarantine(self) -> DataFrame:
-        frames = []
-        for extract in ("customer_extract", "enrollment_extract", "interaction_extract", "transaction_extract"):
+        schema = "source string, record_id string, bad_column string, bad_value string"
+        out = self.spark.createDataFrame([], schema)
+        for extract in EXTRACT_TYPES:
             try:
-                frames.append(self.spark.read.parquet(self.quarantine_path(extract)))
+                out = out.unionByName(self.spark.read.schema(schema).parquet(self.quarantine_path(extract)))
             except AnalysisException as error:  # that extract may never have been landed
                 if not is_missing(error):
                     raise
-        if not frames:
-            return self.spark.createDataFrame([], "source string, record_id string, bad_column string, bad_value string")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
         return out
 
-    def write_current(self, table: str, df: DataFrame, run_id: str) -> str:
-        path = self.current_path(table, run_id)
-        df.write.mode("overwrite").parquet(path)
-        return path
+    def read_quality(self, run_id: str) -> DataFrame:
+        """The quality-suite results a run stored, one row per check and layer."""
+        return self.spark.read.parquet(self.quality_path(run_id))
+
 
-    def import_history(self, tables: dict[str, DataFrame]) -> None:
-        """Adopt existing history tables (for example from another system) as this
-        warehouse's history, unchanged."""
-        for name, df in tables.items():
-            self.append_history(name, df)
+def range_width(keys: DataFrame, key: str) -> int:
+    """How wide ranges of ``key`` must be to hold about ``KEYS_PER_RANGE`` different keys. A few
+    keys far from the others get ranges of their own."""
+    r = keys.agg(F.percentile_approx(key, [0.01, 0.99]).alias("ends"), F.approx_count_distinct(key).alias("n")).first()
+    low, high = r["ends"] or (0, 0)
+    return max(1, (high - low + 1) * KEYS_PER_RANGE // max(1, r["n"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerview.schemas import EXTRACT_TYPES, HISTORY_COLUMNS
+from ledgerview.schemas import EXTRACT_TYPES, HISTORY_COLUMNS, added_columns
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,14 +12,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A history or extract table with its declared columns in declared order.
-
-    Selecting the declared columns lets Catalyst prune every other column at
-    the scan.
-    """
+    """A history table with its declared columns, or an extract with those and then the columns
+    that the delivery adds. What a job doesn't use is pruned at the scan."""
     df = spark.read.parquet(table_path(root, name))
     if name in HISTORY_COLUMNS:
         return df.select(*[c for c, _ in HISTORY_COLUMNS[name]])
     if name in EXTRACT_TYPES:
-        return df.select(*[c for c, _ in EXTRACT_TYPES[name]])
+        return df.select(*[c for c, _ in EXTRACT_TYPES[name]], *added_columns(df.columns, EXTRACT_TYPES[name]))
     return df

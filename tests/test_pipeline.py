@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import landing as L
 from ledgerview.plans import pipeline as PL
+from ledgerview.session import checkpoint_dir
+from ledgerview.sources import storage
 from ledgerview.sources.storage import Warehouse, compact_table, write_partitioned
 
 DAY1 = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
@@ -64,7 +66,7 @@ def test_initial_build_then_same_day_rerun(spark, scratch_dir):
     assert again["interaction_history"] == 3
     for t in ("current_customers", "current_enrollments", "current_interactions", "current_transactions"):
         assert again[t] == first[t]
-    assert len(glob.glob(os.path.join(scratch_dir, "profile", "customer_segment=*"))) >= 1
+    assert len(glob.glob(os.path.join(scratch_dir, "profile", "*", "customer_segment=*"))) >= 1
 
 
 def test_next_day_change_and_removal(spark, scratch_dir):
@@ -122,14 +124,6 @@ def test_compaction_keeps_rows_with_fewer_files(spark, scratch_dir):
     assert sorted(out.collect()) == sorted(spark.read.parquet(src).collect())
 
 
-def test_append_new_columns_widens(spark):
-    old = spark.createDataFrame([(1, 2.0)], "transaction_id bigint, transaction_amount double")
-    batch = spark.createDataFrame([(2, 3.0, "unknown")], "transaction_id bigint, transaction_amount double, merchant_category string")
-    out = L.append_new_columns(old, batch)
-    assert out.columns == ["transaction_id", "transaction_amount", "merchant_category"]
-    assert sorted(out.collect()) == [(1, 2.0, None), (2, 3.0, "unknown")]
-
-
 def test_upsert_is_idempotent(spark):
     cur = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k bigint, v string")
     changes = spark.createDataFrame([(2, "B"), (3, "c"), (None, "N")], "k bigint, v string")
@@ -182,3 +176,80 @@ def test_a_new_column_lands_and_older_rows_read_null(spark, scratch_dir):
     rows = wh.read_history_with_added_columns("transaction_history").select("transaction_id", "category").collect()
     assert sorted(map(tuple, rows)) == [(1000, None), (1001, None), (1003, "food"), (1004, None)]
     assert "category" not in wh.read_history("transaction_history").columns
+
+
+def test_an_added_column_keeps_its_first_name_and_type(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    rows = spark.createDataFrame([(1, 2, "Savings", None, None, DAY1.run_ts)], "product_id bigint, customer_id bigint, "
+                                 "product_type string, enrollment_date date, limit double, _ingested_at timestamp")
+    for added in (F.lit("7").alias("branch"), F.lit(8).alias("Branch")):
+        wh.append_history("enrollment_history", rows.select("*", added))
+    table = wh.read_history_with_added_columns("enrollment_history")
+    assert table.columns[-1] == "branch" and sorted(r.branch for r in table.collect()) == ["7", "8"]
+
+
+def _transactions_history(spark, ids, stamp):
+    return spark.createDataFrame([(i, i % 7, i % 50, 1.0 * i, 0.0, stamp, stamp) for i in ids],
+                                 "transaction_id bigint, product_id bigint, customer_id bigint, transaction_amount double, "
+                                 "closing_balance double, transaction_ts timestamp, _ingested_at timestamp")
+
+
+def test_a_merge_rewrites_only_the_ranges_it_changes(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(storage, "KEYS_PER_RANGE", 100)
+    wh, table = Warehouse(spark, scratch_dir), "current_transactions"
+
+    def refresh(run_id):
+        path, detail = PL.refresh_current(wh, table, DAY1, run_id, full=False)
+        wh.commit(run_id, "current", DAY1.run_ts, DAY1.stamp, table, path, detail)
+        return wh.stored_table(table).folders
+
+    checkpoint_dir(spark)
+    wh.append_history("transaction_history", _transactions_history(spark, range(1000), dt.datetime(2025, 7, 1, tzinfo=UTC)))
+    before = refresh("first")
+    assert 8 <= len(before) <= 12
+    later = dt.datetime(2025, 7, 2, tzinfo=UTC)
+    wh.append_history("transaction_history", _transactions_history(spark, [505, 5000], later))
+    after = refresh("second")
+    changed = {n for n in after if after[n] != before.get(n)}
+    assert len(changed) == 2 and len(set(after) - set(before)) == 1
+    assert refresh("third") == after  # nothing new has landed
+    rows = wh.read_current(table).select("transaction_id", "updated_at").collect()
+    assert sorted(r[0] for r in rows) == [*range(1000), 5000]
+    assert {r[0] for r in rows if r[1] == later.replace(tzinfo=None)} == {505, 5000}
+
+
+def test_files_of_current_state_cover_narrow_customer_ranges(spark, scratch_dir):
+    wh, table = Warehouse(spark, scratch_dir), "current_transactions"
+    wh.append_history("transaction_history", _transactions_history(spark, range(1000), DAY1.run_ts))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path, _ = PL.refresh_current(wh, table, DAY1, "run", full=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.min("customer_id"), F.max("customer_id")).collect()
+    ends = sorted((r[1], r[2]) for r in files)
+    assert len(ends) > 4 and all(a[1] <= b[0] for a, b in zip(ends, ends[1:]))
+
+
+def test_a_profile_write_that_stops_leaves_the_old_one_readable(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    PL.initial_build(spark, wh, extracts(spark, CUSTOMERS, ENROLLMENTS, INTERACTIONS, TRANSACTIONS), DAY1).collect()
+    before = wh.read_profile().count()
+    wh.write_profile(wh.read_profile().limit(0), "stopped")  # written, but its run never committed it
+    assert Warehouse(spark, scratch_dir).read_profile().count() == before > 0
+
+
+def test_marks_can_ignore_future_dated_rows(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    landed = dt.datetime(2025, 7, 1, 2, tzinfo=UTC)
+    rows = _transactions_history(spark, [1, 2], landed).withColumn(
+        "transaction_ts", F.when(F.col("transaction_id") == 1, F.timestamp_seconds(F.lit(2_600_000_000))).otherwise(F.col("transaction_ts")))
+    wh.append_history("transaction_history", rows)
+    delivery = {"transaction_extract": extracts(spark, CUSTOMERS, ENROLLMENTS, INTERACTIONS, TRANSACTIONS)["transaction_extract"]}
+    history = wh.read_history("transaction_history")
+    assert L.event_mark(history, "transaction_history", DAY1).year == 2052
+    careful = replace(DAY1, skip_future_events=True)
+    assert L.event_mark(history, "transaction_history", careful) == landed
+    PL.land_layer(wh, delivery, careful, "run")
+    assert wh.read_history("transaction_history").count() > 2
+    assert L.event_mark(history.limit(0), "transaction_history", careful) == DAY1.empty_mark_ts

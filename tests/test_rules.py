@@ -128,19 +128,6 @@ def test_latest_balance_tie_on_time(spark):
     assert R.latest_balance(_current_txns(spark, rows)).collect()[0]["current_balance"] == 20.0
 
 
-def test_ntile_formula_matches_definition():
-    for n in range(1, 120):
-        q, r = divmod(n, 5)
-        expected = []
-        for g in range(5):
-            expected += [g + 1] * (q + 1 if g < r else q)
-        for p in range(1, n + 1):
-            qq, rr = divmod(n, 5)
-            h = rr * (qq + 1)
-            got = (p - 1) // (qq + 1) + 1 if p <= h else rr + (p - 1 - h) // max(qq, 1) + 1
-            assert got == expected[p - 1]
-
-
 @pytest.mark.parametrize("n,expected", [(7, [1, 1, 2, 2, 3, 4, 5]), (3, [1, 2, 3]), (1, [1]), (10, [1, 1, 2, 2, 3, 3, 4, 4, 5, 5])])
 def test_distributed_quintiles(spark, n, expected):
     df = spark.createDataFrame([(i, 0) for i in range(n, 0, -1)], "customer_id bigint, v int")
@@ -256,3 +243,46 @@ def test_schema_contract_blocks_mismatch(spark):
 def test_strict_parsing(spark, text, typ, expected):
     got = one_col(spark, [text]).select(parse_value(F.col("v"), typ).alias("x")).collect()[0]["x"]
     assert got == expected
+
+
+def test_rollup_defaults_for_absent_customers_and_missing_values(spark):
+    t = TS(2025, 5, 1)
+    customers = CS.current_customers(spark.createDataFrame(
+        [(i, "a", "b", None, None, None, None, None, D(2025, 7, 1), t) for i in (1, 2, 3)],
+        "customer_id bigint, first_name string, last_name string, email string, mobile string, gender string, "
+        "date_of_birth date, signup_date date, snapshot_date date, _ingested_at timestamp"))
+    # 1 has savings only, 2 a card and a transaction without an amount, 3 nothing at all.
+    accounts = spark.createDataFrame(
+        [(1, 1, "Savings", None, None), (2, 2, "Credit Card", None, 50.0)],
+        "product_id bigint, customer_id bigint, product_type string, enrollment_date date, credit_limit double")
+    txns = CS.current_transactions(_history_txns(spark, [(1, 2, 2, None, 9.0, t, t)]), CFG)
+    contacts = spark.createDataFrame([], "interaction_id bigint, customer_id bigint, interaction_type string, "
+                                         "interaction_date date, is_interaction_in_future boolean")
+    got = {r.customer_id: r for r in P.profile_base(customers, accounts, txns, contacts, CFG).collect()}
+    assert [(got[i].total_credit_limit, got[i].max_credit_limit) for i in (1, 2, 3)] == [(0, 0), (50, 50), (0, 0)]
+    assert [got[i].total_transaction_value for i in (1, 2, 3)] == [0, 0, 0]
+    assert [got[i].total_transactions for i in (1, 2, 3)] == [0, 1, 0]
+    assert (got[2].avg_transaction_value, got[2].current_balance, got[3].has_savings) == (None, 9.0, False)
+    # What left the account is unknown, so its ratio to the limit is too.
+    assert got[2].total_outflow == 0 and got[2].credit_utilisation_ratio is None
+
+
+def test_mean_tenure_is_rounded_once(spark):
+    rows = spark.createDataFrame([("A", x) for x in ("1.00", "1.00", "1.01")] + [("B", "1.00"), ("B", "1.01"), ("C", None)], "customer_segment string, t string")
+    profile = rows.select("customer_segment", F.col("t").cast("decimal(6,2)").alias("tenure_years"), *[
+        F.lit(1).alias(c) for c in ("total_transaction_value", "total_credit_limit", "rfm_total_score")], *[
+        F.lit(True).alias(c) for c in ("has_credit_card", "has_savings")])
+    got = {r.customer_segment: r.avg_tenure_years for r in REP.segment_overview(profile).collect()}
+    assert got == {"A": 1.0, "B": 1.01, "C": None}
+
+
+def test_checks_find_planted_faults(spark):
+    rows = [(1, 2, -1.0, True, 91, "Private Customer", "Active"), (2, -1, None, False, 100, "Mainstream Saver", "At Risk"),
+            (3, 0, 0.0, True, 90, "Churned", "Active"), (4, None, 5.0, False, 400, "Churned", "Churned"),
+            (5, 1, 1.0, None, None, None, None)]
+    profile = spark.createDataFrame(rows, "customer_id bigint, total_products bigint, total_credit_limit double, is_active_customer boolean, "
+                                          "days_since_last_activity int, customer_segment string, lifecycle_stage string")
+    assert sorted((r.customer_id, r.column_name, r.value) for r in Q.profile_range_checks(profile).collect()) == [
+        (1, "total_credit_limit", -1.0), (2, "total_products", -1.0)]
+    assert [r.customer_id for r in Q.check_active_flag(profile, 90).collect()] == [1]
+    assert sorted(r.customer_id for r in Q.check_segment_lifecycle(profile).collect()) == [2, 3]

@@ -6,6 +6,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerview.sources import extracts as EX
 from ledgerview.sources.storage import write_clustered
@@ -28,6 +29,38 @@ def test_pipe_delimited_extract_keeps_text_and_quarantines(spark, scratch_dir):
     assert bad == [("", "interaction_id", ""), ("2", "customer_id", "unknown"), ("3", "interaction_date", "yesterday")]
 
 
+def test_fields_belong_to_the_column_that_their_file_names(spark, scratch_dir):
+    files = {
+        "a b.psv": 'interaction_id|customer_id|interaction_type|interaction_date\n1|10|"a|""b""\\ \nc"|2025-07-01\n2|10\n',
+        "b.psv": "\ufeffCHANNEL|interaction_date|Customer_ID| interaction_id |interaction_type\nweb|2025-07-02|11|3| chat \n",
+        "c.psv": "interaction_id|interaction_date\n4|2025-07-03\n",
+        "empty.psv": "",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    parsed = EX.parse_extract(EX.read_delimited_extract(spark, scratch_dir, "interaction_extract"), "interaction_extract")
+    rows = EX.valid_rows(parsed, "interaction_extract").orderBy("interaction_id").collect()
+    assert [(r.interaction_id, r.customer_id, r.interaction_type, r.interaction_date.day, r.CHANNEL) for r in rows] == [
+        (1, 10, 'a|"b"\\ \nc', 1, None), (3, 11, " chat ", 2, "web"), (4, None, None, 3, None)]
+    bad = EX.quarantine_rows(parsed, "interaction_extract").collect()
+    assert [(r.bad_column, r.bad_value) for r in bad] == [("_ragged_line", "2|10")]
+    with open(os.path.join(scratch_dir, "d.psv"), "w") as f:
+        f.write("customer_id|interaction_date\n4|2025-07-03\n")
+    with pytest.raises(ValueError, match="interaction_id"):
+        EX.read_delimited_extract(spark, scratch_dir, "interaction_extract")
+
+
+def test_only_a_transaction_id_identifies_a_transaction(spark):
+    raw = spark.createDataFrame([(None, "1", "5", "5", "2025-07-01 10:00:00", "7"), ("9", "1", "5", "5", "2025-07-01 10:00:00", " ")],
+                                "product_id string, customer_id string, transaction_amount string, closing_balance string, "
+                                "transaction_date string, transaction_id string")
+    parsed = EX.parse_extract(raw, "transaction_extract")
+    assert [r.transaction_id for r in EX.valid_rows(parsed, "transaction_extract").collect()] == [7]
+    assert [tuple(r) for r in EX.quarantine_rows(parsed, "transaction_extract").collect()] == [
+        ("transaction_extract", " ", "transaction_id", " ")]
+
+
 def test_clustered_files_are_sorted_with_narrow_key_ranges(spark, scratch_dir):
     df = spark.range(5000).selectExpr("(id * 7919) % 997 AS customer_id", "date_add(DATE'2025-01-01', CAST(id % 90 AS INT)) AS d", "id")
     path = os.path.join(scratch_dir, "clustered")
