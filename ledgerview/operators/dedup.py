@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: str = "_ingested_at") -> DataFrame:
-    """Keep the most recently landed row of each key; a row with a NULL key has no
-    identity and is dropped.
+def latest_per_key(df: DataFrame, key: str | list[str], order: str = "_ingested_at") -> DataFrame:
+    """Keep the most recently landed row of each key, of one column or several; a row with a
+    NULL there has no identity and is dropped.
 
     The winner has the greatest ``order`` value; ties (rows landed by the same
     run) go to the row greatest in its remaining columns, compared in column
@@ -19,9 +19,10 @@ def latest_per_key(df: DataFrame, key: str, order: str = "_ingested_at") -> Data
     with a huge number of repeated versions is reduced on every mapper
     before the shuffle instead of being sorted whole in one task.
     """
-    rest = [c for c in df.columns if c not in (key, order)]
+    keys = [key] if isinstance(key, str) else key
+    rest = [c for c in df.columns if c not in (*keys, order)]
     packed = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in rest])
-    winners = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_latest"))
+    winners = df.dropna(subset=keys).groupBy(*keys).agg(F.max(packed).alias("_latest"))
     return winners.select(
-        key, *[F.col("_latest")[c].alias(c) for c in [order] + rest]
+        *keys, *[F.col("_latest")[c].alias(c) for c in [order] + rest]
     ).select(*df.columns)

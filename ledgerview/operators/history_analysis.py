@@ -1,12 +1,18 @@
 """Analyses of landed history: snapshot changes, customer versions, late and
-future-dated events, and transactions booked to another customer's account."""
+future-dated events, transactions booked to another customer's account, and figures that
+have changed since they were reported."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerview.config import RunConfig
+from ledgerview.operators import current_state as CS
 from ledgerview.operators.joins import filter_by_keys
+from ledgerview.operators.profile import profile_base
 
 SNAPSHOT_VALUES = ["first_name", "last_name", "email", "mobile", "gender", "date_of_birth", "signup_date"]
 
@@ -134,3 +140,31 @@ def product_owner_mismatch(transactions: DataFrame, enrollments: DataFrame) -> D
     bad = pairs.join(owners, "product_id").where(F.col("owner_id") != F.col("customer_id"))
     hits = filter_by_keys(transactions, bad, ["product_id", "customer_id"], how="inner", keep=["owner_id"])
     return hits.select("transaction_id", "customer_id", "product_id", "owner_id")
+
+
+def figures_at(customers: DataFrame, enrollments: DataFrame, interactions: DataFrame, transactions: DataFrame,
+               cfg: RunConfig) -> DataFrame:
+    """Each customer's ``value`` and ``segment`` at the report date, from the versions of
+    accounts, contacts and transactions in these history rows. Accounts without a date count."""
+    on = F.lit(cfg.report_date)
+    base = profile_base(
+        customers,
+        CS.current_enrollments(enrollments).where(F.col("enrollment_date").isNull() | (F.col("enrollment_date") <= on)),
+        CS.current_transactions(transactions, cfg).where(F.col("transaction_date") <= on),
+        CS.current_interactions(interactions, cfg).where(F.col("interaction_date") <= on), cfg)
+    return base.select("customer_id", F.col("total_transaction_value").alias("value"), F.col("customer_segment").alias("segment"))
+
+
+def restated_customers(customers: DataFrame, enrollments: DataFrame, interactions: DataFrame, transactions: DataFrame,
+                       cfg: RunConfig, reported_at: dt.datetime) -> DataFrame:
+    """Customers whose value or segment at the report date is no longer what it was when it was
+    reported, since rows arrived late or were corrected: both figures of both times."""
+    histories = (enrollments, interactions, transactions)
+    known_then = [h.where(F.col("_ingested_at") <= CS.ts_literal(reported_at)) for h in histories]
+    then = figures_at(customers, *known_then, cfg).select(
+        "customer_id", F.col("value").alias("reported_value"), F.col("segment").alias("reported_segment"))
+    now = figures_at(customers, *histories, cfg).select(
+        "customer_id", F.col("value").alias("restated_value"), F.col("segment").alias("restated_segment"))
+    changed = (F.abs(F.col("reported_value") - F.col("restated_value")) >= 0.005) | (F.col("reported_segment") != F.col("restated_segment"))
+    return then.join(now, "customer_id").where(changed).select(
+        "customer_id", "reported_value", "restated_value", "reported_segment", "restated_segment")

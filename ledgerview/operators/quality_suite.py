@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerview.config import RunConfig
 from ledgerview.operators import quality as Q
 from ledgerview.operators import rollups as R
+from ledgerview.operators.dedup import latest_per_key
 from ledgerview.schemas import ACCEPTED_VALUES, SEGMENTS
 
 SUITE_COLUMNS = ["layer", "check_name", "table_name", "column_name", "failures", "severity", "status"]
@@ -147,3 +148,15 @@ def quality_suite(tables: dict[str, DataFrame], cfg: RunConfig,
         orphans = Q.check_orphan_transactions(t["current_transactions"], t["current_customers"], t["current_enrollments"])
         out.append(_count_rows(orphans, G, "no_orphan_transactions", "current_transactions", "transaction_id"))
     return reduce(lambda a, b: a.unionByName(b), out).select(*SUITE_COLUMNS)
+
+
+def quality_suite_history(results: DataFrame) -> DataFrame:
+    """Over all runs, per check: ``runs`` that stored it and how many of them passed, warned or
+    failed.
+
+    A restarted run stores its checks again under its id; only the latest counts. A check that
+    a run skipped counts in ``runs`` alone.
+    """
+    latest = latest_per_key(results, ["run_id", "check_name"], order="_stored_at")
+    return latest.groupBy("check_name").agg(
+        F.count("*").alias("runs"), *[F.count_if(F.col("status") == s).alias(f"{s}_runs") for s in ("pass", "warn", "error")])

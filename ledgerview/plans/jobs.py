@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import activity as ACT
+from ledgerview.operators import attribution as AT
+from ledgerview.operators import balance_history as BH
 from ledgerview.operators import contacts as CT
 from ledgerview.operators import current_state as CS
 from ledgerview.operators import history_analysis as HA
@@ -524,6 +526,46 @@ def shared_contact_groups(spark: SparkSession, root: str) -> DataFrame:
     return CT.shared_contact_groups(state(spark, root).current_customers)
 
 
+def enrollment_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each opened account with the customer's last service contact before it."""
+    s = state(spark, root)
+    return AT.enrollment_attribution(s.current_enrollments, s.non_future_interactions)
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each signup month who are still active in each later month."""
+    s = state(spark, root)
+    return AT.signup_cohort_retention(s.current_customers, s.non_future_transactions, s.non_future_interactions)
+
+
+def customer_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and month, value, inflow, outflow and closing balance."""
+    s = state(spark, root)
+    return BH.customer_value_history(s.non_future_transactions, s.cfg.run_date.replace(day=1))
+
+
+def account_balance_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose closing balance does not follow from the one before."""
+    return BH.account_balance_breaks(state(spark, root).non_future_transactions)
+
+
+REPORTED_ON = dt.date(2025, 6, 1)
+REPORTED_AT = dt.datetime(2025, 6, 2, 12, tzinfo=UTC)
+
+
+def restated_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose value or segment at the June report has changed since it was made."""
+    s = state(spark, root)
+    return HA.restated_customers(s.current_customers, s.enrollment_history, s.interaction_history, s.transaction_history,
+                                 s.cfg.with_report_date(REPORTED_ON), REPORTED_AT)
+
+
+def quality_suite_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per check, how many of all stored suite runs passed, warned or failed."""
+    ensure_utc(spark)
+    return QS.quality_suite_history(read_table(spark, root, "suite_results"))
+
+
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """Every data-quality check over history, current state and the profile."""
     s = state(spark, root)
@@ -601,15 +643,24 @@ def _stream_table(spark: SparkSession, root: str, name: str, schema, max_files:
     return ST.stream_files(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files)
 
 
-def stream_land_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Transaction extract rows landed as they arrive, read back from history."""
+def _stream_landing(spark: SparkSession, root: str, extract: str) -> DataFrame:
     ensure_utc(spark)
     base = new_location(spark, "stream-land")
-    schema = _raw_extract(spark, root, "transaction_extract").schema
-    q = ST.land_transactions_stream(_stream_table(spark, root, "transaction_extract", schema),
-                                    f"{base}/history", f"{base}/quarantine", f"{base}/checkpoint")
+    schema = _raw_extract(spark, root, extract).schema
+    q = ST.land_extract_stream(_stream_table(spark, root, extract, schema), extract,
+                               f"{base}/history", f"{base}/quarantine", f"{base}/checkpoint")
     q.awaitTermination()
-    return ST.landed_rows(spark, f"{base}/history")
+    return ST.landed_rows(spark, f"{base}/history", HISTORY_OF[extract])
+
+
+def stream_land_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction extract rows landed as they arrive, read back from history."""
+    return _stream_landing(spark, root, "transaction_extract")
+
+
+def stream_land_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Interaction extract rows landed as they arrive, read back from history."""
+    return _stream_landing(spark, root, "interaction_extract")
 
 
 def _history_stream(spark: SparkSession, root: str, name: str) -> DataFrame:

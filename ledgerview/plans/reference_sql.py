@@ -760,6 +760,97 @@ SELECT customer_id, group_id, group_size FROM groups JOIN sizes USING (group_id)
 """
 
 
+ENROLLMENT_ATTRIBUTION_SQL = f"""
+WITH e AS (SELECT * FROM ({CURRENT_ENROLLMENTS_SQL}) WHERE enrollment_date IS NOT NULL), i AS ({_NF_IX}),
+m AS (SELECT e.product_id, i.interaction_id, i.interaction_type,
+             CAST(date_diff('day', i.interaction_date, e.enrollment_date) AS INTEGER) AS days_after_contact
+      FROM e JOIN i ON i.customer_id = e.customer_id
+       AND i.interaction_date BETWEEN e.enrollment_date - INTERVAL 90 DAY AND e.enrollment_date
+      QUALIFY row_number() OVER (PARTITION BY e.product_id ORDER BY i.interaction_date DESC, i.interaction_id DESC) = 1)
+SELECT e.product_id, e.customer_id, e.product_type, e.enrollment_date, m.interaction_id, m.interaction_type, m.days_after_contact
+FROM e LEFT JOIN m USING (product_id)
+"""
+
+SIGNUP_COHORT_RETENTION_SQL = f"""
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month
+           FROM ({CURRENT_CUSTOMERS_SQL}) WHERE signup_date IS NOT NULL),
+a AS (SELECT customer_id, date_trunc('month', transaction_date) AS month FROM ({_NF_TXN})
+      UNION SELECT customer_id, date_trunc('month', interaction_date) FROM ({_NF_IX}))
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since_signup,
+       (SELECT count(*) FROM c x WHERE x.cohort_month = c.cohort_month) AS cohort_customers,
+       count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / (SELECT count(*) FROM c x WHERE x.cohort_month = c.cohort_month) AS retention_rate
+FROM c JOIN a USING (customer_id) WHERE month >= cohort_month GROUP BY cohort_month, month
+"""
+
+CUSTOMER_VALUE_HISTORY_SQL = f"""
+WITH t AS ({_NF_TXN}),
+months AS (SELECT customer_id, CAST(unnest(generate_series(date_trunc('month', min(transaction_date)), DATE '2025-07-01', INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM t GROUP BY customer_id),
+sums AS (SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, sum(transaction_abs_amount) AS v,
+                sum(transaction_amount) FILTER (WHERE transaction_direction = 'Credit') AS i,
+                sum(transaction_abs_amount) FILTER (WHERE transaction_direction = 'Debit') AS o
+         FROM t GROUP BY ALL),
+ends AS (SELECT m.customer_id, m.month, arg_max_null(t.closing_balance, (t.transaction_ts, t.transaction_id)) AS closing_balance
+         FROM months m JOIN t ON t.customer_id = m.customer_id AND t.transaction_date < m.month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT customer_id, month, coalesce(v, 0.0) AS total_value, coalesce(i, 0.0) AS inflow, coalesce(o, 0.0) AS outflow, closing_balance
+FROM ends LEFT JOIN sums USING (customer_id, month)
+"""
+
+ACCOUNT_BALANCE_BREAKS_SQL = f"""
+WITH t AS (SELECT *, lag(closing_balance) OVER (PARTITION BY product_id ORDER BY transaction_ts, transaction_id) AS previous_balance
+           FROM ({NON_FUTURE_TRANSACTIONS_SQL}) WHERE product_id IS NOT NULL)
+SELECT transaction_id, product_id, transaction_ts, previous_balance, transaction_amount, closing_balance,
+       round(closing_balance - (previous_balance + transaction_amount), 2) AS difference
+FROM t WHERE round(closing_balance - (previous_balance + transaction_amount), 2) <> 0
+"""
+
+QUALITY_SUITE_HISTORY_SQL = """
+WITH l AS (SELECT * FROM suite_results
+           QUALIFY row_number() OVER (PARTITION BY run_id, check_name ORDER BY _stored_at DESC, run_ts DESC NULLS LAST,
+                                      severity DESC NULLS LAST, failures DESC NULLS LAST, status DESC NULLS LAST) = 1)
+SELECT check_name, count(*) AS runs, count(*) FILTER (WHERE status = 'pass') AS pass_runs,
+       count(*) FILTER (WHERE status = 'warn') AS warn_runs, count(*) FILTER (WHERE status = 'error') AS error_runs
+FROM l GROUP BY check_name
+"""
+
+
+def _figures_known_at(condition: str) -> str:
+    """Value and segment on 2025-06-01 from the history rows that meet a condition."""
+    def known(sql: str, table: str) -> str:
+        return sql.replace(f"FROM {table} WHERE", f"FROM {table} WHERE {condition} AND")
+    r = "DATE '2025-06-01'"
+    return f"""
+SELECT c.customer_id, coalesce(t.v, 0.0) AS value,
+       CASE WHEN d > 365 THEN 'Churned' WHEN d > 180 THEN 'Hibernate' WHEN d > 90 THEN 'At Risk'
+            WHEN coalesce(t.v, 0.0) >= 100000 THEN 'Private Customer' WHEN coalesce(t.v, 0.0) >= 50000 THEN 'Priority Customer'
+            WHEN e.cards > 0 THEN 'Mainstream Credit' WHEN e.savings > 0 THEN 'Mainstream Saver'
+            WHEN e.n IS NULL THEN 'Prospect' ELSE 'Other' END AS segment
+FROM ({CURRENT_CUSTOMERS_SQL}) c
+LEFT JOIN (SELECT customer_id, max(transaction_date) AS lt, sum(transaction_abs_amount) AS v
+           FROM ({known(CURRENT_TRANSACTIONS_SQL, 'transaction_history')}) WHERE transaction_date <= {r} GROUP BY 1) t USING (customer_id)
+LEFT JOIN (SELECT customer_id, max(interaction_date) AS li
+           FROM ({known(CURRENT_INTERACTIONS_SQL, 'interaction_history')}) WHERE interaction_date <= {r} GROUP BY 1) i USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE product_type = 'Credit Card') AS cards,
+                  count(*) FILTER (WHERE product_type = 'Savings') AS savings
+           FROM ({known(CURRENT_ENROLLMENTS_SQL, 'enrollment_history')})
+           WHERE enrollment_date IS NULL OR enrollment_date <= {r} GROUP BY 1) e USING (customer_id),
+LATERAL (SELECT coalesce(date_diff('day', greatest(t.lt, i.li), {r}), 99999) AS d)
+"""
+
+
+RESTATED_CUSTOMERS_SQL = f"""
+SELECT customer_id, a.value AS reported_value, b.value AS restated_value, a.segment AS reported_segment, b.segment AS restated_segment
+FROM ({_figures_known_at("_ingested_at AT TIME ZONE 'UTC' <= TIMESTAMP '2025-06-02 12:00:00'")}) a
+JOIN ({_figures_known_at("true")}) b USING (customer_id)
+WHERE abs(a.value - b.value) >= 0.005 OR a.segment <> b.segment
+"""
+
+STREAM_LAND_INTERACTIONS_SQL = f"""
+SELECT interaction_id, customer_id, interaction_type, interaction_date FROM ({_valid('interaction_extract')})
+"""
+
+
 # ----------------------------------------------------------------- streaming results
 STREAM_CURRENT_TRANSACTIONS_SQL = CURRENT_TRANSACTIONS_SQL
 STREAM_DAILY_FLOWS_SQL = DAILY_CASH_FLOWS_SQL

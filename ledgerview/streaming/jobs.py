@@ -25,7 +25,7 @@ from ledgerview.operators.current_state import exclude_future, transaction_colum
 from ledgerview.operators.dedup import latest_per_key
 from ledgerview.operators.joins import filter_by_keys
 from ledgerview.operators.landing import land_typed
-from ledgerview.schemas import HISTORY_COLUMNS
+from ledgerview.schemas import HISTORY_COLUMNS, HISTORY_OF
 from ledgerview.sources import extracts as EX
 
 BATCH_COLUMN = "batch_id"
@@ -74,26 +74,26 @@ def _run(writer, checkpoint: str, available_now: bool, state_partitions: int | N
 
 
 # ----------------------------------------------------------------- landing
-def land_transactions_stream(source: DataFrame, history_path: str, quarantine_path: str,
-                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Parse arriving transaction extract rows; valid rows land in history stamped
+def land_extract_stream(source: DataFrame, extract: str, history_path: str, quarantine_path: str,
+                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Parse arriving rows of an extract; valid rows land in history stamped
     with their batch's processing time, invalid rows go to quarantine. No mark is
     applied: every delivered row lands once per occurrence."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
         stamp = dt.datetime.now(tz=UTC)
-        parsed = EX.parse_extract(batch, "transaction_extract").persist()
+        parsed = EX.parse_extract(batch, extract).persist()
         cfg = RunConfig(run_ts=stamp)
-        write_batch(land_typed(EX.valid_rows(parsed, "transaction_extract"), "transaction_history", cfg),
+        write_batch(land_typed(EX.valid_rows(parsed, extract), HISTORY_OF[extract], cfg),
                     history_path, batch_id)
-        write_batch(EX.quarantine_rows(parsed, "transaction_extract"), quarantine_path, batch_id)
+        write_batch(EX.quarantine_rows(parsed, extract), quarantine_path, batch_id)
         parsed.unpersist()
 
     return _run(source.writeStream.foreachBatch(land), checkpoint, available_now)
 
 
-def landed_rows(spark: SparkSession, history_path: str) -> DataFrame:
-    cols = [c for c, _ in HISTORY_COLUMNS["transaction_history"]]
+def landed_rows(spark: SparkSession, history_path: str, table: str = "transaction_history") -> DataFrame:
+    cols = [c for c, _ in HISTORY_COLUMNS[table]]
     return read_batches(spark, history_path).select(*cols)
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 BANK_TABLES = [
     "customer_snapshots", "enrollment_history", "interaction_history", "transaction_history",
-    "customer_extract", "enrollment_extract", "interaction_extract", "transaction_extract",
+    "customer_extract", "enrollment_extract", "interaction_extract", "transaction_extract", "suite_results",
 ]
 
 

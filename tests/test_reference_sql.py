@@ -70,6 +70,14 @@ CASES = {
     "monthly_lifecycle_trend": (jobs.monthly_lifecycle_trend, S.MONTHLY_LIFECYCLE_TREND_SQL),
     "segment_migration": (jobs.segment_migration, S.SEGMENT_MIGRATION_SQL),
     "shared_contact_groups": (jobs.shared_contact_groups, S.SHARED_CONTACT_GROUPS_SQL),
+    "enrollment_attribution": (jobs.enrollment_attribution, S.ENROLLMENT_ATTRIBUTION_SQL),
+    "signup_cohort_retention": (jobs.signup_cohort_retention, S.SIGNUP_COHORT_RETENTION_SQL),
+    "customer_value_history": (jobs.customer_value_history, S.CUSTOMER_VALUE_HISTORY_SQL),
+    "account_balance_breaks": (jobs.account_balance_breaks, S.ACCOUNT_BALANCE_BREAKS_SQL),
+    "restated_customers": (jobs.restated_customers, S.RESTATED_CUSTOMERS_SQL),
+    "quality_suite_history": (jobs.quality_suite_history, S.QUALITY_SUITE_HISTORY_SQL),
+    "stream_land_interactions": (lambda spark, root: jobs.stream_land_interactions(spark, root).drop("_ingested_at"),
+                                 S.STREAM_LAND_INTERACTIONS_SQL),
     "stream_current_transactions": (jobs.stream_current_transactions, S.STREAM_CURRENT_TRANSACTIONS_SQL),
     "stream_daily_flows": (jobs.stream_daily_flows, S.STREAM_DAILY_FLOWS_SQL),
     "stream_customer_activity": (jobs.stream_customer_activity, S.STREAM_CUSTOMER_ACTIVITY_SQL),

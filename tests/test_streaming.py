@@ -36,7 +36,7 @@ def test_landing_stream_exactly_once_across_restart(spark, scratch_dir):
 
     def run():
         stream = ST.stream_files(spark, src + "/*", schema, max_files_per_trigger=1)
-        ST.land_transactions_stream(stream, f"{out}/history", f"{out}/quarantine", f"{out}/checkpoint").awaitTermination()
+        ST.land_extract_stream(stream, "transaction_extract", f"{out}/history", f"{out}/quarantine", f"{out}/checkpoint").awaitTermination()
 
     run()
     _write(spark, batch3, _extract_schema(), src, "part3")  # arrives after a stop
