@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerview.llm.sampling import at_most
+from ledgerview.session import checkpoint_dir
 
 # A run of 16 or more characters as credentials have them, with a digit and a letter.
 LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
@@ -84,23 +85,35 @@ def describe(candidates: DataFrame) -> DataFrame:
     })
 
 
-def fit(findings: DataFrame, label: str = "is_secret", max_findings: int = 20_000, seed: int = 7) -> PipelineModel:
+def fit(findings: DataFrame, label: str = "is_secret", max_findings: int = 20_000, seed: int = 7) -> PipelineModel | float:
     """A random forest from labelled ``findings``: rows of ``find_candidates`` with a
-    ``label`` of 0 or 1. Of more than ``max_findings`` about as many are used."""
-    labelled = at_most(findings.where(F.col(label).isin(0, 1)), max_findings, F.col("value"))
+    ``label`` of 0 or 1. Of more than ``max_findings`` about as many are used.
+
+    Where all findings have the same label, that is every candidate's score. Without any, the
+    score is 1, since nothing is known that could rule a candidate out.
+    """
+    checkpoint_dir(findings.sparkSession)
+    # Finding candidates means reading whole texts, and the forest reads its rows many times.
+    known = findings.where(F.col(label).isin(0, 1)).checkpoint()
+    lowest, highest = known.agg(F.min(label), F.max(label)).first()
+    if lowest == highest:
+        return 1.0 if highest is None else float(highest)
+    labelled = at_most(known, max_findings, F.col("value"))
     forest = RandomForestClassifier(labelCol="_label", featuresCol="_features", numTrees=30, maxDepth=8, seed=seed)
     stages = [FeatureHasher(inputCols=CONTEXT, outputCol="_context", numFeatures=256),
               VectorAssembler(inputCols=[*NUMBERS, "_context"], outputCol="_features"), forest]
     return Pipeline(stages=stages).fit(describe(labelled).withColumn("_label", F.col(label).cast("double")))
 
 
-def judge(candidates: DataFrame, model: PipelineModel) -> DataFrame:
+def judge(candidates: DataFrame, model: PipelineModel | float) -> DataFrame:
     """``candidates`` with ``score``, the probability that the value is a secret."""
+    if isinstance(model, float):
+        return candidates.withColumn("score", F.lit(model))
     judged = model.transform(describe(candidates))
     return judged.select(*candidates.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def scan(docs: DataFrame, model: PipelineModel, text: str = "text", path: str = "source",
+def scan(docs: DataFrame, model: PipelineModel | float, text: str = "text", path: str = "source",
          keep: tuple[str, ...] = ("doc_id",), least_score: float = 0.5) -> DataFrame:
     """Every candidate in ``docs`` with its ``score`` and whether it counts as a secret."""
     found = judge(find_candidates(docs, text, path, keep), model)

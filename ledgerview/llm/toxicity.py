@@ -53,27 +53,25 @@ class ToxicityModel:
 def passages(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring passages as ``(first, end, score)``, in linear time.
 
-    Candidates are kept with the running total before and after them. A new one is joined
-    to the nearest earlier candidate that starts lower, if the total has risen since that
-    candidate's end; what lies between joins too.
+    Candidates are kept with the running total before and after them, and with the nearest
+    earlier candidate that starts lower. A new one is joined to that candidate if the total
+    has risen since its end; what lies between joins too.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        first, low = i, before
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= total:
-                found.append((first, i + 1, low, total))
-                break
-            first, _, low, _ = found[j]
-            del found[j:]
-    return [(first, end, high - low) for first, end, low, high in found]
+        first, low, lower = i, before, len(found) - 1
+        while lower >= 0 and found[lower][2] >= low:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < total:
+            first, _, low, _, next_lower = found[lower]
+            del found[lower:]
+            lower = next_lower
+        found.append((first, i + 1, low, total, lower))
+    return [(first, end, high - low) for first, end, low, high, _ in found]
 
 
 class Scorer:
@@ -125,9 +123,9 @@ def document_frequencies(labelled: DataFrame) -> DataFrame:
                  F.sum(F.col("n") * (1 - F.col("toxic"))).alias("other_docs")))
 
 
-def word_model(labelled: DataFrame, least_z: float = 3.5, max_tokens: int = 100_000) -> ToxicityModel:
-    """Scores for the words and stems whose log-odds are ``least_z`` standard deviations
-    above zero, at most ``max_tokens`` of them, the surest first."""
+def word_model(labelled: DataFrame, least_z: float = 3.5) -> ToxicityModel:
+    """Scores for all words and stems whose log-odds are ``least_z`` standard deviations
+    above zero."""
     counts = document_frequencies(labelled).where(F.col("toxic_docs") + F.col("other_docs") > 1).checkpoint()
     toxic, other = counts.agg(F.sum("toxic_docs"), F.sum("other_docs")).first()
     if not toxic or not other:
@@ -138,7 +136,7 @@ def word_model(labelled: DataFrame, least_z: float = 3.5, max_tokens: int = 100_
     odds = F.log(in_toxic / (2 * toxic)) - F.log(in_other / (other + toxic))
     kept = (counts.select("token", "other_docs", odds.alias("odds"), prior.alias("prior"),
                           (odds / F.sqrt(1 / in_toxic + 1 / in_other)).alias("z"))
-            .where(F.col("z") >= least_z).orderBy(F.desc("z"), "token").limit(max_tokens).collect())
+            .where(F.col("z") >= least_z).collect())
     scores = {r.token: r.odds for r in kept}
     # decay solves sum(p * exp(decay * score)) = 1 over the words of ordinary text.
     share = np.array([(r.other_docs + 0.01 * r.prior) / other for r in kept])
@@ -165,7 +163,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     model = word_model(labelled.where(teaches).select("text", "toxic"))
     held = (labelled.where(~teaches).select("toxic", F.round(evidence_column(docs, model, F.col("text")), 1).alias("x"))
             .groupBy("toxic", "x").count().collect())
-    x, y, n = (np.array([r[i] for r in held], float) for i in (1, 0, 2))
+    # One more text without evidence that isn't toxic: with no labels, no text is called so.
+    x, y, n = (np.array([r[i] for r in held] + [more], float) for i, more in ((1, 0), (0, 0), (2, 1)))
     model.slope, model.offset = logistic_curve(np.log1p(x), y, n)
     return model
 
