@@ -2,7 +2,9 @@
 
 Each stage takes what the one before it kept, and is written before the next one reads it:
 toxic documents go, repeated lines go, one document of each group of near-duplicates
-stays, documents that repeat a benchmark item go, and the rest is encoded.
+stays, documents that repeat a benchmark item go, and the rest is encoded. Documents with a
+NULL or empty text pass through the first stage and count as near-duplicates of each other.
+Further columns go along unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,16 +20,27 @@ from ledgerview.session import checkpoint_dir
 from ledgerview.sources.tables import read_table
 
 
+def bundled(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but key and text in one, so that none of them can have the
+    name of a column that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_others"))
+
+
+def unbundled(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``docs`` again."""
+    return rows.select("doc_id", "text", "_others.*").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model learnt from ``labels`` doesn't call toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score(docs, model)
-    return scored.where(F.col("score") < 0.5).select(docs.columns)
+    return unbundled(toxicity.score(bundled(docs), model).where(F.col("score") < 0.5), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier one holds; ``n_chars`` follows."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = unbundled(line_dedup.drop_repeated_lines(bundled(docs)), docs)
+    return rows.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that repeat no item of ``benchmark``."""
-    return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return unbundled(decontamination.without_leaks(bundled(docs), read_table(spark, sf_dir, "benchmark")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
