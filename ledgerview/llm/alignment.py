@@ -33,7 +33,7 @@ from ledgerview.llm.words import BORDER
 from ledgerview.session import checkpoint_dir
 
 # Aligned words that a task remembers, by their size in characters and a fixed share each.
-MEMORY_CHARACTERS = 40_000_000
+MEMORY_CHARACTERS = 25_000_000
 # Documents that share one exchange of pairs.
 BLOCK_ROWS = 1024
 
@@ -164,31 +164,31 @@ def align(docs: DataFrame, rank_file: str, piece_file: str, text: str = "text")
     spark = docs.sparkSession
     model = sentencepiece.SentencePieceProcessor(model_file=piece_file).serialized_model_proto()
     shared = spark.sparkContext.broadcast((read_ranks(rank_file), model))
-    fields = [("n_a", T.LongType()), ("n_b", T.LongType()), ("n_groups", T.LongType()), ("groups", T.StringType()),
-              ("pairs", T.BinaryType()), ("repeats", T.BinaryType())]
+    counts, texts_of = ["n_a", "n_b", "n_groups"], {"groups": T.StringType(), "pairs": T.BinaryType(), "repeats": T.BinaryType()}
+    new = [T.StructField(c, T.LongType()) for c in counts] + [T.StructField(c, kind) for c, kind in texts_of.items()]
+    kept = [f for f in docs.schema if f.name not in (text, *counts, *texts_of)]
+    kinds = [pa.int64()] * 3 + [pa.string(), pa.binary(), pa.binary()]
+    schema = T.StructType(kept + new)
 
-    @F.arrow_udf(T.StructType([T.StructField(name, kind) for name, kind in fields]))
-    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, proto = shared.value
         pieces = sentencepiece.SentencePieceProcessor(model_proto=proto)
         aligner = WordAligner(encoding(ranks).encode_ordinary, sorted(ranks, key=ranks.__getitem__),
                               lambda words: pieces.encode(words, num_threads=1), piece_bytes(pieces))
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
-        kind = pa.struct([(name, k) for (name, _), k in zip(fields, kinds)])
-
-        def rows(texts: list[str]) -> pa.Array:
-            out = []
-            for *counts, links in aligner.align(texts):
-                pairs, repeats = np.unique(np.frombuffer(links, "<u8"), return_counts=True)
-                out.append((*counts, pairs.tobytes(), repeats.astype("<u4").tobytes()))
-            columns = zip(*out) if out else [()] * len(kinds)
-            return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], fields=list(kind))
-
         for batch in batches:
-            yield pa.concat_arrays([rows(texts) for texts in text_slices(batch)])
-
-    kept = [c for c in docs.columns if c != text and c not in dict(fields)]
-    return docs.select(*kept, aligned(F.col(text)).alias("_aligned")).select(*kept, "_aligned.*")
+            at = 0
+            # Groups take several times a text's size, so a few texts are sent back at a time.
+            for texts in text_slices(batch.column(len(kept))):
+                rows = []
+                for *found, links in aligner.align(texts):
+                    pairs, repeats = np.unique(np.frombuffer(links, "<u8"), return_counts=True)
+                    rows.append((*found, pairs.tobytes(), repeats.astype("<u4").tobytes()))
+                columns = zip(*rows) if rows else [()] * len(new)
+                own = batch.slice(at, len(texts)).columns[:len(kept)]
+                yield pa.RecordBatch.from_arrays([*own, *(pa.array(c, kind) for c, kind in zip(columns, kinds))], schema.names)
+                at += len(texts)
+
+    return docs.select(*[f.name for f in kept], text).mapInArrow(aligned, schema)
 
 
 def count_links(aligned: DataFrame, key: str = "doc_id") -> DataFrame:
