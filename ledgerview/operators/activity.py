@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerview.config import RunConfig
@@ -131,3 +131,30 @@ def segment_migration(customers: DataFrame, txns: DataFrame, interactions: DataF
     wide = lifecycle_as_of(customers, txns, interactions, [start, end], cfg, holdings)
     return wide.groupBy(F.col("segment_0").alias("from_segment"), F.col("segment_1").alias("to_segment")).agg(
         F.count(F.lit(1)).alias("customers"))
+
+
+def lifecycle_history(customers: DataFrame, txns: DataFrame, interactions: DataFrame, cfg: RunConfig) -> DataFrame:
+    """``customer_id, lifecycle_stage, valid_from, valid_to``: one row for each unbroken run of days
+    that a current customer spent in one stage, from their first activity to the report date.
+
+    ``valid_to`` is the first day of the next stage, NULL for the stage on the report date.
+    Customers without activity have no rows. A customer's activities are reduced to different
+    days before they are followed in order, so no series is longer than the calendar.
+    """
+    days = daily_activity(txns, interactions).where(F.col("activity_date") <= F.lit(cfg.report_date)).distinct()
+    days = days.join(customers.select("customer_id"), "customer_id", "left_semi")
+    in_order = Window.partitionBy("customer_id").orderBy("activity_date")
+    active_until = F.date_add(F.lag("activity_date").over(in_order), cfg.active_window_days)
+    next_activity = F.coalesce(F.lead("activity_date").over(in_order), F.lit(cfg.report_date + dt.timedelta(days=1)))
+    # Each day of activity starts the stages that the customer reaches before the next one.
+    lapses = {"At Risk": cfg.active_window_days, "Hibernate": cfg.hibernate_window_days, "Churned": cfg.churn_window_days}
+    starts = [F.struct(F.lit("Active").alias("stage"), F.col("activity_date").alias("start"))] + [
+        F.struct(F.lit(stage).alias("stage"), F.date_add("activity_date", window + 1).alias("start")) for stage, window in lapses.items()]
+    reached = days.select("customer_id", "activity_date", active_until.alias("_active_until"), next_activity.alias("_next"))
+    still_active = F.coalesce(F.date_sub("activity_date", 1) <= F.col("_active_until"), F.lit(False))
+    changes = reached.withColumn("_still_active", still_active).select(
+        "customer_id", "activity_date", "_still_active", "_next", F.explode(F.array(*starts)).alias("_s")).where(
+        F.when(F.col("_s.stage") == "Active", ~F.col("_still_active")).otherwise(F.col("_s.start") < F.col("_next")))
+    return changes.select(
+        "customer_id", F.col("_s.stage").alias("lifecycle_stage"), F.col("_s.start").alias("valid_from")).withColumn(
+        "valid_to", F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from")))

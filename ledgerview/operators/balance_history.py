@@ -62,3 +62,26 @@ def account_balance_breaks(txns: DataFrame) -> DataFrame:
     difference = F.round(F.col("closing_balance") - (F.col("previous_balance") + F.col("transaction_amount")), 2)
     return compared.where(F.col("_own")).withColumn("difference", difference).where(F.col("difference") != 0).select(
         "transaction_id", "product_id", "transaction_ts", "previous_balance", "transaction_amount", "closing_balance", "difference")
+
+
+def average_daily_balances(txns: DataFrame, last_day: dt.date) -> DataFrame:
+    """``product_id, month, days_counted, average_balance, lowest_balance`` for each month from an
+    account's first transaction to the month of ``last_day``, its end.
+
+    An account's balance on a day is the closing balance of its latest transaction up to the end
+    of that day. The first month counts from the day of the first transaction. Transactions
+    without an account, a balance or a time take no part.
+    """
+    days = txns.where(F.col("product_id").isNotNull() & F.col("closing_balance").isNotNull()
+                      & (F.col("transaction_date") <= F.lit(last_day)))
+    closings = days.groupBy("product_id", F.col("transaction_date").alias("_from")).agg(
+        F.max_by("closing_balance", transaction_order()).alias("_balance"))
+    # A closing balance holds up to the day before the account's next one.
+    following = F.lead("_from").over(Window.partitionBy("product_id").orderBy("_from"))
+    held = closings.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.lit(last_day)))
+    by_month = held.withColumn("month", F.explode(F.expr("sequence(trunc(_from, 'month'), trunc(_until, 'month'), interval 1 month)")))
+    n = F.datediff(F.least("_until", F.last_day("month")), F.greatest("_from", "month")) + 1
+    return by_month.withColumn("_days", n).groupBy("product_id", "month").agg(
+        F.sum("_days").cast("int").alias("days_counted"),
+        (F.sum(F.col("_balance") * F.col("_days")) / F.sum("_days")).alias("average_balance"),
+        F.min("_balance").alias("lowest_balance"))

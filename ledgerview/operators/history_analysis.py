@@ -168,3 +168,23 @@ def restated_customers(customers: DataFrame, enrollments: DataFrame, interaction
     changed = (F.abs(F.col("reported_value") - F.col("restated_value")) >= 0.005) | (F.col("reported_segment") != F.col("restated_segment"))
     return then.join(now, "customer_id").where(changed).select(
         "customer_id", "reported_value", "restated_value", "reported_segment", "restated_segment")
+
+
+def landing_run_summary(history: DataFrame, table: str, key: str) -> DataFrame:
+    """What each landing run brought to one history table: ``table_name, ingested_at,
+    landed_rows``, and how many of its keys were new, changed or unchanged.
+
+    A key counts as changed if its values differ from those that the run before landed for it,
+    NULL equal to NULL. Of several versions in one run the greatest counts, compared in column
+    order. Versions are combined before the shuffle, so a key is followed over runs, not rows.
+    """
+    values = [F.col(c) for c in history.columns if c not in (key, "_ingested_at", "snapshot_date")]
+    landed = history.groupBy("_ingested_at", key).agg(F.count("*").alias("rows"), F.max(F.struct(*values)).alias("version"))
+    runs = Window.partitionBy(key).orderBy("_ingested_at")
+    compared = landed.select(
+        "_ingested_at", "rows", (F.row_number().over(runs) == 1).alias("new"),
+        F.col("version").eqNullSafe(F.lag("version").over(runs)).alias("same"))
+    return compared.groupBy(F.lit(table).alias("table_name"), F.col("_ingested_at").alias("ingested_at")).agg(
+        F.sum("rows").alias("landed_rows"), F.count_if("new").alias("new_keys"),
+        F.count_if(~F.col("new") & ~F.col("same")).alias("changed_keys"),
+        F.count_if(~F.col("new") & F.col("same")).alias("unchanged_keys"))

@@ -549,6 +549,26 @@ def account_balance_breaks(spark: SparkSession, root: str) -> DataFrame:
     return BH.account_balance_breaks(state(spark, root).non_future_transactions)
 
 
+def average_daily_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's time-weighted balance per month, up to the last full month."""
+    s = state(spark, root)
+    return BH.average_daily_balances(s.non_future_transactions, s.cfg.report_date - dt.timedelta(days=1))
+
+
+def lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every stretch of days that a customer spent in one lifecycle stage."""
+    s = state(spark, root)
+    return ACT.lifecycle_history(s.current_customers, s.non_future_transactions, s.non_future_interactions, s.cfg)
+
+
+def landing_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """New, changed and merely repeated keys of each landing run of each history table."""
+    ensure_utc(spark)
+    keys = {source: key for source, key, _ in CS.CURRENT_RULES.values()}
+    return reduce(DataFrame.unionByName, [
+        HA.landing_run_summary(read_table(spark, root, table), table, key) for table, key in keys.items()])
+
+
 REPORTED_ON = dt.date(2025, 6, 1)
 REPORTED_AT = dt.datetime(2025, 6, 2, 12, tzinfo=UTC)
 

@@ -805,6 +805,50 @@ SELECT transaction_id, product_id, transaction_ts, previous_balance, transaction
 FROM t WHERE round(closing_balance - (previous_balance + transaction_amount), 2) <> 0
 """
 
+AVERAGE_DAILY_BALANCES_SQL = f"""
+WITH t AS (SELECT * FROM ({NON_FUTURE_TRANSACTIONS_SQL}) WHERE product_id IS NOT NULL AND closing_balance IS NOT NULL),
+days AS (SELECT product_id, CAST(unnest(generate_series(min(transaction_date), DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS day
+         FROM t GROUP BY product_id),
+closings AS (SELECT product_id, transaction_date, arg_max(closing_balance, (transaction_ts, transaction_id)) AS balance FROM t GROUP BY ALL)
+SELECT days.product_id, CAST(date_trunc('month', day) AS DATE) AS month, CAST(count(*) AS INTEGER) AS days_counted,
+       avg(balance) AS average_balance, min(balance) AS lowest_balance
+FROM days ASOF JOIN closings ON days.product_id = closings.product_id AND days.day >= closings.transaction_date GROUP BY ALL
+"""
+
+LIFECYCLE_HISTORY_SQL = f"""
+WITH a AS (SELECT customer_id, transaction_date AS d FROM ({_NF_TXN}) UNION SELECT customer_id, interaction_date FROM ({_NF_IX})),
+mine AS (SELECT * FROM a WHERE d <= {REPORT_DATE} AND customer_id IN (SELECT customer_id FROM customer_snapshots)),
+days AS (SELECT customer_id, CAST(unnest(generate_series(min(d), {REPORT_DATE}, INTERVAL 1 DAY)) AS DATE) AS day FROM mine GROUP BY customer_id),
+staged AS (SELECT days.customer_id, day, CASE WHEN day - d <= 90 THEN 'Active' WHEN day - d <= 180 THEN 'At Risk'
+                                              WHEN day - d <= 365 THEN 'Hibernate' ELSE 'Churned' END AS stage
+           FROM days ASOF JOIN mine ON days.customer_id = mine.customer_id AND days.day >= mine.d),
+changes AS (SELECT * FROM staged QUALIFY stage IS DISTINCT FROM lag(stage) OVER (PARTITION BY customer_id ORDER BY day))
+SELECT customer_id, stage AS lifecycle_stage, day AS valid_from,
+       lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS valid_to FROM changes
+"""
+
+
+def _landing_runs(table: str, key: str, values: list[str]) -> str:
+    version = "struct_pack(" + ", ".join(f'"{c}" := "{c}"' for c in values) + ")"
+    order = ", ".join(f'"{c}" DESC NULLS LAST' for c in values)
+    return f"""
+SELECT '{table}' AS table_name, _ingested_at AS ingested_at, CAST(sum(n) AS BIGINT) AS landed_rows,
+       count(*) FILTER (WHERE place = 1) AS new_keys, count(*) FILTER (WHERE place > 1 AND v IS DISTINCT FROM before) AS changed_keys,
+       count(*) FILTER (WHERE place > 1 AND v IS NOT DISTINCT FROM before) AS unchanged_keys
+FROM (SELECT *, row_number() OVER w AS place, lag(v) OVER w AS before
+      FROM (SELECT {key}, _ingested_at, {version} AS v, count(*) OVER (PARTITION BY {key}, _ingested_at) AS n FROM {table}
+            QUALIFY row_number() OVER (PARTITION BY {key}, _ingested_at ORDER BY {order}) = 1)
+      WINDOW w AS (PARTITION BY {key} ORDER BY _ingested_at))
+GROUP BY _ingested_at"""
+
+
+LANDING_RUN_SUMMARY_SQL = " UNION ALL ".join([
+    _landing_runs("customer_snapshots", "customer_id", ["first_name", "last_name", "email", "mobile", "gender", "date_of_birth", "signup_date"]),
+    _landing_runs("enrollment_history", "product_id", ["customer_id", "product_type", "enrollment_date", "limit"]),
+    _landing_runs("interaction_history", "interaction_id", ["customer_id", "interaction_type", "interaction_date"]),
+    _landing_runs("transaction_history", "transaction_id",
+                  ["product_id", "customer_id", "transaction_amount", "closing_balance", "transaction_ts"])])
+
 QUALITY_SUITE_HISTORY_SQL = """
 WITH l AS (SELECT * FROM suite_results
            QUALIFY row_number() OVER (PARTITION BY run_id, check_name ORDER BY _stored_at DESC, run_ts DESC NULLS LAST,

@@ -74,6 +74,9 @@ CASES = {
     "signup_cohort_retention": (jobs.signup_cohort_retention, S.SIGNUP_COHORT_RETENTION_SQL),
     "customer_value_history": (jobs.customer_value_history, S.CUSTOMER_VALUE_HISTORY_SQL),
     "account_balance_breaks": (jobs.account_balance_breaks, S.ACCOUNT_BALANCE_BREAKS_SQL),
+    "average_daily_balances": (jobs.average_daily_balances, S.AVERAGE_DAILY_BALANCES_SQL),
+    "lifecycle_history": (jobs.lifecycle_history, S.LIFECYCLE_HISTORY_SQL),
+    "landing_run_summary": (jobs.landing_run_summary, S.LANDING_RUN_SUMMARY_SQL),
     "restated_customers": (jobs.restated_customers, S.RESTATED_CUSTOMERS_SQL),
     "quality_suite_history": (jobs.quality_suite_history, S.QUALITY_SUITE_HISTORY_SQL),
     "stream_land_interactions": (lambda spark, root: jobs.stream_land_interactions(spark, root).drop("_ingested_at"),
