@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerview.config import RunConfig
 from ledgerview.operators import rollups as R
 from ledgerview.operators.current_state import exclude_future, ts_literal
+from ledgerview.operators.joins import filter_by_keys
 from ledgerview.operators.scoring import rfm_scores
 from ledgerview.schemas import PROFILE_COLUMNS
 
@@ -169,31 +170,83 @@ def assign_segments(scored: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
-def profile_base(
-    customers: DataFrame, enrollments: DataFrame, transactions: DataFrame,
-    interactions: DataFrame, cfg: RunConfig,
-) -> DataFrame:
-    """Everything of the profile except the cross-customer RFM scores."""
+def _rollups_of(customers: DataFrame, enrollments: DataFrame, transactions: DataFrame,
+                interactions: DataFrame, cfg: RunConfig) -> DataFrame:
     txns = exclude_future(transactions, "is_transaction_in_future")
     ixs = exclude_future(interactions, "is_interaction_in_future")
-    joined = _joined_rollups(
+    return _joined_rollups(
         customers, R.product_holdings(enrollments), R.transaction_rollup(txns, cfg),
         R.interaction_rollup(ixs, cfg),
     )
+
+
+def profile_base(
+    customers: DataFrame, enrollments: DataFrame, transactions: DataFrame,
+    interactions: DataFrame, cfg: RunConfig,
+) -> DataFrame:
+    """Everything of the profile except the cross-customer RFM scores."""
+    joined = _rollups_of(customers, enrollments, transactions, interactions, cfg)
     return assign_segments(derive_profile_attributes(joined, cfg), cfg)
 
 
+def _with_scores(base: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The per-customer part is checkpointed once: the three RFM orderings and
+    the final join all read it, and a reliable checkpoint keeps a lost
+    executor from recomputing the rollups."""
+    base = base.checkpoint(eager=True)
+    full = base.join(rfm_scores(base), "customer_id", "left").withColumn("_loaded_at", ts_literal(cfg.run_ts))
+    return full.select(*[c for c, _ in PROFILE_COLUMNS])
+
+
 def customer_profile(
     customers: DataFrame, enrollments: DataFrame, transactions: DataFrame,
     interactions: DataFrame, cfg: RunConfig,
 ) -> DataFrame:
-    """The 63-column customer profile, one row per current customer.
+    """The 63-column customer profile, one row per current customer."""
+    return _with_scores(profile_base(customers, enrollments, transactions, interactions, cfg), cfg)
 
-    The per-customer part is checkpointed once: the three RFM orderings and
-    the final join all read it, and a reliable checkpoint keeps a lost
-    executor from recomputing the rollups.
+
+def refreshed_profile(
+    stored: DataFrame, touched: DataFrame, customers: DataFrame, enrollments: DataFrame,
+    transactions: DataFrame, interactions: DataFrame, cfg: RunConfig,
+) -> DataFrame:
+    """The profile when only the customers in ``touched`` (``customer_id``) have other rows, or
+    other rows in the trailing windows, than ``stored`` was built from.
+
+    Only their rows are grouped and summed. All others keep their stored rollups, from which
+    ages, days since and stages follow for the report date at hand. Scores rank everyone anew.
     """
-    base = profile_base(customers, enrollments, transactions, interactions, cfg).checkpoint(eager=True)
-    scores = rfm_scores(base)
-    full = base.join(scores, "customer_id", "left").withColumn("_loaded_at", ts_literal(cfg.run_ts))
-    return full.select(*[c for c, _ in PROFILE_COLUMNS])
+    def theirs(rows: DataFrame) -> DataFrame:
+        return filter_by_keys(rows, touched, "customer_id")
+
+    summed = _rollups_of(theirs(customers), theirs(enrollments), theirs(transactions), theirs(interactions), cfg)
+    on = F.lit(cfg.report_date)
+    kept = filter_by_keys(stored, touched, "customer_id", how="left_anti").select(
+        *ROLLUP_JOIN_COLUMNS, F.col("credit_utilisation_ratio").isNull().alias("_outflow_unknown")).withColumns({
+            "days_since_last_transaction": F.datediff(on, "last_transaction_date"),
+            "days_since_last_interaction": F.datediff(on, "last_interaction_date")})
+    return _with_scores(assign_segments(derive_profile_attributes(summed.unionByName(kept), cfg), cfg), cfg)
+
+
+def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``customer_id, change, changed_columns`` for each customer who is new in the profile
+    (``added``, columns NULL) or whose row differs (``changed``, the columns in order of name).
+
+    NULL equals NULL, and so do doubles that differ by less than a billionth of their size,
+    since sums depend on the order of their terms. The load time is no change.
+    """
+    kinds = {c: t for c, t in PROFILE_COLUMNS if c not in ("customer_id", "_loaded_at")}
+
+    def differs(name: str) -> Column:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        if kinds[name] != "double":
+            return ~old.eqNullSafe(new)
+        close = F.abs(old - new) < F.greatest(F.abs(old), F.abs(new)) * 1e-9
+        return ~(old.eqNullSafe(new) | F.coalesce(close, F.lit(False)))
+
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in sorted(kinds)]))
+    is_new = F.col("old.customer_id").isNull()
+    both = after.alias("new").join(before.alias("old"), F.col("new.customer_id") == F.col("old.customer_id"), "left")
+    return both.select(
+        F.col("new.customer_id").alias("customer_id"), F.when(is_new, "added").otherwise("changed").alias("change"),
+        F.when(~is_new, changed).alias("changed_columns")).where("change = 'added' OR size(changed_columns) > 0")

@@ -22,7 +22,8 @@ from ledgerview.config import UTC, RunConfig, epoch_micros
 from ledgerview.operators import landing as L
 from ledgerview.operators.current_state import CURRENT_RULES, build_current
 from ledgerview.operators.dedup import latest_per_key
-from ledgerview.operators.profile import customer_profile
+from ledgerview.operators.joins import filter_by_keys
+from ledgerview.operators.profile import customer_profile, profile_changes, refreshed_profile
 from ledgerview.operators.quality import enforce_schema_contract
 from ledgerview.operators.quality_suite import quality_suite
 from ledgerview.schemas import HISTORY_OF, PROFILE_COLUMNS
@@ -116,14 +117,45 @@ def current_layer(wh: Warehouse, cfg: RunConfig, run_id: str, full: bool = False
             wh.commit(run_id, "current", cfg.run_ts, cfg.stamp, table, path, detail)
 
 
+def customers_touched(wh: Warehouse, commit: dict, cfg: RunConfig) -> DataFrame:
+    """``customer_id`` of everyone whose part of the profile may differ from the one of
+    ``commit``: owners of rows that landed since, of the versions that these replaced, and of
+    events that the trailing windows have gained or lost."""
+    found = []
+    for table, (source, key, _) in CURRENT_RULES.items():
+        before = wh.stored_table(table, commit["seq"])
+        mark = None if before.newest_micros is None else L.from_micros(before.newest_micros)
+        landed = L.rows_after(wh.read_history(source), mark).select(*{key, "customer_id"}).distinct().checkpoint()
+        found.append(landed.select("customer_id"))
+        if key != "customer_id":
+            ranges = [r[0] for r in landed.select(F.expr(f"{key} div {before.width}")).distinct().collect()]
+            found.append(filter_by_keys(wh.read_current(table, ranges, commit["seq"]), landed, key).select("customer_id"))
+    reported = cfg.with_report_date(dt.date.fromisoformat(json.loads(commit["detail"])["report_date"]))
+    start, end = sorted([reported.window_start, cfg.window_start])
+    if start < end:
+        for table, day in (("current_transactions", "transaction_date"), ("current_interactions", "interaction_date")):
+            found.append(wh.read_current(table).where((F.col(day) >= F.lit(start)) & (F.col(day) < F.lit(end))).select("customer_id"))
+    return reduce(DataFrame.unionByName, found).dropna().distinct()
+
+
 def profile_layer(wh: Warehouse, cfg: RunConfig, run_id: str) -> None:
-    """Rebuild the profile from current state; a schema mismatch stops the write. The profile
-    before it stays readable until the new one is complete."""
-    cur = {t: wh.read_current(t) for t in CURRENT_TABLES}
-    profile = customer_profile(cur["current_customers"], cur["current_enrollments"],
-                               cur["current_transactions"], cur["current_interactions"], cfg)
+    """Bring the profile up to date with current state; a schema mismatch stops the write. The
+    profile before it stays readable until the new one is complete.
+
+    Only customers who have changed are summed up anew, unless there is no profile yet or a
+    current-state table has been rebuilt as a whole since.
+    """
+    current = [wh.read_current(t) for t in ("current_customers", "current_enrollments", "current_transactions", "current_interactions")]
+    last = wh.profile_commit()
+    if last is None or last["detail"] is None or any(
+            r["step"] == "current" and r["seq"] > last["seq"] and json.loads(r["detail"])["whole"] for r in wh.journal_rows()):
+        profile = customer_profile(*current, cfg)
+    else:
+        touched = customers_touched(wh, last, cfg).checkpoint()
+        profile = refreshed_profile(wh.read_profile(), touched, *current, cfg)
     enforce_schema_contract(profile, PROFILE_COLUMNS)
-    wh.commit(run_id, "profile", cfg.run_ts, cfg.stamp, path=wh.write_profile(profile, run_id))
+    wh.commit(run_id, "profile", cfg.run_ts, cfg.stamp, path=wh.write_profile(profile, run_id),
+              detail={"report_date": cfg.report_date.isoformat()})
 
 
 def checks_layer(wh: Warehouse, cfg: RunConfig, run_id: str, layer: str) -> DataFrame:
@@ -273,3 +305,16 @@ def full_refresh(spark: SparkSession, wh: Warehouse, cfg: RunConfig) -> DataFram
     profile_layer(wh, cfg, run_id)
     wh.commit(run_id, "done", cfg.run_ts, cfg.stamp)
     return table_counts(wh, CURRENT_TABLES + ["customer_profile"])
+
+
+def refresh_stored_profile(spark: SparkSession, wh: Warehouse, cfg: RunConfig) -> DataFrame:
+    """Merge what has landed since the last run into current state and the stored profile, and
+    list the customers who are new there or whose row has changed, with the columns."""
+    ensure_utc(spark)
+    before = wh.read_profile()
+    run_id = new_run_id(cfg)
+    wh.commit(run_id, "start", cfg.run_ts, cfg.stamp)
+    current_layer(wh, cfg, run_id)
+    profile_layer(wh, cfg, run_id)
+    wh.commit(run_id, "done", cfg.run_ts, cfg.stamp)
+    return profile_changes(before, wh.read_profile())

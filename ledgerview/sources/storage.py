@@ -212,11 +212,12 @@ class Warehouse:
         batch.select(*[c for c, _ in declared], *added).write.mode("append").parquet(self.landed_path(table))
 
     # ---- current state
-    def stored_table(self, table: str) -> StoredTable | None:
-        """What is live of a current-state table: for each range the latest committed folder."""
+    def stored_table(self, table: str, upto: int | None = None) -> StoredTable | None:
+        """What is live of a current-state table: for each range the latest committed folder.
+        ``upto`` gives the table as it was at that step of the journal."""
         found = None
         for r in self.journal_rows():
-            if r["step"] == "current" and r["table_name"] == table and r["detail"]:
+            if r["step"] == "current" and r["table_name"] == table and r["detail"] and (upto is None or r["seq"] <= upto):
                 d = json.loads(r["detail"])
                 folders = {} if d["whole"] or found is None else dict(found.folders)
                 folders |= {n: f"{r['path']}/{RANGE}={n}" for n in d["ranges"]}
@@ -224,9 +225,10 @@ class Warehouse:
                 found = StoredTable(T.StructType.fromJson(d["schema"]), d["width"], max(newest, default=None), folders)
         return found
 
-    def read_current(self, table: str, ranges: list[int] | None = None) -> DataFrame | None:
-        """A current-state table, or only some ranges of it. None before it is first built."""
-        stored = self.stored_table(table)
+    def read_current(self, table: str, ranges: list[int] | None = None, upto: int | None = None) -> DataFrame | None:
+        """A current-state table, or only some ranges of it, now or as it was at step ``upto``
+        of the journal. None before it is first built."""
+        stored = self.stored_table(table, upto)
         if stored is None:
             return None
         folders = [path for n, path in stored.folders.items() if ranges is None or n in ranges]
@@ -257,8 +259,12 @@ class Warehouse:
 
     def read_profile(self) -> DataFrame | None:
         """The profile of the latest run that finished writing one. None before the first."""
-        paths = [r["path"] for r in self.journal_rows() if r["step"] == "profile"]
-        return self.spark.read.parquet(paths[-1]) if paths else None
+        last = self.profile_commit()
+        return self.spark.read.parquet(last["path"]) if last else None
+
+    def profile_commit(self) -> dict | None:
+        """The journal's row of the profile that is live."""
+        return next((r for r in reversed(self.journal_rows()) if r["step"] == "profile"), None)
 
     # ---- quarantine and checks
     def append_quarantine(self, extract: str, rows: DataFrame) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import landing as L
+from ledgerview.operators.profile import profile_changes
 from ledgerview.plans import pipeline as PL
 from ledgerview.session import checkpoint_dir
 from ledgerview.sources import storage
@@ -253,3 +254,21 @@ def test_marks_can_ignore_future_dated_rows(spark, scratch_dir):
     PL.land_layer(wh, delivery, careful, "run")
     assert wh.read_history("transaction_history").count() > 2
     assert L.event_mark(history.limit(0), "transaction_history", careful) == DAY1.empty_mark_ts
+
+
+def test_refreshed_profile_equals_a_rebuilt_one(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    PL.initial_build(spark, wh, extracts(spark, CUSTOMERS[:2], ENROLLMENTS, INTERACTIONS, TRANSACTIONS), DAY1)
+    # Months later customer 3 is new, a transaction has moved from 1 to 2, and the others have
+    # left the trailing windows.
+    later = RunConfig(report_date=dt.date(2025, 10, 8), run_ts=dt.datetime(2025, 10, 8, 12, tzinfo=UTC))
+    new = ("3", "cy", "lim", "cy@example.com", None, "x", "1999-01-01", "2025-10-01")
+    moved = ("20", "2", "-20", "80.50", "2025-07-09 11:00:00.5", "1001")
+    PL.daily_run(spark, wh, extracts(spark, [*CUSTOMERS[:2], new], ENROLLMENTS, INTERACTIONS, [moved]), later)
+    refreshed = wh.read_profile()
+    rows = {r.customer_id: r for r in refreshed.collect()}
+    assert [(rows[i].total_transactions, rows[i].txns_last_90d, rows[i].tenure_days) for i in (1, 2, 3)] == [
+        (1, 0, 2107), (1, 0, 1709), (0, 0, 7)]
+    PL.full_refresh(spark, wh, later)
+    assert profile_changes(refreshed, wh.read_profile()).count() == 0 and wh.read_profile().count() == 3
+    assert profile_changes(refreshed.where("customer_id < 3"), refreshed).collect() == [(3, "added", None)]
