@@ -1,7 +1,8 @@
 """Secret scans: find strings that look like credentials, and drop the false alarms.
 
-A pattern finds every long word with letters and digits, and whatever a credential's name
-is given as its value. Checksums, ids and generated
+A pattern finds every long word with letters and digits, whatever a credential's name is
+given as its value, passwords inside addresses and on command lines, and what an
+authorization header carries. Checksums, ids and generated
 names match as well, so a random forest, trained on findings that were labelled before,
 judges each one by its length, how often it changes between kinds of characters, how much
 of it dictionary words cover, its document's path and the words around it. Everything is
@@ -27,7 +28,16 @@ NAMED = r"""(?i:passw(?:or)?d|pwd|passphrase|secret|token|key)[\w.-]{0,20}["'\\\
 # What follows such a name and a sign, however short: in quotes up to the next one, else up to a separator.
 GIVEN = (r"""(?<=[=:>"'\\(\[ ])(?<=""" + NAMED + r""" ?[=:>]{1,2} ?["'\\(\[]{0,4})(?![=:>])"""
          r"""(?:(?<=["'])[^\s"'\\]+|(?<!["'])[^\s"'`<>(){}\[\]\\,;&]+)""")
-VALUE = f"(?:{GIVEN}|{LONG})"
+# The password in scheme://user:password@host.
+IN_ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]+(?=@)"
+# What follows the scheme in Authorization: Basic ..., quoted or not.
+IN_HEADER = r"""(?<= )(?<=(?i:authorization["']?: ["']?(?:basic|bearer|token) ))[A-Za-z0-9+/=._~-]+"""
+# Passwords on command lines: --password ..., and -p... without a blank, if it holds a digit.
+IN_COMMAND = (r"""(?:(?<=[ "'])(?<=--(?:password|passwd|secret|token) ["']?)[^\s"'-][^\s"']*"""
+              r"""|(?<= -p["']?)(?=\S*[0-9])[^\s:="'-][^\s:"']{5,})""")
+VALUE = f"(?:{GIVEN}|{IN_ADDRESS}|{IN_HEADER}|{IN_COMMAND}|{LONG})"
+# Found in every text that holds a value, and quick to look for.
+TRACE = rf"""{LONG}|{NAMED}\s*[=:>]|://[^\s/:@]*:[^\s/@]+@|(?i:authorization)["']?:|--(?:password|passwd|secret|token)\s|(?<!\S)-p\S"""
 # In three words joined by blanks: the next value in the last one, and what stands before it.
 NEXT = r"(?:^\S* \S* |\G(?!^))(\S*?)(" + VALUE + ")"
 CONTEXT = ["path", "name", "before", "earlier", "after"]
@@ -46,7 +56,7 @@ def find_candidates(docs: DataFrame, text: str = "text", path: str = "source", k
     before and one after. A word without blanks, such as a line of JSON or a query string,
     can hold several. Texts that are NULL or empty have none."""
     # Few texts match at all; only those are cut into words.
-    words = docs.where(F.col(text).rlike(rf"{LONG}|{NAMED}\s*[=:>]")).select(
+    words = docs.where(F.col(text).rlike(TRACE)).select(
         *keep, F.col(path).cast("string").alias("path"), F.split(text, r"\s+").alias("_words"))
 
     def word_at(place: Column) -> Column:

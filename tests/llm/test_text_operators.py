@@ -231,3 +231,14 @@ def test_short_values_after_a_credential_name_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("a/b"))
     got = {(r.doc_id, r.value) for r in secrets.find_candidates(docs).collect()}
     assert got == {(0, "hunter2abcd"), (1, "a&b;c"), (2, "correcthorse"), (3, "x!y@z"), (3, "abc"), (4, "qwerty")}
+
+
+def test_passwords_in_addresses_headers_and_commands_are_found(spark):
+    # All credentials here are made up.
+    texts = ["postgres://admin:s3cr3tPw@db.example.org/x", "Authorization: Basic  dXNlcjpwdw==", '-H "Authorization: Bearer abc.def" ok',
+             '{"Authorization": "Token qwerty"}', "mysql -u root -pHunter2x db", "login --password hunter now", "-p'Hunter2x'",
+             "mkdir -p folder", "docker run -p8080:80 https://example.org:8443/@me", "authorization: none", "redis://:pw@cache a:b@c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("a/b"))
+    got = [(r.doc_id, r.value) for r in secrets.find_candidates(docs).orderBy("doc_id").collect()]
+    assert got == [(0, "s3cr3tPw"), (1, "dXNlcjpwdw=="), (2, "abc.def"), (3, "qwerty"), (4, "Hunter2x"), (5, "hunter"),
+                   (6, "Hunter2x"), (10, "pw")]
