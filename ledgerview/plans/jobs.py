@@ -31,6 +31,7 @@ from ledgerview.operators import reports as REP
 from ledgerview.operators import rollups as R
 from ledgerview.operators.scoring import rfm_scores_approx as _rfm_scores_approx
 from ledgerview.operators.joins import filter_by_keys
+from ledgerview.operators.unusual import unusual_transactions as _unusual_transactions
 from ledgerview.plans import pipeline as PL
 from ledgerview.plans.state import BankState
 from ledgerview.schemas import ACCEPTED_VALUES, EXTRACT_TYPES, HISTORY_OF, PROFILE_COLUMNS
@@ -569,6 +570,11 @@ def landing_run_summary(spark: SparkSession, root: str) -> DataFrame:
         HA.landing_run_summary(read_table(spark, root, table), table, key) for table, key in keys.items()])
 
 
+def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each transaction is for its account and customer, to rank cases for review."""
+    return _unusual_transactions(state(spark, root).non_future_transactions)
+
+
 REPORTED_ON = dt.date(2025, 6, 1)
 REPORTED_AT = dt.datetime(2025, 6, 2, 12, tzinfo=UTC)
 
