@@ -30,6 +30,7 @@ from ledgerview.operators import quality_suite as QS
 from ledgerview.operators import reports as REP
 from ledgerview.operators import rollups as R
 from ledgerview.operators.scoring import rfm_scores_approx as _rfm_scores_approx
+from ledgerview.operators.forecast import customer_value_forecast as _customer_value_forecast
 from ledgerview.operators.joins import filter_by_keys
 from ledgerview.operators.unusual import unusual_transactions as _unusual_transactions
 from ledgerview.plans import pipeline as PL
@@ -575,6 +576,15 @@ def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
     return _unusual_transactions(state(spark, root).non_future_transactions)
 
 
+FORECAST_FROM = dt.date(2025, 4, 1)
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's forecast value for a past quarter, beside what it was."""
+    s = state(spark, root)
+    return _customer_value_forecast(s.current_customers, s.non_future_transactions, FORECAST_FROM)
+
+
 REPORTED_ON = dt.date(2025, 6, 1)
 REPORTED_AT = dt.datetime(2025, 6, 2, 12, tzinfo=UTC)
 
