@@ -109,3 +109,33 @@ def test_customer_activity_stream(spark, scratch_dir):
     got = {r["customer_id"]: (r["last_transaction_date"], r["last_interaction_date"])
            for r in ST.latest_customer_activity(spark, f"{base}/sink").collect()}
     assert got == {1: (dt.date(2025, 7, 1), dt.date(2025, 7, 5)), 3: (None, dt.date(2025, 7, 10))}
+
+
+def _daily_stream(spark, scratch_dir, batches, on_batch=None, **options):
+    schema = struct_of(HISTORY_COLUMNS["transaction_history"])
+    src, base = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "run")
+    for n, rows in enumerate(batches):
+        _write(spark, rows, schema, src, f"part{n}")
+        stream = ST.stream_files(spark, src + "/*", schema)
+        updater = on_batch or ST.daily_flow_updater(spark, f"{base}/versions", f"{base}/daily", CFG)
+        ST.track_latest_versions(stream, "transaction_id", f"{base}/versions", f"{base}/checkpoint",
+                                 on_batch=updater, **options).awaitTermination()
+    return base
+
+
+def test_day_keeps_transactions_that_a_later_batch_leaves_alone(spark, scratch_dir):
+    day, stamp = dt.datetime(2025, 6, 30, 9, tzinfo=UTC), dt.datetime(2025, 7, 1, 2, tzinfo=UTC)
+    later = dt.timedelta(days=1)
+    first = [(1, 10, 1, 5.0, 5.0, day, stamp), (2, 10, 2, 7.0, 12.0, day, stamp), (3, 10, 2, 1.0, 13.0, day + 5 * later, stamp)]
+    second = [(1, 10, 1, 5.0, 5.0, day + later, stamp + later), (4, 11, 3, -2.0, 0.0, day, stamp + later)]
+    base = _daily_stream(spark, scratch_dir, [first, second])
+    got = sorted(tuple(r) for r in ST.latest_daily_flows(spark, f"{base}/daily").collect())
+    assert got == [(dt.date(2025, 6, 30), 2, 7.0, 2.0, 2), (dt.date(2025, 7, 1), 1, 5.0, 0.0, 1), (dt.date(2025, 7, 5), 1, 1.0, 0.0, 1)]
+
+
+def test_step_after_a_batch_reads_what_was_written(spark, scratch_dir):
+    """Reading the streaming batch itself again would update its state once more."""
+    late, _ = _history_rows()
+    files = []
+    _daily_stream(spark, scratch_dir, [late], on_batch=lambda changed, batch_id: files.extend(changed.inputFiles()))
+    assert files and all("/versions/batch_id=0/" in f for f in files)
