@@ -139,3 +139,19 @@ def test_step_after_a_batch_reads_what_was_written(spark, scratch_dir):
     files = []
     _daily_stream(spark, scratch_dir, [late], on_batch=lambda changed, batch_id: files.extend(changed.inputFiles()))
     assert files and all("/versions/batch_id=0/" in f for f in files)
+
+
+def test_state_lies_on_disk_in_partitions_that_follow_the_source(spark, scratch_dir, monkeypatch):
+    late, early = _history_rows()
+    _write(spark, late + early, struct_of(HISTORY_COLUMNS["transaction_history"]), scratch_dir, "sized")
+    source = os.path.join(scratch_dir, "sized")
+    assert ST.state_partitions_for(spark, source) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(ST, "STATE_PARTITION_BYTES", 300)
+    n = ST.state_partitions_for(spark, source)
+    assert n > spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    base = _daily_stream(spark, scratch_dir, [late], state_partitions=n)
+    state = os.path.join(base, "checkpoint", "state", "0")
+    assert len([d for d in os.listdir(state) if d.isdigit()]) == n
+    assert any(f.endswith(".zip") for f in os.listdir(os.path.join(state, "0")))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
