@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerview.config import RunConfig
+from ledgerview.operators.rollups import transaction_order
 from ledgerview.operators.scoring import global_positions
+from ledgerview.session import checkpoint_dir
 
 FEATURES = [
     "days_since_txn", "days_since_ix", "txns_90d", "log_value_90d", "txns_365d", "log_value_365d",
@@ -41,7 +43,7 @@ def features_as_of(customers: DataFrame, txns: DataFrame, interactions: DataFram
         F.sum(F.when(age < 90, F.col("transaction_abs_amount")).otherwise(F.lit(0.0))).alias("_v90"),
         F.count_if(age < 365).alias("txns_365d"),
         F.sum(F.when(age < 365, F.col("transaction_abs_amount")).otherwise(F.lit(0.0))).alias("_v365"),
-        F.max_by("closing_balance", F.struct("transaction_ts", "transaction_id")).alias("_bal"),
+        F.max_by("closing_balance", transaction_order()).alias("_bal"),
     )
     i = interactions.where(F.col("customer_id").isNotNull() & (F.col("interaction_date") <= d))
     ia = i.groupBy("customer_id").agg(
@@ -84,8 +86,11 @@ def _classifier() -> Pipeline:
 
 
 def fit_classifier(training: DataFrame) -> PipelineModel:
-    """Logistic regression on standardised features; ``training`` has FEATURES and ``label``."""
-    return _classifier().fit(training)
+    """Logistic regression on standardised features; ``training`` has FEATURES and ``label``.
+
+    Each stage reads the training set, so it is stored once, not summed up from events for each."""
+    checkpoint_dir(training.sparkSession)
+    return _classifier().fit(training.select(*FEATURES, "label").checkpoint())
 
 
 def probability(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -95,7 +100,10 @@ def probability(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def ranked(df: DataFrame, score: str, rank_name: str) -> DataFrame:
     """Adds the 1-based rank by descending ``score`` (ties by id), computed with
-    range-partitioned positions rather than a single-task global window."""
+    range-partitioned positions rather than a single-task global window. Scores are stored
+    before they are ordered and joined with their ranks."""
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     pos = global_positions(df.select("customer_id", score), [F.col(score).desc(), F.col("customer_id").asc()],
                            "customer_id")
     return df.join(pos.select("customer_id", F.col("position").alias(rank_name)), "customer_id")

@@ -3,6 +3,8 @@ assignments checked against a brute-force nearest-centre search."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -52,3 +54,15 @@ def test_kmeans_assigns_nearest_centre(spark):
     for r in rows:
         d = ((centres - np.array(r["features"].toArray())) ** 2).sum(axis=1)
         assert np.isclose(d[assigned[r["customer_id"]]], d.min())
+
+
+def test_features_are_summed_up_without_sorting_events(spark, capsys):
+    frames = [spark.createDataFrame([], schema) for schema in (
+        "customer_id bigint, signup_date date",
+        "customer_id bigint, transaction_id bigint, transaction_ts timestamp, transaction_date date, "
+        "transaction_abs_amount double, closing_balance double",
+        "customer_id bigint, interaction_date date",
+        "customer_id bigint, product_type string, enrollment_date date")]
+    PR.features_as_of(*frames, dt.date(2025, 7, 1)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
