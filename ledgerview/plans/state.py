@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerview.config import RunConfig
 from ledgerview.operators import current_state as CS
 from ledgerview.operators import profile as P
-from ledgerview.session import ensure_utc, prepare_writes
+from ledgerview.session import ensure_utc, prepare_reads, prepare_writes
 from ledgerview.sources.storage import new_location
 from ledgerview.sources.tables import read_table
 
@@ -26,6 +26,7 @@ class BankState:
     def __init__(self, spark: SparkSession, root: str | None, cfg: RunConfig | None = None,
                  tables: dict[str, DataFrame] | None = None, stored: dict[str, DataFrame] | None = None):
         ensure_utc(spark)
+        prepare_reads(spark)
         self.spark = spark
         self.root = root
         self.cfg = cfg or RunConfig()

@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerview.plans.state import BankState
 from ledgerview.sources import extracts as EX
 from ledgerview.sources.storage import write_clustered
 
@@ -96,3 +97,17 @@ def test_written_profile_reads_back_per_segment_with_its_contract(spark, scratch
     assert sorted(map(str, one.collect())) == sorted(map(str, want.collect()))
     meta = pq.ParquetFile(glob.glob(os.path.join(path, "customer_segment=Churned", "*.parquet"))[0]).schema_arrow
     assert str(meta.field("_loaded_at").type).startswith("timestamp[us")
+
+
+def test_scan_splits_fit_a_sort_unless_the_session_sets_them(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.unset(name)
+        BankState(spark, None)
+        assert spark.conf.get(name) == "32m"
+        spark.conf.set(name, "64m")
+        BankState(spark, None)
+        assert spark.conf.get(name) == "64m"
+    finally:
+        spark.conf.set(name, before)
