@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerview.operators.joins import FEW_KEYS
+from ledgerview.session import checkpoint_dir
+
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: str = "_ingested_at") -> DataFrame:
     """Keep the most recently landed row of each key, of one column or several; a row with a
@@ -26,3 +29,18 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: str = "_ingested_
     return winners.select(
         *keys, *[F.col("_latest")[c].alias(c) for c in [order] + rest]
     ).select(*df.columns)
+
+
+def latest_where_few_repeat(df: DataFrame, key: str) -> DataFrame:
+    """The rows of ``latest_per_key`` for a large table in which most keys occur once.
+
+    Only the keys are shuffled to find those that occur again. If they are few, they are
+    broadcast and only their rows are compared; all other rows stay where they lie.
+    """
+    checkpoint_dir(df.sparkSession)
+    repeated = df.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").select(key).checkpoint()
+    if repeated.count() > FEW_KEYS:
+        return latest_per_key(df, key)
+    repeated = F.broadcast(repeated)
+    latest = latest_per_key(df.join(repeated, key, "left_semi").select(*df.columns), key).checkpoint()
+    return df.dropna(subset=[key]).join(repeated, key, "left_anti").select(*df.columns).unionByName(latest)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# So many keys fit every executor's memory (about 200 MB).
+FEW_KEYS = 2_000_000
+
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key, how: str = "left_semi",
                    keep: list[str] | None = None) -> DataFrame:

@@ -77,6 +77,11 @@ class BankState:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def _stored_by_customer(self, name: str, history: DataFrame) -> DataFrame:
+        """Current events stored so that those of a customer lie together. Each task then sums
+        up most of a customer's events before anything is shuffled."""
+        return self._stored(name, CS.build_current(name, history, self.cfg).repartitionByRange(*CS.FILE_ORDER[name]))
+
     @cached_property
     def current_customers(self) -> DataFrame:
         if "current_customers" in self._stored_tables:
@@ -93,13 +98,13 @@ class BankState:
     def current_interactions(self) -> DataFrame:
         if "current_interactions" in self._stored_tables:
             return self._stored_tables["current_interactions"]
-        return self._stored("current_interactions", CS.current_interactions(self.interaction_history, self.cfg))
+        return self._stored_by_customer("current_interactions", self.interaction_history)
 
     @cached_property
     def current_transactions(self) -> DataFrame:
         if "current_transactions" in self._stored_tables:
             return self._stored_tables["current_transactions"]
-        return self._stored("current_transactions", CS.current_transactions(self.transaction_history, self.cfg))
+        return self._stored_by_customer("current_transactions", self.transaction_history)
 
     @property
     def non_future_transactions(self) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import current_state as CS
+from ledgerview.operators import dedup
 from ledgerview.operators import rollups as R
 from ledgerview.operators.dedup import latest_per_key
 from ledgerview.plans import jobs
+from ledgerview.plans.state import BankState
 from tests.conftest import data_dir
 
 CFG = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
@@ -60,3 +62,29 @@ def test_hot_customer_and_repeated_versions_stay_exact(spark):
     assert hot["total_transaction_value"] == sum(abs(i % 11 - 5) for i in ids)
     latest = R.latest_balance(current).where("customer_id = 9").collect()[0]["current_balance"]
     assert latest == float(max(ids))
+
+
+def test_rows_of_keys_that_occur_once_are_not_shuffled(spark, monkeypatch):
+    history = _hot_history(spark, 500).where("transaction_id % 50 = 0").unionByName(_hot_history(spark, 1000).distinct())
+    # Made up: a row without an id, and a corrected amount that landed later.
+    history = history.unionByName(history.limit(1).withColumn("transaction_id", F.lit(None).cast("bigint"))).unionByName(
+        history.where("transaction_id = 7").withColumns({"transaction_amount": F.lit(70.0), "_ingested_at": F.expr("_ingested_at + INTERVAL 1 DAY")}))
+    expected = sorted(CS.current_transactions(history, CFG).collect())
+    assert len(expected) == 1000 and expected[6].transaction_amount == 70.0
+    stored = history.checkpoint()
+    current = CS.build_current("current_transactions", stored, CFG)
+    assert "Exchange hashpartitioning" not in _plan(current)
+    assert sorted(current.collect()) == expected
+    monkeypatch.setattr(dedup, "FEW_KEYS", 0)
+    assert sorted(CS.build_current("current_transactions", stored, CFG).collect()) == expected
+
+
+def test_stored_events_of_a_customer_lie_together(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = BankState(spark, data_dir("sf0.001"), CFG).current_transactions
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    places = stored.select("customer_id", F.input_file_name().alias("file")).distinct()
+    files = places.select("file").distinct().count()
+    assert files > 4 and places.count() < places.select("customer_id").distinct().count() + 2 * files
