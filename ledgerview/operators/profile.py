@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerview.config import RunConfig
 from ledgerview.operators import rollups as R
 from ledgerview.operators.current_state import exclude_future, ts_literal
-from ledgerview.operators.joins import filter_by_keys
+from ledgerview.operators.joins import FEW_KEYS, filter_by_keys
 from ledgerview.operators.scoring import rfm_scores
 from ledgerview.schemas import PROFILE_COLUMNS
 
@@ -213,13 +213,19 @@ def refreshed_profile(
     """The profile when only the customers in ``touched`` (``customer_id``) have other rows, or
     other rows in the trailing windows, than ``stored`` was built from.
 
-    Only their rows are grouped and summed. All others keep their stored rollups, from which
-    ages, days since and stages follow for the report date at hand. Scores rank everyone anew.
+    Only their rows are grouped and summed, if they are few. If they are many, everyone's are:
+    sums of rows that lie together by customer are far smaller to shuffle than the rows. All
+    others keep their stored rollups, from which ages, days since and stages follow for the
+    report date at hand. Scores rank everyone anew.
     """
+    few = touched.count() <= FEW_KEYS
+    touched = F.broadcast(touched) if few else touched
+
     def theirs(rows: DataFrame) -> DataFrame:
         return filter_by_keys(rows, touched, "customer_id")
 
-    summed = _rollups_of(theirs(customers), theirs(enrollments), theirs(transactions), theirs(interactions), cfg)
+    events = [theirs(rows) if few else rows for rows in (enrollments, transactions, interactions)]
+    summed = _rollups_of(theirs(customers), *events, cfg)
     on = F.lit(cfg.report_date)
     kept = filter_by_keys(stored, touched, "customer_id", how="left_anti").select(
         *ROLLUP_JOIN_COLUMNS, F.col("credit_utilisation_ratio").isNull().alias("_outflow_unknown")).withColumns({

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import landing as L
+from ledgerview.operators import profile as P
 from ledgerview.operators.profile import profile_changes
 from ledgerview.plans import pipeline as PL
 from ledgerview.session import checkpoint_dir
@@ -272,3 +273,14 @@ def test_refreshed_profile_equals_a_rebuilt_one(spark, scratch_dir):
     PL.full_refresh(spark, wh, later)
     assert profile_changes(refreshed, wh.read_profile()).count() == 0 and wh.read_profile().count() == 3
     assert profile_changes(refreshed.where("customer_id < 3"), refreshed).collect() == [(3, "added", None)]
+
+
+def test_profile_is_the_same_whether_few_or_many_customers_changed(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir)
+    PL.initial_build(spark, wh, extracts(spark, CUSTOMERS[:2], ENROLLMENTS, INTERACTIONS, TRANSACTIONS), DAY1)
+    current = [wh.read_current(t) for t in ("current_customers", "current_enrollments", "current_transactions", "current_interactions")]
+    touched = spark.createDataFrame([(1,)], "customer_id bigint")
+    for few in (10, 0):
+        monkeypatch.setattr(P, "FEW_KEYS", few)
+        refreshed = P.refreshed_profile(wh.read_profile(), touched, *current, DAY1)
+        assert refreshed.count() == 2 and profile_changes(wh.read_profile(), refreshed).count() == 0
