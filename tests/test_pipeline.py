@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import landing as L
 from ledgerview.operators import profile as P
+from ledgerview.operators.joins import sent_if_few
 from ledgerview.operators.profile import profile_changes
 from ledgerview.plans import pipeline as PL
 from ledgerview.session import checkpoint_dir
@@ -284,3 +285,16 @@ def test_profile_is_the_same_whether_few_or_many_customers_changed(spark, scratc
         monkeypatch.setattr(P, "FEW_KEYS", few)
         refreshed = P.refreshed_profile(wh.read_profile(), touched, *current, DAY1)
         assert refreshed.count() == 2 and profile_changes(wh.read_profile(), refreshed).count() == 0
+
+
+def test_merging_few_changes_does_not_shuffle_the_table(spark):
+    current = spark.range(1000).selectExpr("id AS k", "'old' AS v")
+    changes = spark.createDataFrame([(2, "new"), (5000, "new")], "k bigint, v string").checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        merged = L.upsert_by_key(current, sent_if_few(changes), "k")
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert merged.where("v = 'new'").count() == 2 and merged.count() == 1001
