@@ -4,6 +4,7 @@ of all rows. Rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from ledgerview.operators import rollups as R
 from ledgerview.operators.dedup import latest_per_key
 from ledgerview.plans import jobs
 from ledgerview.plans.state import BankState
+from ledgerview.sources.storage import Warehouse
 from tests.conftest import data_dir
 
 CFG = RunConfig(report_date=dt.date(2025, 7, 1), run_ts=dt.datetime(2025, 7, 10, 12, tzinfo=UTC))
@@ -88,3 +90,19 @@ def test_stored_events_of_a_customer_lie_together(spark):
     places = stored.select("customer_id", F.input_file_name().alias("file")).distinct()
     files = places.select("file").distinct().count()
     assert files > 4 and places.count() < places.select("customer_id").distinct().count() + 2 * files
+
+
+def test_derived_columns_are_made_after_rows_are_in_place(spark, scratch_dir):
+    history, plans = _hot_history(spark, 1000).distinct().checkpoint(), []
+
+    def rule(latest):
+        plans.append(_plan(latest))
+        return CS.transaction_columns(latest, CFG)
+
+    path, detail = Warehouse(spark, scratch_dir).write_current(
+        "current_transactions", history, "transaction_id", CS.FILE_ORDER["current_transactions"], "first", 400, whole=True, rule=rule)
+    assert "rangepartitioning" in plans[0] and "transaction_direction" not in plans[0]
+    assert detail["ranges"] == [0, 1, 2]
+    stored = [spark.read.parquet(file).collect() for file in glob.glob(f"{path}/*/*.parquet")]
+    assert all(rows == sorted(rows, key=lambda r: (r.customer_id, r.transaction_ts)) for rows in stored)
+    assert sorted(r for rows in stored for r in rows) == sorted(CS.current_transactions(history, CFG).collect())
