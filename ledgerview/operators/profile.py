@@ -11,7 +11,7 @@ from ledgerview.config import RunConfig
 from ledgerview.operators import rollups as R
 from ledgerview.operators.current_state import exclude_future, ts_literal
 from ledgerview.operators.joins import FEW_KEYS, filter_by_keys
-from ledgerview.operators.scoring import rfm_scores
+from ledgerview.operators.scoring import with_rfm_scores
 from ledgerview.schemas import PROFILE_COLUMNS
 
 # What a customer has who is absent from a rollup, or whose rows there add nothing up.
@@ -191,10 +191,9 @@ def profile_base(
 
 def _with_scores(base: DataFrame, cfg: RunConfig) -> DataFrame:
     """The per-customer part is checkpointed once: the three RFM orderings and
-    the final join all read it, and a reliable checkpoint keeps a lost
+    the scored rows all read it, and a reliable checkpoint keeps a lost
     executor from recomputing the rollups."""
-    base = base.checkpoint(eager=True)
-    full = base.join(rfm_scores(base), "customer_id", "left").withColumn("_loaded_at", ts_literal(cfg.run_ts))
+    full = with_rfm_scores(base.checkpoint(eager=True)).withColumn("_loaded_at", ts_literal(cfg.run_ts))
     return full.select(*[c for c, _ in PROFILE_COLUMNS])
 
 

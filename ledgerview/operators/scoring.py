@@ -13,14 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerview.session import checkpoint_dir, shuffle_partitions
 
 _SLOT_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def global_positions(df: DataFrame, order: list[Column], id_col: str) -> DataFrame:
-    """``(id_col, position, n)``: 1-based position of each row in ``order``.
+def global_positions(df: DataFrame, order: list[Column], id_col: str, keep: list[str] | None = None) -> DataFrame:
+    """``(id_col, position, n)``: 1-based position of each row in ``order``. ``keep`` names the
+    columns to return in place of ``id_col``.
 
     ``order`` must make positions unique (end it with the id), so ties are
     spread across ranges rather than piling into one task.
@@ -30,8 +32,9 @@ def global_positions(df: DataFrame, order: list[Column], id_col: str) -> DataFra
     parts = shuffle_partitions(spark)
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     slot = F.monotonically_increasing_id()
+    kept = keep or [id_col]
     indexed = ranged.select(
-        F.col(id_col),
+        *kept,
         F.shiftright(slot, _SLOT_BITS).alias("_range"),
         slot.bitwiseAND(F.lit((1 << _SLOT_BITS) - 1)).alias("_in_range"),
     )
@@ -43,7 +46,7 @@ def global_positions(df: DataFrame, order: list[Column], id_col: str) -> DataFra
         F.sum("_rows").over(Window.partitionBy()).alias("_n"),
     )
     return indexed.join(F.broadcast(offsets), "_range").select(
-        id_col,
+        *kept,
         (F.col("_offset") + F.col("_in_range") + 1).alias("position"),
         F.col("_n").alias("n"),
     )
@@ -76,14 +79,15 @@ def quantile_scores(
     return result
 
 
-def rfm_orders() -> dict[str, list[Column]]:
-    """Recency: inactive customers first, then active ones by days since activity
-    descending. Frequency and monetary: transaction count and value ascending."""
+def rfm_keys() -> dict[str, list[tuple[str, Column]]]:
+    """What each score ranks by, ascending with NULLs first. Recency: inactive customers first,
+    then active ones by falling days since activity. Frequency and monetary: transaction count
+    and value."""
     active = F.col("is_active_customer")
     return {
-        "recency_score": [active.asc(), F.when(active, F.col("days_since_last_activity")).desc_nulls_first()],
-        "frequency_score": [F.col("total_transactions").asc()],
-        "monetary_score": [F.col("total_transaction_value").asc()],
+        "recency_score": [("k_active", active), ("k_days", F.when(active, -F.col("days_since_last_activity")))],
+        "frequency_score": [("k_count", F.col("total_transactions"))],
+        "monetary_score": [("k_value", F.col("total_transaction_value"))],
     }
 
 
@@ -93,20 +97,34 @@ RFM_INPUT_COLUMNS = [
 ]
 
 
-def rfm_scores(profile: DataFrame) -> DataFrame:
-    """``customer_id, recency_score, frequency_score, monetary_score, rfm_total_score``."""
-    narrow = profile.select(*RFM_INPUT_COLUMNS)
-    scores = quantile_scores(narrow, rfm_orders())
-    return scores.select(
-        "customer_id", "recency_score", "frequency_score", "monetary_score",
-        (F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")).alias("rfm_total_score"),
-    )
+def group_firsts(df: DataFrame, names: list[str], id_col: str, groups: int = 5) -> list[tuple]:
+    """The first row of each quantile group but the lowest, when ``df`` is in ascending order of
+    ``names``, which end with the id."""
+    positions = global_positions(df, [F.col(c).asc() for c in names], id_col, keep=names)
+    starts = ntile_of_position("position", "n", groups) > ntile_of_position("(position - 1)", "n", groups)
+    found = positions.where((F.col("position") > 1) & starts).orderBy("position")
+    return [tuple(r) for r in found.select(*names).collect()]
 
 
-# ----------------------------------------------------------------- approximate ranks
-def _sort_key(row_values):
-    """Python ordering equal to Spark's ascending, NULLs-first struct ordering."""
-    return tuple((v is not None, v) if v is not None else (False, 0) for v in row_values)
+def with_rfm_scores(profile: DataFrame) -> DataFrame:
+    """``profile`` with ``recency_score``, ``frequency_score``, ``monetary_score`` and
+    ``rfm_total_score``.
+
+    Only the ranked columns are sorted. The rows at which the groups begin, four per score, then
+    give everyone's score by comparison, so no row of the profile is shuffled.
+    """
+    scores = {}
+    for name, fields in rfm_keys().items():
+        narrow = profile.select(*[c.alias(x) for x, c in fields], "customer_id")
+        firsts = group_firsts(narrow, narrow.columns, "customer_id")
+        scores[name] = _group_number([*fields, ("customer_id", F.col("customer_id"))], firsts, narrow.schema)
+    return profile.withColumns(scores).withColumn(
+        "rfm_total_score", F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score"))
+
+
+def rfm_scores(profile: DataFrame) -> DataFrame:
+    """``customer_id, recency_score, frequency_score, monetary_score, rfm_total_score``."""
+    return with_rfm_scores(profile.select(*RFM_INPUT_COLUMNS)).select("customer_id", *rfm_keys(), "rfm_total_score")
 
 
 def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
@@ -118,6 +136,19 @@ def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         _bucket_of(key, bounds, mid, hi))
 
 
+def _group_number(fields: list[tuple[str, Column]], firsts: list[tuple], schema: T.StructType) -> Column:
+    """Number of the group, from 1, in which a row's ``fields`` lie, given where the others begin."""
+    bounds = [F.struct(*[F.lit(v).cast(schema[c].dataType).alias(c) for (c, _), v in zip(fields, first)]) for first in firsts]
+    key = F.struct(*[value.alias(c) for c, value in fields])
+    return (_bucket_of(key, bounds, 0, len(bounds)) + 1).cast("int")
+
+
+# ----------------------------------------------------------------- approximate ranks
+def _sort_key(row_values):
+    """Python ordering equal to Spark's ascending, NULLs-first struct ordering."""
+    return tuple((v is not None, v) if v is not None else (False, 0) for v in row_values)
+
+
 def approx_quintiles(df: DataFrame, key_fields: list[tuple[str, Column]], id_col: str, name: str, n: int,
                      sample_rows: int = 100_000, seed: int = 11) -> DataFrame:
     """``id_col`` and ``name``, the quintile of each of the ``n`` rows in ascending
@@ -133,19 +164,7 @@ def approx_quintiles(df: DataFrame, key_fields: list[tuple[str, Column]], id_col
     keys = sorted((tuple(r) for r in sample.select(*names).collect()), key=_sort_key)
     size, larger = divmod(len(keys), 5)
     firsts = [keys[i] for i in (g * size + min(g, larger) for g in range(1, 5)) if i < len(keys)]
-    bounds = [F.struct(*[F.lit(v).cast(narrow.schema[c].dataType).alias(c) for c, v in zip(names, b)]) for b in firsts]
-    key = F.struct(*[F.col(c) for c in names])
-    return narrow.select(id_col, (_bucket_of(key, bounds, 0, len(bounds)) + 1).cast("int").alias(name))
-
-
-def rfm_approx_keys() -> dict[str, list[tuple[str, Column]]]:
-    """The RFM orderings as ascending NULLs-first keys (recency days negated)."""
-    active = F.col("is_active_customer")
-    return {
-        "recency_score": [("k_active", active), ("k_days", F.when(active, -F.col("days_since_last_activity")))],
-        "frequency_score": [("k_count", F.col("total_transactions"))],
-        "monetary_score": [("k_value", F.col("total_transaction_value"))],
-    }
+    return narrow.select(id_col, _group_number([(c, F.col(c)) for c in names], firsts, narrow.schema).alias(name))
 
 
 def rfm_scores_approx(profile: DataFrame, sample_rows: int = 100_000) -> DataFrame:
@@ -157,7 +176,7 @@ def rfm_scores_approx(profile: DataFrame, sample_rows: int = 100_000) -> DataFra
     narrow = profile.select(*RFM_INPUT_COLUMNS).checkpoint(eager=True)
     n = narrow.count()
     result = None
-    for name, fields in rfm_approx_keys().items():
+    for name, fields in rfm_keys().items():
         scored = approx_quintiles(narrow, fields, "customer_id", name, n, sample_rows)
         result = scored if result is None else result.join(scored, "customer_id")
     return result.select(

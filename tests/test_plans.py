@@ -13,6 +13,7 @@ from ledgerview.operators import current_state as CS
 from ledgerview.operators import dedup
 from ledgerview.operators import rollups as R
 from ledgerview.operators.dedup import latest_per_key
+from ledgerview.operators.scoring import with_rfm_scores
 from ledgerview.plans import jobs
 from ledgerview.plans.state import BankState
 from ledgerview.sources.storage import Warehouse
@@ -106,3 +107,17 @@ def test_derived_columns_are_made_after_rows_are_in_place(spark, scratch_dir):
     stored = [spark.read.parquet(file).collect() for file in glob.glob(f"{path}/*/*.parquet")]
     assert all(rows == sorted(rows, key=lambda r: (r.customer_id, r.transaction_ts)) for rows in stored)
     assert sorted(r for rows in stored for r in rows) == sorted(CS.current_transactions(history, CFG).collect())
+
+
+def test_scores_do_not_shuffle_the_profile(spark):
+    profile = spark.range(1, 998).selectExpr(
+        "id AS customer_id", "id % 3 = 0 AS is_active_customer", "CAST(id % 90 AS INT) AS days_since_last_activity",
+        "id % 4 AS total_transactions", "IF(id % 5 = 0, NULL, id % 7 / 3) AS total_transaction_value").checkpoint()
+    scored = with_rfm_scores(profile)
+    assert "Exchange" not in _plan(scored) and "Join" not in _plan(scored)
+    profile.createOrReplaceTempView("ranked")
+    expected = spark.sql("""SELECT customer_id,
+        ntile(5) OVER (ORDER BY is_active_customer, IF(is_active_customer, days_since_last_activity, NULL) DESC NULLS FIRST, customer_id),
+        ntile(5) OVER (ORDER BY total_transactions, customer_id),
+        ntile(5) OVER (ORDER BY total_transaction_value, customer_id) FROM ranked""")
+    assert sorted(scored.select("customer_id", "recency_score", "frequency_score", "monetary_score").collect()) == sorted(expected.collect())
