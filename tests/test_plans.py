@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerview.config import UTC, RunConfig
 from ledgerview.operators import current_state as CS
 from ledgerview.operators import dedup
+from ledgerview.operators import quality as Q
 from ledgerview.operators import rollups as R
 from ledgerview.operators.dedup import latest_per_key
 from ledgerview.operators.scoring import with_rfm_scores
@@ -121,3 +122,15 @@ def test_scores_do_not_shuffle_the_profile(spark):
         ntile(5) OVER (ORDER BY total_transactions, customer_id),
         ntile(5) OVER (ORDER BY total_transaction_value, customer_id) FROM ranked""")
     assert sorted(scored.select("customer_id", "recency_score", "frequency_score", "monetary_score").collect()) == sorted(expected.collect())
+
+
+def test_few_unknown_keys_do_not_shuffle_the_transactions(spark):
+    transactions = spark.range(1000).selectExpr("id AS transaction_id", "id % 50 AS customer_id", "id % 20 AS product_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        orphans = Q.check_orphan_transactions(transactions, spark.range(49).toDF("customer_id"), spark.range(20).toDF("product_id"))
+        plan = _plan(orphans)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.customer_id for r in orphans.collect()} == {49} and orphans.count() == 20
